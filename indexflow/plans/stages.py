@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from indexflow.context import MASK, SECRET_KEY_WORDS
 from indexflow.functions.search import variant_kind
 from indexflow.plans import rules
-from indexflow.plans.validate import _entry, stage_map, stage_name, stage_type, text_value, valid_configs
+from indexflow.plans.validate import _entry, text_value, valid_configs
 
 _SECRET_PATTERN = "(?i)(" + "|".join(SECRET_KEY_WORDS) + ")"
 
@@ -28,8 +28,8 @@ def _stage_rows(configs: DataFrame, text_column: str = "config_text") -> DataFra
     """Valid configs, one row per stage: config columns, ``stage_pos`` and ``m`` (the stage's key map)."""
     valid = valid_configs(configs, text_column)
     keep = [c for c in valid.columns if c not in ("stages", text_column)]
-    return valid.select(*keep, F.posexplode("stages").alias("stage_pos", "stage")).select(
-        *keep, F.col("stage_pos").cast("int").alias("stage_pos"), stage_map(F.col("stage")).alias("m")
+    return valid.select(*keep, F.explode("stages").alias("s")).select(
+        *keep, F.col("s.pos").alias("stage_pos"), F.col("s.type").alias("stage_type"), F.col("s.m").alias("m")
     )
 
 
@@ -41,7 +41,7 @@ def stage_details(configs: DataFrame, id_column: str = "config_id", text_column:
     """The detail of every stage of every valid list, defaults applied and secrets masked."""
     rows = _stage_rows(configs.select(id_column, text_column), text_column)
     m = F.col("m")
-    t = stage_type(m)
+    t = F.col("stage_type")
     is_extract = t == rules.EXTRACT
     is_load = t == rules.LOAD
 
@@ -84,13 +84,11 @@ def environment_plan(
     env = F.col(env_column)
     described = F.transform(
         F.col("stages"),
-        lambda s, i: F.struct(
-            i.cast("int").alias("stage_pos"),
-            stage_type(stage_map(s)).alias("stage_type"),
-            stage_name(stage_map(s)).alias("stage_name"),
-            F.coalesce(
-                F.array_contains(_text_list(_entry(stage_map(s), "environments")), env), F.lit(False)
-            ).alias("runs"),
+        lambda s: F.struct(
+            s["pos"].alias("stage_pos"),
+            s["type"].alias("stage_type"),
+            s["name"].alias("stage_name"),
+            F.coalesce(F.array_contains(_text_list(_entry(s["m"], "environments")), env), F.lit(False)).alias("runs"),
         ),
     )
     running = F.filter(described, lambda x: x["runs"])
@@ -108,11 +106,11 @@ def view_lineage(configs: DataFrame, id_column: str = "config_id", text_column:
     valid = valid_configs(configs.select(id_column, text_column), text_column)
     described = F.transform(
         F.col("stages"),
-        lambda s, i: F.struct(
-            i.cast("int").alias("pos"),
-            stage_type(stage_map(s)).alias("type"),
-            text_value(_entry(stage_map(s), "outputView")).alias("output_view"),
-            text_value(_entry(stage_map(s), "inputView")).alias("input_view"),
+        lambda s: F.struct(
+            s["pos"].alias("pos"),
+            s["type"].alias("type"),
+            text_value(_entry(s["m"], "outputView")).alias("output_view"),
+            text_value(_entry(s["m"], "inputView")).alias("input_view"),
         ),
     )
     with_stages = valid.select(F.col(id_column), described.alias("d"))

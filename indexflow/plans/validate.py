@@ -71,9 +71,8 @@ def stage_type(m: Column) -> Column:
     return text_value(_entry(m, "type"))
 
 
-def _stage_errors(m: Column) -> Column:
-    """Error codes of one stage (``m`` is its key map, null when not an object)."""
-    t = stage_type(m)
+def _stage_errors(m: Column, t: Column) -> Column:
+    """Error codes of one stage: ``m`` is its key map (null when not an object), ``t`` its type."""
     is_extract = t == rules.EXTRACT
     keys = F.coalesce(F.map_keys(m), F.array().cast("array<string>"))
     required = F.when(is_extract, _texts(rules.EXTRACT_REQUIRED)).otherwise(_texts(rules.LOAD_REQUIRED))
@@ -123,56 +122,72 @@ def config_stages(doc: Column) -> Column:
     )
 
 
-def config_error_list(text: Column) -> Column:
-    """All errors of one config text as ``array<struct<stage_pos, stage_name, error>>``."""
-    doc = parse_config(text)
-    stages = config_stages(doc)
+def _config_error(code: str) -> Column:
+    return F.array(
+        F.struct(
+            F.lit(None).cast("int").alias("stage_pos"),
+            F.lit(None).cast("string").alias("stage_name"),
+            F.lit(code).alias("error"),
+        )
+    )
+
+
+def with_checks(configs: DataFrame, text_column: str = "config_text") -> DataFrame:
+    """``configs`` plus ``stages`` (one struct per stage: ``pos``, ``type``, ``name``, key map
+    ``m``) and ``errors`` (every argument error, ``array<struct<stage_pos, stage_name, error>>``).
+
+    Each step is its own projection, so the parsed document and each stage's
+    key map are computed once and then only referenced.
+    """
+    keep = [F.col(c) for c in configs.columns]
+    parsed = configs.select(*keep, parse_config(F.col(text_column)).alias("_doc"))
+    listed = parsed.select(*keep, F.col("_doc").isNull().alias("_unparsed"), config_stages(F.col("_doc")).alias("_list"))
+    mapped = listed.select(
+        *keep,
+        "_unparsed",
+        F.transform(F.col("_list"), lambda s, i: F.struct(i.cast("int").alias("pos"), stage_map(s).alias("m"))).alias(
+            "_maps"
+        ),
+    )
+    typed = mapped.select(
+        *keep,
+        "_unparsed",
+        F.transform(
+            F.col("_maps"),
+            lambda x: F.struct(
+                x["pos"].alias("pos"), stage_type(x["m"]).alias("type"), stage_name(x["m"]).alias("name"),
+                x["m"].alias("m"),
+            ),
+        ).alias("stages"),
+    )
     per_stage = F.flatten(
         F.transform(
-            stages,
-            lambda s, i: F.transform(
-                _stage_errors(stage_map(s)),
-                lambda e: F.struct(
-                    i.cast("int").alias("stage_pos"), stage_name(stage_map(s)).alias("stage_name"), e.alias("error")
-                ),
+            F.col("stages"),
+            lambda x: F.transform(
+                _stage_errors(x["m"], x["type"]),
+                lambda e: F.struct(x["pos"].alias("stage_pos"), x["name"].alias("stage_name"), e.alias("error")),
             ),
         )
     )
-
-    def config_error(code: str) -> Column:
-        return F.array(
-            F.struct(
-                F.lit(None).cast("int").alias("stage_pos"),
-                F.lit(None).cast("string").alias("stage_name"),
-                F.lit(code).alias("error"),
-            )
-        )
-
-    return (
-        F.when(doc.isNull(), config_error("invalid_json"))
-        .when(stages.isNull(), config_error("missing_stages"))
+    errors = (
+        F.when(F.col("_unparsed"), _config_error("invalid_json"))
+        .when(F.col("stages").isNull(), _config_error("missing_stages"))
         .otherwise(per_stage)
         .cast(ERROR_TYPE)
     )
-
-
-def with_checks(configs: DataFrame, text_column: str = "config_text") -> DataFrame:
-    """``configs`` plus ``errors`` (all argument errors) and ``stages`` (array of VARIANT)."""
-    return configs.withColumn("errors", config_error_list(F.col(text_column))).withColumn(
-        "stages", config_stages(parse_config(F.col(text_column)))
-    )
+    return typed.select(*keep, "stages", errors.alias("errors"))
 
 
 def validate_configs(configs: DataFrame, id_column: str = "config_id", text_column: str = "config_text") -> DataFrame:
     """One row per argument error of every config: id, stage position, stage name, error."""
-    return (
-        configs.select(F.col(id_column), F.inline(config_error_list(F.col(text_column))))
-        .select(F.col(id_column), "stage_pos", "stage_name", "error")
+    checked = with_checks(configs.select(id_column, text_column), text_column)
+    return checked.select(F.col(id_column), F.inline("errors")).select(
+        F.col(id_column), "stage_pos", "stage_name", "error"
     )
 
 
 def valid_configs(configs: DataFrame, text_column: str = "config_text") -> DataFrame:
-    """Configs with no argument error, with their ``stages`` parsed."""
+    """Configs with no argument error, with their ``stages`` (pos, type, name, key map)."""
     checked = with_checks(configs, text_column)
     return checked.where(F.size("errors") == 0).drop("errors")
 
