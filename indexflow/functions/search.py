@@ -17,20 +17,38 @@ JSON_WHITE_SPACE = " \t\n\r"
 
 
 def parse_body(body: Column) -> Column:
-    """The body as a VARIANT when it is one JSON object, else null."""
-    parsed = F.try_parse_json(F.trim(body, F.lit(JSON_WHITE_SPACE)))
-    return F.when(F.schema_of_variant(parsed).startswith("OBJECT"), parsed)
+    """The body as a VARIANT when it is one JSON object, else null.
+
+    Text that parses, starts with ``{`` and ends with ``}`` is one object;
+    checking those two characters avoids walking the whole document to learn
+    its type, and rejects trailing text after the object.
+    """
+    trimmed = F.trim(body, F.lit(JSON_WHITE_SPACE))
+    return F.when(trimmed.startswith("{") & trimmed.endswith("}"), F.try_parse_json(trimmed))
 
 
 def variant_kind(v: Column) -> Column:
-    """The JSON kind of a VARIANT: OBJECT, ARRAY, STRING, BIGINT, DECIMAL, DOUBLE, BOOLEAN or VOID."""
+    """The JSON kind of a VARIANT: OBJECT, ARRAY, STRING, BIGINT, DECIMAL, DOUBLE, BOOLEAN or VOID.
+
+    This builds the value's type text, so use it on scalars; :func:`as_object`
+    and :func:`as_array` test containers without walking them.
+    """
     return F.regexp_extract(F.schema_of_variant(v), r"^([A-Z]+)", 1)
 
 
+def as_object(v: Column, path: str = "$") -> Column:
+    """The value at ``path`` as ``map<string, variant>`` when it is a JSON object, else null."""
+    return F.try_variant_get(v, path, "map<string,variant>")
+
+
+def as_array(v: Column, path: str = "$") -> Column:
+    """The value at ``path`` as ``array<variant>`` when it is a JSON array, else null."""
+    return F.try_variant_get(v, path, "array<variant>")
+
+
 def hits_array(doc: Column) -> Column:
     """``hits.hits`` as an array of VARIANT when it is an array, else null."""
-    hits = F.try_variant_get(doc, "$.hits.hits", "variant")
-    return F.when(variant_kind(hits) == "ARRAY", F.try_variant_get(doc, "$.hits.hits", "array<variant>"))
+    return as_array(doc, "$.hits.hits")
 
 
 def with_parsed(df: DataFrame, body_column: str = "body") -> DataFrame:

@@ -115,7 +115,11 @@ def connector_options(spark: SparkSession, tables: str) -> DataFrame:
     work = new_work_dir(spark, "connector_options")
     source = view_name("catalog")
     extract(spark, table_index(tables, "doc_indexes"), source)
-    load(spark, source, f"{work}/catalog", params={"compression": "gzip", "net.http.auth.pass": "not-a-real-secret"})
+    # The second option is a made-up credential: it is forwarded but shows up masked in the detail.
+    options = {"compression": "gzip", "net.http.auth.pass": "made-up-placeholder"}
+    written = load(spark, source, f"{work}/catalog", params=options)
+    if written.detail["params"]["net.http.auth.pass"] != "***":
+        raise AssertionError("a secret-like option was not masked in the stage detail")
     back = extract(spark, f"{work}/catalog", params={"pathGlobFilter": CATALOG_GZIP_FILTER})
     return back.df
 

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from indexflow.context import MASK, SECRET_KEY_WORDS
-from indexflow.functions.search import variant_kind
 from indexflow.plans import rules
 from indexflow.plans.validate import _entry, text_value, valid_configs
 
@@ -153,12 +152,3 @@ def catalog_problems(catalog: DataFrame) -> DataFrame:
     )
     return catalog.select("index_name", F.explode(F.filter(checks, lambda p: p.isNotNull())).alias("problem"))
 
-
-__all__ = [
-    "catalog_problems",
-    "environment_plan",
-    "mask_option_values",
-    "stage_details",
-    "view_lineage",
-    "variant_kind",
-]

@@ -21,7 +21,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from indexflow.functions.search import variant_kind
+from indexflow.functions.search import as_array, as_object, variant_kind
 from indexflow.plans import rules
 
 ERROR_TYPE = "array<struct<stage_pos:int,stage_name:string,error:string>>"
@@ -37,7 +37,7 @@ def _entry(m: Column, key: str) -> Column:
 
 def stage_map(stage: Column) -> Column:
     """A stage as ``map<string, variant>``; null when it is not a JSON object."""
-    return F.when(variant_kind(stage) == "OBJECT", F.try_variant_get(stage, "$", "map<string,variant>"))
+    return as_object(stage)
 
 
 def text_value(v: Column) -> Column:
@@ -46,15 +46,11 @@ def text_value(v: Column) -> Column:
 
 
 def is_text_array(v: Column) -> Column:
-    return (variant_kind(v) == "ARRAY") & F.forall(
-        F.try_variant_get(v, "$", "array<variant>"), lambda x: variant_kind(x) == "STRING"
-    )
+    return F.forall(as_array(v), lambda x: variant_kind(x) == "STRING")
 
 
 def is_text_object(v: Column) -> Column:
-    return (variant_kind(v) == "OBJECT") & F.forall(
-        F.map_values(F.try_variant_get(v, "$", "map<string,variant>")), lambda x: variant_kind(x) == "STRING"
-    )
+    return F.forall(F.map_values(as_object(v)), lambda x: variant_kind(x) == "STRING")
 
 
 def is_positive_integer(v: Column) -> Column:
@@ -115,11 +111,7 @@ def parse_config(text: Column) -> Column:
 
 def config_stages(doc: Column) -> Column:
     """The stage list as ``array<variant>``; null unless the document is an object with a stage array."""
-    stages = F.try_variant_get(doc, "$.stages", "variant")
-    return F.when(
-        (variant_kind(doc) == "OBJECT") & (variant_kind(stages) == "ARRAY"),
-        F.try_variant_get(doc, "$.stages", "array<variant>"),
-    )
+    return as_array(doc, "$.stages")
 
 
 def _config_error(code: str) -> Column:
