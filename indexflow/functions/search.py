@@ -69,7 +69,11 @@ def explode_hits(df: DataFrame, id_column: str = "response_id", body_column: str
     ``_id`` as text), ``score`` and ``hit`` (the whole element as VARIANT).
     """
     parsed = df.select(F.col(id_column), hits_array(parse_body(F.col(body_column))).alias("_hits"))
-    exploded = parsed.select(F.col(id_column), F.posexplode("_hits").alias("hit_pos", "hit"))
+    # The outer form keeps Catalyst from inferring a filter on the hit array and
+    # pushing it below the parse, which would parse every body twice.
+    exploded = parsed.select(F.col(id_column), F.posexplode_outer("_hits").alias("hit_pos", "hit")).where(
+        F.col("hit_pos").isNotNull()
+    )
     hit = F.col("hit")
     return exploded.select(
         F.col(id_column),

@@ -50,13 +50,18 @@ def search_response_summary(spark: SparkSession, tables: str) -> DataFrame:
 def search_hits_unknown_ids(spark: SparkSession, tables: str) -> DataFrame:
     """Hits whose ``_id`` is not the decimal text of any source record id.
 
-    The anti join compares text: a record id is rendered as decimal text, so
-    ``007`` or ``12 `` never match.  Both sides are shuffled by the id text;
-    the record side is projected to that one column first.
+    An ``_id`` can only match when it is the canonical decimal text of a
+    64-bit number (no plus sign, leading zeros or blanks); such ids are
+    joined as ``bigint``, so the record side is scanned as one 8-byte column
+    and never turned into text.  Other ids have a null key and are always
+    kept by the anti join.
     """
     hits = explode_hits(read_table(spark, tables, "search_responses"))
-    ids = read_table(spark, tables, "records").select(F.col("record_id").cast("string").alias("doc_id")).distinct()
-    return hits.join(ids, "doc_id", "left_anti").select("response_id", "hit_pos", "doc_id")
+    as_number = F.col("doc_id").try_cast("bigint")
+    canonical = F.when(as_number.cast("string") == F.col("doc_id"), as_number)
+    keyed = hits.select("response_id", "hit_pos", "doc_id", canonical.alias("_id_num"))
+    ids = read_table(spark, tables, "records").select(F.col("record_id").alias("_id_num"))
+    return keyed.join(ids, "_id_num", "left_anti").select("response_id", "hit_pos", "doc_id")
 
 
 SEARCH_HITS_COUNT_SQL = """

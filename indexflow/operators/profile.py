@@ -43,7 +43,7 @@ def volume_by_catalog(df: DataFrame, group: str, value: str, catalog: DataFrame,
     names = catalog.select(F.col(catalog_name).alias("_name")).distinct().withColumn("_listed", F.lit(True))
     # The total is a scalar subquery: computed once and used as a constant.
     total = df.select(F.count(F.lit(1))).scalar()
-    joined = per_name.join(names, per_name[group].eqNullSafe(names["_name"]) & names["_name"].isNotNull(), "left")
+    joined = per_name.join(names, per_name[group] == names["_name"], "left")
     return joined.select(
         quoted(group),
         "n_rows",
