@@ -8,9 +8,13 @@ One rule serves both stages:
   execution may coalesce small partitions);
 * both: hash by the keys into exactly ``n`` partitions.
 
-With keys, all rows of one key land in one partition; that is the promise a
-partitioned write relies on.  A hot key therefore makes one large partition;
-callers that only need balance should pass a count without keys.
+With keys, all rows of one key land in one partition.  A hot key therefore
+makes one large partition, written by one task.  ``key_spread=k`` lifts that:
+rows are hashed by the keys plus a salt, the input partition number modulo
+``k``, so a key's rows go to up to ``k`` partitions.  The salt depends only on
+where a row was read, so a recomputed task sends every row where it went
+before.  A partitioned write still puts each key value in its own folder;
+the folder just gets up to ``k`` files.
 """
 
 from __future__ import annotations
@@ -23,8 +27,16 @@ from pyspark.sql import functions as F
 from indexflow.functions.documents import quoted
 
 
-def distribute(df: DataFrame, num_partitions: int | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Repartition ``df`` by count, by key columns, or both; unchanged when neither is given."""
+def distribute(
+    df: DataFrame,
+    num_partitions: int | None = None,
+    partition_by: Sequence[str] = (),
+    key_spread: int | None = None,
+) -> DataFrame:
+    """Repartition ``df`` by count, by key columns, or both; unchanged when neither is given.
+
+    ``key_spread`` (with keys) lets each key value use up to that many partitions.
+    """
     if num_partitions is not None and (not isinstance(num_partitions, int) or num_partitions < 1):
         raise ValueError(f"numPartitions must be an integer of at least 1, got {num_partitions!r}")
     keys = list(partition_by or [])
@@ -32,6 +44,8 @@ def distribute(df: DataFrame, num_partitions: int | None = None, partition_by: S
     if missing:
         raise ValueError(f"partitionBy columns not found: {missing}; available: {df.columns}")
     cols = [quoted(k) for k in keys]
+    if key_spread is not None and key_spread > 1 and cols:
+        cols.append(F.pmod(F.spark_partition_id(), F.lit(key_spread)))
     if num_partitions is None and not cols:
         return df
     if not cols:

@@ -89,6 +89,7 @@ def load(
     output_mode: str = "Append",
     partition_by: Sequence[str] = (),
     num_partitions: int | None = None,
+    key_spread: int | None = None,
     context: JobContext = JobContext(),
     checkpoint_location: str | None = None,
     key: Sequence[str] = (),
@@ -105,6 +106,10 @@ def load(
     ``output_mode`` and returned in ``StageResult.query`` (``save_mode``,
     ``num_partitions`` and ``partition_by`` do not apply to streams).
 
+    With ``partition_by``, all rows of a key value are written by one task
+    unless ``key_spread`` lets each value use up to that many tasks (and
+    files); use it when one key holds a large share of the rows.
+
     Returns the frame that was written (after the drop and the
     repartition) and the stage detail: ``drop``, ``numPartitions``,
     ``recordsWritten`` and ``skipped`` for batches.  Every failure is raised
@@ -163,7 +168,7 @@ def load(
         return StageResult(df, detail, query)
 
     try:
-        to_write = distribute(df, num_partitions, partition_by)
+        to_write = distribute(df, num_partitions, partition_by, key_spread)
     except ValueError as exc:
         raise StageFailure(str(exc), detail) from exc
     detail["numPartitions"] = num_partitions

@@ -166,3 +166,18 @@ def test_secret_options_masked(spark, view, workdir):
     r = load(spark, view, f"{workdir}/t", params={"compression": "gzip", "net.http.auth.pass": "made-up"})
     assert r.detail["params"] == {"compression": "gzip", "net.http.auth.pass": "***"}
     assert all(f.endswith(".gz.parquet") for f in os.listdir(f"{workdir}/t") if f.startswith("part-"))
+
+
+def test_key_spread_splits_a_hot_key(spark, workdir):
+    # Made-up rows: one key holds almost every row.
+    df = spark.range(0, 4000, numPartitions=8).select(
+        F.col("id"), F.when(F.col("id") % 1000 == 0, F.lit("cold")).otherwise(F.lit("hot")).alias("k"))
+    df.createOrReplaceTempView("hot_rows")
+    from indexflow.operators.distribute import distribute, partition_profile
+
+    spread = partition_profile(distribute(spark.table("hot_rows"), 16, ["k"], key_spread=4), ["k"])
+    assert 2 <= spread.where("k = 'hot'").first().n_partitions <= 4
+    load(spark, "hot_rows", f"{workdir}/t", partition_by=["k"], num_partitions=16, key_spread=4)
+    files = [f for f in os.listdir(f"{workdir}/t/k=hot") if f.startswith("part-")]
+    assert 2 <= len(files) <= 4
+    assert _rows(read_index(spark, f"{workdir}/t")) == _rows(spark.table("hot_rows"))
