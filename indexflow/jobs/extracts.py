@@ -50,7 +50,7 @@ def view_immutable(spark: SparkSession, tables: str) -> DataFrame:
         if failure.detail.get("outputView") != v:
             raise
     else:
-        raise AssertionError(f"view {v} was replaced although views are immutable")
+        raise RuntimeError(f"view {v} was replaced although views are immutable")
     return spark.table(v)
 
 
@@ -119,7 +119,7 @@ def connector_options(spark: SparkSession, tables: str) -> DataFrame:
     options = {"compression": "gzip", "net.http.auth.pass": "made-up-placeholder"}
     written = load(spark, source, f"{work}/catalog", params=options)
     if written.detail["params"]["net.http.auth.pass"] != "***":
-        raise AssertionError("a secret-like option was not masked in the stage detail")
+        raise RuntimeError("a secret-like option was not masked in the stage detail")
     back = extract(spark, f"{work}/catalog", params={"pathGlobFilter": CATALOG_GZIP_FILTER})
     return back.df
 

@@ -42,12 +42,18 @@ def _routed_to(spark: SparkSession, view: str, index_name: str, negate: bool = F
     return _view(spark.table(view).where(~match if negate else match), "routed")
 
 
+def _check(condition: bool, message: str) -> None:
+    """Raise when a promise of a stage did not hold."""
+    if not condition:
+        raise RuntimeError(message)
+
+
 def _expect_failure(action, what: str) -> StageFailure:
     try:
         action()
     except StageFailure as failure:
         return failure
-    raise AssertionError(f"{what} was expected to fail")
+    raise RuntimeError(f"{what} was expected to fail")
 
 
 def load_overwrite(spark: SparkSession, tables: str) -> DataFrame:
@@ -78,7 +84,7 @@ def load_error_if_exists(spark: SparkSession, tables: str) -> DataFrame:
     failure = _expect_failure(
         lambda: load(spark, records, target, save_mode="ErrorIfExists"), "a second ErrorIfExists load"
     )
-    assert failure.detail.get("output") == target
+    _check(failure.detail.get("output") == target, "the failure does not carry the stage detail")
     return read_index(spark, target)
 
 
@@ -88,7 +94,7 @@ def load_ignore(spark: SparkSession, tables: str) -> DataFrame:
     records = _extracted(spark, tables, "records")
     first = load(spark, _routed_to(spark, records, HOT_INDEX), target, save_mode="Ignore")
     second = load(spark, records, target, save_mode="Ignore")
-    assert first.detail["skipped"] is False and second.detail["skipped"] is True
+    _check(first.detail["skipped"] is False and second.detail["skipped"] is True, "Ignore did not record the skip")
     return read_index(spark, target)
 
 
@@ -104,9 +110,9 @@ def drop_reserved_column(spark: SparkSession, tables: str) -> DataFrame:
     """The columns a load of the records writes, in order: ``_index`` dropped and reported."""
     target = f"{new_work_dir(spark, 'drop_reserved_column')}/t"
     result = load(spark, _extracted(spark, tables, "records"), target)
-    assert result.detail["drop"] == {"Unsupported": ["_index"]}
+    _check(result.detail["drop"] == {"Unsupported": ["_index"]}, "the dropped column was not recorded")
     columns = read_index(spark, target).columns
-    assert columns == result.df.columns
+    _check(columns == result.df.columns, "the index does not hold the written columns")
     rows = [(name, pos + 1) for pos, name in enumerate(columns)]
     return spark.createDataFrame(rows, "column_name string, ordinal int")
 
@@ -148,7 +154,7 @@ def index_batch_load_job(spark: SparkSession, tables: str) -> DataFrame:
     """The records loaded in batch with the default save mode, read back."""
     target = f"{new_work_dir(spark, 'index_batch_load_job')}/t"
     result = load(spark, _extracted(spark, tables, "records"), target)
-    assert result.detail["drop"] == {"Unsupported": ["_index"]}
+    _check(result.detail["drop"] == {"Unsupported": ["_index"]}, "the dropped column was not recorded")
     return read_index(spark, target)
 
 
@@ -165,8 +171,9 @@ def empty_view_load(spark: SparkSession, tables: str) -> DataFrame:
     empty = _routed_to(spark, _extracted(spark, tables, "records"), MISSING_INDEX)
     plain = load(spark, empty, f"{work}/a")
     keyed = load(spark, empty, f"{work}/b", partition_by=["flag"])
-    assert plain.detail["recordsWritten"] == 0 and keyed.detail["recordsWritten"] == 0
-    assert read_index(spark, f"{work}/b").columns == read_index(spark, f"{work}/a").columns
+    _check(plain.detail["recordsWritten"] == 0 and keyed.detail["recordsWritten"] == 0, "rows were written")
+    _check(read_index(spark, f"{work}/b").columns == read_index(spark, f"{work}/a").columns,
+           "the keyed empty index does not read back with the same columns")
     return read_index(spark, f"{work}/a")
 
 
@@ -234,7 +241,7 @@ def configured_job_run(spark: SparkSession, tables: str) -> DataFrame:
         ]
     }
     run = run_job(spark, config, JobContext(environment="test"))
-    assert run.skipped == [4] and not store.exists(spark, f"{work}/t3")
+    _check(run.skipped == [4] and not store.exists(spark, f"{work}/t3"), "a production-only stage ran")
     return read_index(spark, f"{work}/t2")
 
 

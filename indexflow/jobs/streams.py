@@ -19,6 +19,7 @@ from indexflow.operators.load import load
 from indexflow.sources.files import DOC_CHANGES_SCHEMA, feed_stream
 from indexflow.sources.index import StageResult, extract, read_index
 from indexflow.streaming.compact import compact_index
+from indexflow.streaming.sink import rows_per_batch
 
 STREAMING = JobContext(streaming=True)
 WAIT_SECONDS = 900
@@ -49,6 +50,7 @@ def stream_into(
     result = load(spark, v, target, output_mode=output_mode, context=STREAMING,
                   trigger={"availableNow": True}, **kwargs)
     run_to_end(result.query)
+    result.detail["batches"] = rows_per_batch(result.query)
     return result
 
 
@@ -135,7 +137,7 @@ def batch_stream_mix_guard(spark: SparkSession, tables: str) -> DataFrame:
     except StageFailure:
         pass
     else:
-        raise AssertionError("a batch append into a stream-owned index was accepted")
+        raise RuntimeError("a batch append into a stream-owned index was accepted")
     batch_index = f"{work}/batch"
     load(spark, records, batch_index)
     try:
@@ -143,7 +145,7 @@ def batch_stream_mix_guard(spark: SparkSession, tables: str) -> DataFrame:
     except StageFailure:
         pass
     else:
-        raise AssertionError("a stream into a batch-written index was accepted")
+        raise RuntimeError("a stream into a batch-written index was accepted")
     return read_index(spark, target)
 
 

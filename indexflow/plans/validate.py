@@ -124,6 +124,37 @@ def _config_error(code: str) -> Column:
     )
 
 
+_ERROR_COLUMNS: dict[int, Column] = {}
+
+
+def _error_column() -> Column:
+    """The errors of a config from its ``_unparsed`` flag and ``stages`` structs.
+
+    The expression does not depend on the data, so it is built once per
+    Spark context; building it takes hundreds of calls into the JVM.
+    """
+    from pyspark import SparkContext
+
+    key = id(SparkContext._active_spark_context)
+    if key not in _ERROR_COLUMNS:
+        per_stage = F.flatten(
+            F.transform(
+                F.col("stages"),
+                lambda x: F.transform(
+                    _stage_errors(x["m"], x["type"]),
+                    lambda e: F.struct(x["pos"].alias("stage_pos"), x["name"].alias("stage_name"), e.alias("error")),
+                ),
+            )
+        )
+        _ERROR_COLUMNS[key] = (
+            F.when(F.col("_unparsed"), _config_error("invalid_json"))
+            .when(F.col("stages").isNull(), _config_error("missing_stages"))
+            .otherwise(per_stage)
+            .cast(ERROR_TYPE)
+        )
+    return _ERROR_COLUMNS[key]
+
+
 def with_checks(configs: DataFrame, text_column: str = "config_text") -> DataFrame:
     """``configs`` plus ``stages`` (one struct per stage: ``pos``, ``type``, ``name``, key map
     ``m``) and ``errors`` (every argument error, ``array<struct<stage_pos, stage_name, error>>``).
@@ -152,21 +183,7 @@ def with_checks(configs: DataFrame, text_column: str = "config_text") -> DataFra
             ),
         ).alias("stages"),
     )
-    per_stage = F.flatten(
-        F.transform(
-            F.col("stages"),
-            lambda x: F.transform(
-                _stage_errors(x["m"], x["type"]),
-                lambda e: F.struct(x["pos"].alias("stage_pos"), x["name"].alias("stage_name"), e.alias("error")),
-            ),
-        )
-    )
-    errors = (
-        F.when(F.col("_unparsed"), _config_error("invalid_json"))
-        .when(F.col("stages").isNull(), _config_error("missing_stages"))
-        .otherwise(per_stage)
-        .cast(ERROR_TYPE)
-    )
+    errors = _error_column()
     return typed.select(*keep, "stages", errors.alias("errors"))
 
 

@@ -116,15 +116,15 @@ def start_stream_load(
 
 
 def rows_per_batch(query: StreamingQuery) -> list[dict[str, int]]:
-    """Rows read and written by each recent micro-batch of a load."""
+    """Rows read and written by each recent micro-batch of a load (-1 when the sink does not say)."""
     out = []
     for p in query.recentProgress:
-        sink = p.get("sink", {}) if isinstance(p, dict) else {}
+        sink_rows = getattr(getattr(p, "sink", None), "numOutputRows", None)
         out.append(
             {
-                "batchId": int(p["batchId"]),
-                "numInputRows": int(p.get("numInputRows", 0)),
-                "numOutputRows": int(sink.get("numOutputRows", -1)),
+                "batchId": int(p.batchId),
+                "numInputRows": int(p.numInputRows),
+                "numOutputRows": -1 if sink_rows is None else int(sink_rows),
             }
         )
     return out
