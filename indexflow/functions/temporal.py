@@ -59,7 +59,8 @@ def stored_type(dt: DataType) -> DataType:
 
 
 def stored_schema(schema: StructType) -> StructType:
-    return stored_type(schema)  # type: ignore[return-value]
+    """The schema of an index that stores dates and times as milliseconds."""
+    return StructType([StructField(f.name, stored_type(f.dataType), f.nullable) for f in schema.fields])
 
 
 def date_to_millis(c: Column) -> Column:
