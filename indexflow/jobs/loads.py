@@ -165,6 +165,22 @@ def index_partitioned_load_job(spark: SparkSession, tables: str) -> DataFrame:
     return read_index(spark, target)
 
 
+def index_partition_layout(spark: SparkSession, tables: str) -> DataFrame:
+    """After a partitioned load of the records by ``flag``: per key folder, its files and rows.
+
+    Reads the written files' own paths (the ``_metadata`` column), so it
+    shows the layout the load really left: one folder per key value, null
+    included.
+    """
+    target = f"{new_work_dir(spark, 'index_partition_layout')}/t"
+    load(spark, _extracted(spark, tables, "records"), target, partition_by=["flag"], num_partitions=8)
+    written = spark.read.schema(read_index(spark, target).schema).parquet(target)
+    folder = F.regexp_extract(F.col("_metadata.file_path"), r"/(flag=[^/]*)/[^/]*$", 1)
+    return written.select(folder.alias("folder"), F.col("_metadata.file_path").alias("file")).groupBy("folder").agg(
+        F.count_distinct("file").alias("n_files"), F.count(F.lit(1)).alias("n_rows")
+    )
+
+
 def empty_view_load(spark: SparkSession, tables: str) -> DataFrame:
     """A view with no rows loaded with and without keys: both indexes read back empty, with their schema."""
     work = new_work_dir(spark, "empty_view_load")
