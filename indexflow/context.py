@@ -48,7 +48,8 @@ class JobContext:
     environment: str = "test"
     streaming: bool = False
     immutable_views: bool = False
-    storage_level: StorageLevel = field(default_factory=lambda: StorageLevel.MEMORY_AND_DISK)
+    # Cached batches kept as objects in memory, spilled to disk when memory runs short.
+    storage_level: StorageLevel = field(default_factory=lambda: StorageLevel.MEMORY_AND_DISK_DESER)
 
 
 class StageFailure(Exception):
