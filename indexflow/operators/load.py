@@ -7,7 +7,8 @@ written the stage checks what could silently lose or hide data:
   would delete the files and then fail reading them);
 * Append into an index owned by a streaming load is refused (rows appended
   beside a stream's commit log are never read back);
-* Append that changes a column's type is refused; new columns are accepted;
+* Append that changes a column's type, the partition columns or the storage
+  format is refused; new columns are accepted;
 * ErrorIfExists fails and Ignore skips when the target exists, and the
   detail records the skip.
 
@@ -199,6 +200,10 @@ def load(
             except ValueError as exc:
                 raise StageFailure(f"refusing append into {output!r}: {exc}", detail) from exc
             if meta is not None:
+                if meta.format != format.lower():
+                    raise StageFailure(
+                        f"refusing append into {output!r}: it is stored as {meta.format}, not {format.lower()}", detail
+                    )
                 if layout and meta.partition_by and layout != meta.partition_by:
                     raise StageFailure(
                         f"refusing append into {output!r}: partitionBy {layout} differs from {meta.partition_by}", detail

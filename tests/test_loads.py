@@ -181,3 +181,10 @@ def test_key_spread_splits_a_hot_key(spark, workdir):
     files = [f for f in os.listdir(f"{workdir}/t/k=hot") if f.startswith("part-")]
     assert 2 <= len(files) <= 4
     assert _rows(read_index(spark, f"{workdir}/t")) == _rows(spark.table("hot_rows"))
+
+
+def test_append_in_another_format_refused(spark, view, workdir):
+    load(spark, view, f"{workdir}/t", format="json")
+    with pytest.raises(StageFailure):
+        load(spark, view, f"{workdir}/t", save_mode="Append", format="parquet")
+    assert read_index(spark, f"{workdir}/t").count() == 5
