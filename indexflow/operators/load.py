@@ -18,11 +18,13 @@ reporting them costs no extra job.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from indexflow.context import JobContext, StageFailure, mask_options
 from indexflow.functions.documents import drop_reserved
@@ -35,9 +37,8 @@ SAVE_MODES = ("Append", "ErrorIfExists", "Ignore", "Overwrite")
 OUTPUT_MODES = ("Append", "Complete", "Update")
 
 
-def _same_type(a, b) -> bool:
+def _same_type(a: DataType, b: DataType) -> bool:
     """Types equal when nullability is ignored."""
-    import json
 
     def strip(j):
         if isinstance(j, dict):
@@ -49,7 +50,7 @@ def _same_type(a, b) -> bool:
     return strip(json.loads(a.json())) == strip(json.loads(b.json()))
 
 
-def _check_append_schema(existing, incoming) -> list:
+def _check_append_schema(existing: StructType, incoming: StructType) -> list:
     """Fields of the merged schema; raises ValueError on a changed column type."""
     old = {f.name: f for f in existing.fields}
     changed = [
@@ -233,8 +234,6 @@ def load(
         last = figures.get("last_partition")
         detail["numPartitions"] = 0 if last is None else int(last) + 1
     if file_backed:
-        from pyspark.sql.types import StructType
-
         store.write_meta(
             spark,
             output,

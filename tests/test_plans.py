@@ -96,3 +96,23 @@ def test_run_job_reports_all_errors_before_running(spark, workdir):
 def test_spark_and_python_checks_agree_on_one_list(spark):
     cfg = json.loads(ODD_CONFIGS[0])
     assert sorted(spark_config_errors(spark, cfg)) == sorted((p, n, e) for _, p, n, e in config_errors(0, ODD_CONFIGS[0]))
+
+
+def test_command_line_runs_a_job(spark, workdir, tmp_path, capsys):
+    import os
+
+    from indexflow.__main__ import main
+
+    spark.createDataFrame([(1, "a"), (2, None)], "id int, _index string").write.parquet(f"{workdir}/src")
+    cfg = {"stages": [
+        {"type": "Extract", "name": "read", "environments": ["prod"], "input": f"{workdir}/src", "outputView": "cli_v"},
+        {"type": "Load", "name": "write", "environments": ["prod"], "inputView": "cli_v", "output": f"{workdir}/out"},
+    ]}
+    path = tmp_path / "job.json"
+    path.write_text(json.dumps(cfg))
+    assert main([str(path), "--environment", "prod"]) == 0
+    assert os.path.exists(f"{workdir}/out/_index_meta.json")
+    bad = tmp_path / "bad.json"
+    bad.write_text(json.dumps({"stages": [{"type": "Load", "name": "w"}]}))
+    assert main([str(bad)]) == 2
+    assert "missing:inputView" in capsys.readouterr().err
