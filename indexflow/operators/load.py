@@ -215,7 +215,7 @@ def load(
             raise StageFailure(f"partitionBy columns not found: {missing_layout}", detail)
 
     observation = Observation()
-    stored = to_epoch_millis(to_write) if format == "json" else to_write
+    stored = to_epoch_millis(to_write) if format.lower() == "json" else to_write
     observed = stored.observe(
         observation, F.count(F.lit(1)).alias("rows"), F.max(F.spark_partition_id()).alias("last_partition")
     )
