@@ -98,6 +98,13 @@ def has_data(spark: SparkSession, location: str) -> bool:
     return False
 
 
+def remove_folder(spark: SparkSession, location: str) -> None:
+    """Delete a folder and its contents.  Callers pass only folders they wrote themselves."""
+    fs, path, _ = _hadoop(spark, location)
+    if fs.exists(path):
+        fs.delete(path, True)
+
+
 def read_meta(spark: SparkSession, location: str) -> IndexMeta | None:
     """The metadata of an index, or None when it has none."""
     fs, _, jvm = _hadoop(spark, location)

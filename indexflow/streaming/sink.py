@@ -12,6 +12,9 @@
 * **Complete** writes the whole result of each micro-batch into
   ``batch_id=N`` and only then moves the index's pointer to it, so a reader
   always sees one full result, never a mix of an older and a newer one.
+  A running query keeps the newest two results it wrote and removes older
+  ones it wrote itself, so a reader still on the previous pointer can
+  finish, and storage does not grow with the number of batches.
 
 Aggregate state lives in the checkpoint; the checkpoint location defaults to
 a folder under the shared work root derived from the target, so a restart
@@ -32,6 +35,9 @@ from indexflow.functions.temporal import to_epoch_millis
 from indexflow.sources import store
 from indexflow.sources.index import BATCH_COLUMN, option_map
 
+# Complete-mode results a running query keeps: the committed one and the one before.
+COMPLETE_RESULTS_KEPT = 2
+
 
 def default_checkpoint(spark: SparkSession, output: str) -> str:
     """A stable checkpoint folder for a target, under the shared work root."""
@@ -99,6 +105,7 @@ def start_stream_load(
         writer = stored.writeStream.format(fmt).options(**options).outputMode("append")
     else:
         root = output.rstrip("/")
+        written_here: list[str] = []
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
             folder = f"{root}/{BATCH_COLUMN}={batch_id}"
@@ -106,6 +113,10 @@ def start_stream_load(
             if kind == "complete":
                 new_meta.committed_batch = int(batch_id)
                 store.write_meta(batch.sparkSession, output, new_meta)
+                if folder not in written_here:
+                    written_here.append(folder)
+                while len(written_here) > COMPLETE_RESULTS_KEPT:
+                    store.remove_folder(batch.sparkSession, written_here.pop(0))
 
         writer = stored.writeStream.outputMode(kind).foreachBatch(write_batch)
     writer = writer.option("checkpointLocation", checkpoint)

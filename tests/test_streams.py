@@ -72,6 +72,9 @@ def test_complete_rewrites_whole_result(spark, feed, workdir):
     folder, changes = feed
     _run(spark, changes_per_index(_stream(spark, folder)), f"{workdir}/t", "Complete")
     assert store.read_meta(spark, f"{workdir}/t").committed_batch == 2
+    import os
+
+    assert sorted(f for f in os.listdir(f"{workdir}/t") if f.startswith("batch_id=")) == ["batch_id=1", "batch_id=2"]
     # Sums of doubles depend on the order of addition; compare them rounded.
     def rounded(df):
         return df.withColumn("amount_sum", F.round("amount_sum", 6))
