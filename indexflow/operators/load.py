@@ -31,7 +31,7 @@ from indexflow.functions.documents import drop_reserved
 from indexflow.functions.temporal import to_epoch_millis
 from indexflow.operators.distribute import distribute
 from indexflow.sources import store
-from indexflow.sources.index import StageResult, option_map
+from indexflow.sources.index import StageResult, option_map, void_columns
 
 SAVE_MODES = ("Append", "ErrorIfExists", "Ignore", "Overwrite")
 OUTPUT_MODES = ("Append", "Complete", "Update")
@@ -216,6 +216,11 @@ def load(
 
     observation = Observation()
     stored = to_epoch_millis(to_write) if format.lower() == "json" else to_write
+    if file_backed and void_columns(stored.schema):
+        # File formats cannot store the void type; such columns are stored as null text.
+        void = set(void_columns(stored.schema))
+        stored = stored.select(*[F.lit(None).cast("string").alias(c) if c in void else F.col(f"`{c}`")
+                                 for c in stored.columns])
     observed = stored.observe(
         observation, F.count(F.lit(1)).alias("rows"), F.max(F.spark_partition_id()).alias("last_partition")
     )

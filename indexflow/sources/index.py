@@ -16,7 +16,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, NullType, StringType, StructField, StructType
 
 from indexflow.context import JobContext, StageFailure, mask_options
 from indexflow.functions.documents import quoted
@@ -55,6 +55,18 @@ def latest_versions(df: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     )
 
 
+def void_columns(schema: StructType) -> list[str]:
+    """Top-level columns of type void (all null, no type); file formats store them as null text."""
+    return [f.name for f in schema.fields if isinstance(f.dataType, NullType)]
+
+
+def without_void(schema: StructType) -> StructType:
+    """``schema`` with void columns stored as text."""
+    return StructType(
+        [StructField(f.name, StringType(), True) if isinstance(f.dataType, NullType) else f for f in schema.fields]
+    )
+
+
 def read_index(
     spark: SparkSession,
     location: str,
@@ -78,7 +90,7 @@ def read_index(
         return spark.read.format(format).options(**options).load(location)
 
     schema = meta.schema
-    storage = stored_schema(schema) if meta.format == "json" else schema
+    storage = without_void(stored_schema(schema) if meta.format == "json" else schema)
     reader = spark.read.format(meta.format).options(**options)
     if meta.kind == "complete":
         if meta.committed_batch is None:
@@ -92,12 +104,13 @@ def read_index(
     if meta.format == "json":
         df = from_epoch_millis(df, schema)
     columns = [f.name for f in schema.fields]
+    void = set(void_columns(schema))
     if meta.kind == "update":
         if history:
             return df.select(*[quoted(c) for c in columns], F.col(BATCH_COLUMN))
         order = ([meta.version_column] if meta.version_column else []) + [BATCH_COLUMN]
         df = latest_versions(df, meta.key, order)
-    return df.select(*[quoted(c) for c in columns])
+    return df.select(*[F.lit(None).alias(c) if c in void else quoted(c) for c in columns])
 
 
 def publish_view(df: DataFrame, view: str, immutable: bool) -> None:

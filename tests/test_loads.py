@@ -188,3 +188,26 @@ def test_append_in_another_format_refused(spark, view, workdir):
     with pytest.raises(StageFailure):
         load(spark, view, f"{workdir}/t", save_mode="Append", format="parquet")
     assert read_index(spark, f"{workdir}/t").count() == 5
+
+
+def test_typed_fixture_round_trips(spark, workdir):
+    # Made-up typed rows, one of each kind a loader meets, with an all-null column of no type.
+    from decimal import Decimal
+
+    rows = [
+        (True, dt.date(2016, 12, 18), Decimal("54.321"), 42.4242, 17, 1520828868, "test,breakdelimiter",
+         "12:34:56", dt.datetime(2017, 12, 20, 21, 46, 54, tzinfo=UTC)),
+        (False, dt.date(2016, 12, 19), Decimal("12.345"), 21.2121, 34, 1520828123, "breakdelimiter,test",
+         "23:45:16", dt.datetime(2017, 12, 29, 17, 21, 49, tzinfo=UTC)),
+    ]
+    schema = ("booleanDatum boolean, dateDatum date, decimalDatum decimal(38,18), doubleDatum double, "
+              "integerDatum int, longDatum bigint, stringDatum string, timeDatum string, timestampDatum timestamp")
+    df = spark.createDataFrame(rows, schema).withColumn("nullDatum", F.lit(None))
+    df.createOrReplaceTempView("typed_rows")
+    for fmt in ("parquet", "json"):
+        load(spark, "typed_rows", f"{workdir}/{fmt}", format=fmt)
+        back = read_index(spark, f"{workdir}/{fmt}")
+        assert back.schema.simpleString() == df.schema.simpleString()
+        assert _rows(back) == _rows(df)
+    raw = spark.read.text(f"{workdir}/json").collect()
+    assert any('"timestampDatum":1513806414000' in r.value and '"dateDatum":1482019200000' in r.value for r in raw)

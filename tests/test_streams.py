@@ -117,3 +117,21 @@ def test_rate_stream_append(spark, workdir):
     result.query.stop()
     values = sorted(r.value for r in read_index(spark, f"{workdir}/t").collect())
     assert values[:100] == list(range(100))
+
+
+@pytest.mark.parametrize("mode", ["Update", "Complete"])
+def test_aggregating_loads_survive_a_restart(spark, feed, workdir, mode):
+    folder, changes = feed
+    staged, ckpt, target = f"{workdir}/arriving", f"{workdir}/ckpt", f"{workdir}/t"
+    shape = change_counts if mode == "Update" else changes_per_index
+    extra = {"key": ["doc_key"]} if mode == "Update" else {}
+    spark.read.parquet(f"{folder}/file-0").write.parquet(f"{staged}/file-0")
+    _run(spark, shape(_stream(spark, staged)), target, mode, checkpoint_location=ckpt, **extra)
+    for i in (1, 2):
+        spark.read.parquet(f"{folder}/file-{i}").write.parquet(f"{staged}/file-{i}")
+    _run(spark, shape(_stream(spark, staged)), target, mode, checkpoint_location=ckpt, **extra)
+
+    def rounded(df):
+        return df.withColumn("amount_sum", F.round("amount_sum", 6)) if "amount_sum" in df.columns else df
+
+    assert _same(rounded(read_index(spark, target)), rounded(shape(changes)))
