@@ -163,6 +163,7 @@ def test_streaming_extract_is_empty(spark, workdir):
 
 
 def test_secret_options_masked(spark, view, workdir):
+    # The credential value is made up for the test.
     r = load(spark, view, f"{workdir}/t", params={"compression": "gzip", "net.http.auth.pass": "made-up"})
     assert r.detail["params"] == {"compression": "gzip", "net.http.auth.pass": "***"}
     assert all(f.endswith(".gz.parquet") for f in os.listdir(f"{workdir}/t") if f.startswith("part-"))
