@@ -79,6 +79,8 @@ def persist_count(spark: SparkSession, tables: str) -> DataFrame:
     v = view_name("persisted")
     result = extract(spark, table_index(tables, "records"), v, num_partitions=8, persist=True)
     cached = spark.catalog.isCached(v) and result.df.storageLevel.useDisk
+    # The figures are taken; release the cache rather than pin a whole index in the session.
+    result.df.unpersist()
     return spark.createDataFrame([(result.detail["records"], bool(cached))], "records bigint, cached boolean")
 
 
@@ -86,6 +88,7 @@ def extract_metrics(spark: SparkSession, tables: str) -> DataFrame:
     """The metrics of a persisted extract into 8 partitions."""
     result = extract(spark, table_index(tables, "records"), view_name("described"), num_partitions=8, persist=True)
     d = result.detail
+    result.df.unpersist()
     return spark.createDataFrame(
         [(d["inputFiles"], d["outputColumns"], d["numPartitions"], d.get("records"))],
         "input_files bigint, output_columns bigint, num_partitions bigint, records bigint",
