@@ -1,6 +1,6 @@
 """The arguments an extract or load stage accepts.
 
-These lists are the contract of a stage list: a key outside them is an
+These lists are the rules of a stage list: a key outside them is an
 error, a required key that is absent is an error, and the modes must be
 spelled exactly as below.
 """

@@ -1,4 +1,4 @@
-"""Each job that has reference SQL beside it, compared with that SQL run by DuckDB on the same tables."""
+"""Each job with SQL written beside it, compared with that SQL run by DuckDB on the same tables."""
 
 import datetime
 import decimal
