@@ -212,3 +212,10 @@ def test_typed_fixture_round_trips(spark, workdir):
         assert _rows(back) == _rows(df)
     raw = spark.read.text(f"{workdir}/json").collect()
     assert any('"timestampDatum":1513806414000' in r.value and '"dateDatum":1482019200000' in r.value for r in raw)
+
+
+def test_stream_view_in_batch_job_is_an_error(spark, workdir):
+    spark.readStream.format("rate").load().createOrReplaceTempView("rate_view_for_batch")
+    with pytest.raises(StageFailure) as info:
+        load(spark, "rate_view_for_batch", f"{workdir}/t")
+    assert "streaming view" in str(info.value) and not os.path.exists(f"{workdir}/t")
