@@ -14,28 +14,56 @@ rows are hashed by the keys plus a salt, the input partition number modulo
 ``k``, so a key's rows go to up to ``k`` partitions.  The salt depends only on
 where a row was read, so a recomputed task sends every row where it went
 before.  A partitioned write still puts each key value in its own folder;
-the folder just gets up to ``k`` files.
+the folder just gets up to ``k`` files.  With ``hot_key_share`` only the key
+values holding more than that share of the rows are spread; they are found
+by one aggregation first, and there are at most ``1 / hot_key_share`` of
+them, so the list that goes into the plan has a size bound.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from indexflow.functions.documents import quoted
 
 
+def hot_keys(df: DataFrame, keys: Sequence[str], min_share: float) -> list[tuple]:
+    """Key values holding more than ``min_share`` of the rows; never more than ``1 / min_share`` of them."""
+    if not 0 < min_share < 1:
+        raise ValueError(f"hot_key_share must be between 0 and 1, got {min_share!r}")
+    cols = [quoted(k) for k in keys]
+    per_key = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    total = df.select(F.count(F.lit(1))).scalar()
+    hot = per_key.where(F.col("_n") > total * F.lit(min_share)).select(*cols)
+    return [tuple(r) for r in hot.collect()]
+
+
+def _is_one_of(keys: Sequence[str], values: list[tuple]) -> Column:
+    """True when the key columns equal one of ``values`` (null equals null)."""
+    match = F.lit(False)
+    for value in values:
+        same = F.lit(True)
+        for k, v in zip(keys, value):
+            same = same & quoted(k).eqNullSafe(F.lit(v))
+        match = match | same
+    return match
+
+
 def distribute(
     df: DataFrame,
     num_partitions: int | None = None,
     partition_by: Sequence[str] = (),
     key_spread: int | None = None,
+    hot_key_share: float | None = None,
 ) -> DataFrame:
     """Repartition ``df`` by count, by key columns, or both; unchanged when neither is given.
 
-    ``key_spread`` (with keys) lets each key value use up to that many partitions.
+    ``key_spread`` (with keys) lets a key value use up to that many
+    partitions: every value, or with ``hot_key_share`` only the values
+    holding more than that share of the rows.
     """
     if num_partitions is not None and (not isinstance(num_partitions, int) or num_partitions < 1):
         raise ValueError(f"numPartitions must be an integer of at least 1, got {num_partitions!r}")
@@ -45,7 +73,11 @@ def distribute(
         raise ValueError(f"partitionBy columns not found: {missing}; available: {df.columns}")
     cols = [quoted(k) for k in keys]
     if key_spread is not None and key_spread > 1 and cols:
-        cols.append(F.pmod(F.spark_partition_id(), F.lit(key_spread)))
+        salt = F.pmod(F.spark_partition_id(), F.lit(key_spread))
+        if hot_key_share is not None:
+            hot = hot_keys(df, keys, hot_key_share)
+            salt = F.when(_is_one_of(keys, hot), salt).otherwise(F.lit(0))
+        cols.append(salt)
     if num_partitions is None and not cols:
         return df
     if not cols:

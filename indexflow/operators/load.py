@@ -92,6 +92,7 @@ def load(
     partition_by: Sequence[str] = (),
     num_partitions: int | None = None,
     key_spread: int | None = None,
+    hot_key_share: float | None = None,
     context: JobContext = JobContext(),
     checkpoint_location: str | None = None,
     key: Sequence[str] = (),
@@ -110,7 +111,8 @@ def load(
 
     With ``partition_by``, all rows of a key value are written by one task
     unless ``key_spread`` lets each value use up to that many tasks (and
-    files); use it when one key holds a large share of the rows.
+    files); use it when one key holds a large share of the rows, with
+    ``hot_key_share`` to spread only the values above that share.
 
     Returns the frame that was written (after the drop and the
     repartition) and the stage detail: ``drop``, ``numPartitions``,
@@ -170,7 +172,7 @@ def load(
         return StageResult(df, detail, query)
 
     try:
-        to_write = distribute(df, num_partitions, partition_by, key_spread)
+        to_write = distribute(df, num_partitions, partition_by, key_spread, hot_key_share)
     except ValueError as exc:
         raise StageFailure(str(exc), detail) from exc
     detail["numPartitions"] = num_partitions

@@ -219,3 +219,17 @@ def test_stream_view_in_batch_job_is_an_error(spark, workdir):
     with pytest.raises(StageFailure) as info:
         load(spark, "rate_view_for_batch", f"{workdir}/t")
     assert "streaming view" in str(info.value) and not os.path.exists(f"{workdir}/t")
+
+
+def test_only_hot_keys_are_spread(spark, workdir):
+    # Made-up rows: one key holds 90% of them, nine small keys share the rest, one key is null.
+    df = spark.range(0, 5000, numPartitions=8).select(
+        F.col("id"),
+        F.when(F.col("id") % 10 != 0, F.lit("hot")).when(F.col("id") % 100 == 0, F.lit(None))
+        .otherwise(F.concat(F.lit("k"), (F.col("id") % 9).cast("string"))).alias("k"))
+    from indexflow.operators.distribute import distribute, hot_keys, partition_profile
+
+    assert hot_keys(df, ["k"], 0.5) == [("hot",)]
+    profile = {r.k: r.n_partitions for r in partition_profile(
+        distribute(df, 32, ["k"], key_spread=8, hot_key_share=0.5), ["k"]).collect()}
+    assert profile["hot"] > 1 and all(n == 1 for k, n in profile.items() if k != "hot")
