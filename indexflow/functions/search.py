@@ -33,7 +33,8 @@ def variant_kind(v: Column) -> Column:
     This builds the value's type text, so use it on scalars; :func:`as_object`
     and :func:`as_array` test containers without walking them.
     """
-    return F.regexp_extract(F.schema_of_variant(v), r"^([A-Z]+)", 1)
+    # The type text is e.g. STRING, DECIMAL(2,1), ARRAY<STRING> or OBJECT<a: BIGINT>; keep its first word.
+    return F.substring_index(F.substring_index(F.schema_of_variant(v), "<", 1), "(", 1)
 
 
 def as_object(v: Column, path: str = "$") -> Column:
