@@ -55,7 +55,7 @@ def is_text_object(v: Column) -> Column:
 
 def is_positive_integer(v: Column) -> Column:
     schema = F.schema_of_variant(v)
-    integral = (schema == "BIGINT") | schema.rlike(r"^DECIMAL\(\d+,0\)$")
+    integral = (schema == "BIGINT") | (schema.startswith("DECIMAL(") & schema.endswith(",0)"))
     return integral & (F.try_variant_get(v, "$", "decimal(38,0)") >= 1)
 
 
