@@ -47,6 +47,8 @@ def stream_into(
     """Publish ``stream`` as a view and run a streaming load of it into ``target`` to the end."""
     v = f"feed_{uuid.uuid4().hex[:10]}"
     stream.createOrReplaceTempView(v)
+    # Aggregate state spread over as many partitions as the cluster runs tasks at once.
+    kwargs.setdefault("state_partitions", spark.sparkContext.defaultParallelism)
     result = load(spark, v, target, output_mode=output_mode, context=STREAMING,
                   trigger={"availableNow": True}, **kwargs)
     run_to_end(result.query)

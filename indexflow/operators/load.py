@@ -98,6 +98,7 @@ def load(
     key: Sequence[str] = (),
     version_column: str | None = None,
     trigger: dict[str, Any] | None = None,
+    state_partitions: int | None = None,
     name: str | None = None,
     description: str | None = None,
 ) -> StageResult:
@@ -162,6 +163,7 @@ def load(
                 version_column=version_column,
                 trigger=trigger,
                 query_name=name,
+                state_partitions=state_partitions,
             )
         except StageFailure as exc:
             exc.detail = {**detail, **exc.detail}

@@ -74,8 +74,15 @@ def start_stream_load(
     version_column: str | None = None,
     trigger: dict[str, Any] | None = None,
     query_name: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Start a streaming load of ``df`` into ``output`` and return the running query."""
+    """Start a streaming load of ``df`` into ``output`` and return the running query.
+
+    ``state_partitions`` sets how many partitions hold the aggregate state of
+    an Update or Complete load.  A query fixes that number when it first
+    starts (the checkpoint keeps it for restarts), so it is set on the
+    session only while the query starts.
+    """
     options = option_map(params)
     checkpoint = checkpoint_location or default_checkpoint(spark, output)
     fmt = format.lower()
@@ -123,7 +130,19 @@ def start_stream_load(
     if query_name:
         writer = writer.queryName(query_name)
     writer = _apply_trigger(writer, trigger)
-    return writer.start(output) if kind == "append" else writer.start()
+    return _start(spark, writer, output if kind == "append" else None, state_partitions)
+
+
+def _start(spark: SparkSession, writer, output: str | None, state_partitions: int | None) -> StreamingQuery:
+    if not state_partitions:
+        return writer.start(output) if output else writer.start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start(output) if output else writer.start()
+    finally:
+        spark.conf.set(key, previous)
 
 
 def rows_per_batch(query: StreamingQuery) -> list[dict[str, int]]:
