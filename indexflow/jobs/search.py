@@ -64,6 +64,51 @@ def search_hits_unknown_ids(spark: SparkSession, tables: str) -> DataFrame:
     return keyed.join(ids, "_id_num", "left_anti").select("response_id", "hit_pos", "doc_id")
 
 
+# Source fields a hit carries, with their type in the hit and the records column they copy.
+HIT_SOURCE_FIELDS = (("qty", "bigint", "qty"), ("flag", "boolean", "flag"), ("note", "string", "note"),
+                     ("ts", "bigint", "ts_ms"))
+
+
+def search_hits_stale(spark: SparkSession, tables: str) -> DataFrame:
+    """Hits that no source record backs: ``unknown_id`` (no record has the id) or ``stale``.
+
+    A hit is stale when every record with its id differs in some field the
+    hit's ``_source`` carries (qty, flag, note, ts as epoch milliseconds);
+    fields absent from ``_source`` are not compared, and null equals null.
+    Hits are joined with the records on the numeric id, then reduced to one
+    row per hit by an aggregation that combines map-side.
+    """
+    hits = explode_hits(read_table(spark, tables, "search_responses"))
+    as_number = F.col("doc_id").try_cast("bigint")
+    hit = F.col("hit")
+    fields = []
+    for name, type_, _ in HIT_SOURCE_FIELDS:
+        fields += [
+            F.try_variant_get(hit, f"$._source.{name}", "variant").isNotNull().alias(f"_has_{name}"),
+            F.try_variant_get(hit, f"$._source.{name}", type_).alias(f"_hit_{name}"),
+        ]
+    keyed = hits.select(
+        "response_id", "hit_pos", "doc_id",
+        F.when(as_number.cast("string") == F.col("doc_id"), as_number).alias("_id_num"), *fields,
+    )
+    records = read_table(spark, tables, "records").select(
+        F.col("record_id").alias("_id_num"), F.lit(True).alias("_known"),
+        F.col("qty").cast("bigint").alias("qty"), "flag", "note", F.unix_millis("ts").alias("ts_ms"),
+    )
+    joined = keyed.join(records, "_id_num", "left")
+    same = F.lit(True)
+    for name, _, column in HIT_SOURCE_FIELDS:
+        same = same & (~F.col(f"_has_{name}") | F.col(f"_hit_{name}").eqNullSafe(F.col(column)))
+    per_hit = joined.groupBy("response_id", "hit_pos", "doc_id").agg(
+        F.max(F.coalesce(F.col("_known"), F.lit(False)).cast("int")).alias("_known"),
+        F.max((F.coalesce(F.col("_known"), F.lit(False)) & same).cast("int")).alias("_backed"),
+    )
+    status = F.when(F.col("_known") == 0, F.lit("unknown_id")).when(F.col("_backed") == 0, F.lit("stale"))
+    return per_hit.select("response_id", "hit_pos", "doc_id", status.alias("status")).where(
+        F.col("status").isNotNull()
+    )
+
+
 SEARCH_HITS_COUNT_SQL = """
 SELECT response_id,
        CASE WHEN json_valid(trim(body, ' \t\n\r'))

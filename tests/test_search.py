@@ -65,3 +65,26 @@ def test_odd_bodies(spark):
 
     got = sorted(tuple(r) for r in summarise(df).collect())
     assert got == sorted(response_summary(bodies))
+
+
+def test_stale_hits(spark, tables):
+    import datetime as dt
+
+    records = {}
+    for r in spark.read.parquet(f"{tables}/records.parquet").collect():
+        ts = r.ts
+        if ts is not None and ts.tzinfo is None:
+            ts = ts.replace(tzinfo=dt.timezone.utc)
+        ms = None if ts is None else (ts - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(milliseconds=1)
+        records.setdefault(str(r.record_id), []).append({"qty": r.qty, "flag": r.flag, "note": r.note, "ts": ms})
+    want = []
+    for rid, body in _responses(spark, tables):
+        for pos, h in enumerate(ok_hits(body) or []):
+            src = h.get("_source") if isinstance(h.get("_source"), dict) else {}
+            rows = records.get(h.get("_id"))
+            if not rows:
+                want.append((rid, pos, h.get("_id"), "unknown_id"))
+            elif not any(all(src[k] == row[k] for k in ("qty", "flag", "note", "ts") if k in src) for row in rows):
+                want.append((rid, pos, h.get("_id"), "stale"))
+    got = sorted(tuple(r) for r in search.search_hits_stale(spark, tables).collect())
+    assert got == sorted(want)
