@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from indexflow.functions.documents import RESERVED_COLUMN, quoted
 from indexflow.functions.temporal import to_epoch_millis
@@ -27,10 +28,47 @@ ACTUAL_ONLY = "actual_only"
 _FINGERPRINT_JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
+def _needs_canonical(dt: DataType) -> bool:
+    """True when equal values of ``dt`` could render differently: maps, or struct fields out of name order."""
+    if isinstance(dt, MapType):
+        return True
+    if isinstance(dt, ArrayType):
+        return _needs_canonical(dt.elementType)
+    if isinstance(dt, StructType):
+        names = [f.name for f in dt.fields]
+        return names != sorted(names) or any(_needs_canonical(f.dataType) for f in dt.fields)
+    return False
+
+
+def canonical_value(c: Column, dt: DataType) -> Column:
+    """``c`` with map entries sorted by key and struct fields sorted by name, at any depth."""
+    if not _needs_canonical(dt):
+        return c
+    if isinstance(dt, ArrayType):
+        return F.transform(c, lambda x: canonical_value(x, dt.elementType))
+    if isinstance(dt, MapType):
+        entries = F.transform(
+            F.map_entries(c),
+            lambda e: F.struct(canonical_value(e["key"], dt.keyType).alias("key"),
+                               canonical_value(e["value"], dt.valueType).alias("value")),
+        )
+        return F.array_sort(entries)
+    fields = sorted(dt.fields, key=lambda f: f.name)
+    rebuilt = F.struct(*[canonical_value(c[f.name], f.dataType).alias(f.name) for f in fields])
+    return F.when(c.isNull(), F.lit(None)).otherwise(rebuilt)
+
+
 def canonical_json(df: DataFrame, columns: list[str] | None = None) -> Column:
-    """The row as a JSON object with keys in name order; null fields are left out."""
+    """The row as a JSON object with keys in name order; null fields are left out.
+
+    Map entries are rendered sorted by key and nested struct fields by name,
+    so equal values always render alike.
+    """
     cols = sorted(df.columns if columns is None else columns)
-    return F.to_json(F.struct(*[quoted(c) for c in cols]), _FINGERPRINT_JSON_OPTIONS)
+    types = {f.name: f.dataType for f in df.schema.fields}
+    return F.to_json(
+        F.struct(*[canonical_value(quoted(c), types[c]).alias(c) for c in cols]), _FINGERPRINT_JSON_OPTIONS
+    )
 
 
 def row_fingerprint(df: DataFrame, bits: int = 512, columns: list[str] | None = None) -> Column:

@@ -92,3 +92,14 @@ def test_repeats_nulls_and_nan(spark):
     assert (row.expected_only, row.actual_only) == (1, 1)
     assert sorted(tuple(r) for r in fingerprint_diff(e, a, "record_id").collect()) == [
         (3, "actual_only"), (3, "expected_only")]
+
+
+def test_maps_and_nested_field_order_do_not_matter(spark):
+    # Made-up rows: equal maps built in different orders, and a struct declared in another field order.
+    left = spark.sql("SELECT 1 AS record_id, map('b', 2, 'a', 1) AS m, named_struct('y', 1, 'x', 2) AS s")
+    right = spark.sql("SELECT 1 AS record_id, map('a', 1, 'b', 2) AS m, named_struct('x', 2, 'y', 1) AS s")
+    row = except_counts(left, right, "record_id").first()
+    assert (row.expected_only, row.actual_only) == (0, 0)
+    changed = spark.sql("SELECT 1 AS record_id, map('a', 1, 'b', 3) AS m, named_struct('x', 2, 'y', 1) AS s")
+    row = except_counts(left, changed, "record_id").first()
+    assert (row.expected_only, row.actual_only) == (1, 1)
