@@ -16,15 +16,27 @@ from pyspark.sql import functions as F
 JSON_WHITE_SPACE = " \t\n\r"
 
 
+def parse_json_strict(text: Column) -> Column:
+    """The text as a VARIANT when it is exactly one JSON value (surrounding white space allowed), else null.
+
+    Spark's parser stops after the first value and ignores what follows.
+    Parsing the text inside ``[`` and ``]`` instead makes any trailing text an
+    error (or a second element), so only a text holding exactly one value
+    gives a one-element array.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    values = F.try_variant_get(wrapped, "$", "array<variant>")
+    return F.when(F.size(values) == 1, F.try_variant_get(wrapped, "$[0]", "variant"))
+
+
 def parse_body(body: Column) -> Column:
     """The body as a VARIANT when it is one JSON object, else null.
 
-    Text that parses, starts with ``{`` and ends with ``}`` is one object;
-    checking those two characters avoids walking the whole document to learn
-    its type, and rejects trailing text after the object.
+    Checking that the text opens with ``{`` avoids walking the whole
+    document to learn its type.
     """
     trimmed = F.trim(body, F.lit(JSON_WHITE_SPACE))
-    return F.when(trimmed.startswith("{") & trimmed.endswith("}"), F.try_parse_json(trimmed))
+    return F.when(trimmed.startswith("{"), parse_json_strict(trimmed))
 
 
 def variant_kind(v: Column) -> Column:

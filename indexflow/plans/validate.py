@@ -21,7 +21,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from indexflow.functions.search import as_array, as_object, variant_kind
+from indexflow.functions.search import as_array, as_object, parse_json_strict, variant_kind
 from indexflow.plans import rules
 
 ERROR_TYPE = "array<struct<stage_pos:int,stage_name:string,error:string>>"
@@ -106,7 +106,7 @@ def _stage_errors(m: Column, t: Column) -> Column:
 
 
 def parse_config(text: Column) -> Column:
-    return F.try_parse_json(text)
+    return parse_json_strict(text)
 
 
 def config_stages(doc: Column) -> Column:

@@ -57,6 +57,8 @@ ODD_CONFIGS = [
     '[{"type": "Extract"}]',
     '{"stages": [{"type": "Extract", "name": "cut"',
     '{"stages": []}',
+    '{"stages": []} {"stages": []}',
+    '  {"stages": [{"type": "Load"}]} trailing',
     '{"stages": [{"type": "Load", "name": "ok", "inputView": "v", "output": "o", "environments": [],'
     ' "numPartitions": 3, "outputMode": "Update", "params": {}}]}',
 ]
