@@ -25,8 +25,12 @@ def parse_json_strict(text: Column) -> Column:
     gives a one-element array.
     """
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    values = F.try_variant_get(wrapped, "$", "array<variant>")
-    return F.when(F.size(values) == 1, F.try_variant_get(wrapped, "$[0]", "variant"))
+
+    def only_value(w: Column) -> Column:
+        return F.when(F.size(F.try_variant_get(w, "$", "array<variant>")) == 1, F.try_variant_get(w, "$[0]", "variant"))
+
+    # The lambda binds the parsed text, so the text is parsed once however often it is used.
+    return F.element_at(F.transform(F.array(wrapped), only_value), 1)
 
 
 def parse_body(body: Column) -> Column:
