@@ -68,11 +68,6 @@ def hits_array(doc: Column) -> Column:
     return as_array(doc, "$.hits.hits")
 
 
-def with_parsed(df: DataFrame, body_column: str = "body") -> DataFrame:
-    """Add ``_doc`` (parsed body or null) and ``_hits`` (hit array or null)."""
-    return df.withColumn("_doc", parse_body(F.col(body_column))).withColumn("_hits", hits_array(F.col("_doc")))
-
-
 def hit_count(df: DataFrame, body_column: str = "body") -> Column:
     """Number of returned hits for ok bodies, else null (``hits.total`` is not used)."""
     hits = hits_array(parse_body(F.col(body_column)))
