@@ -233,3 +233,11 @@ def test_only_hot_keys_are_spread(spark, workdir):
     profile = {r.k: r.n_partitions for r in partition_profile(
         distribute(df, 32, ["k"], key_spread=8, hot_key_share=0.5), ["k"]).collect()}
     assert profile["hot"] > 1 and all(n == 1 for k, n in profile.items() if k != "hot")
+
+
+def test_empty_text_partition_key_reads_back_as_null(spark, workdir):
+    # Spark writes an empty-string key and a null key to the same folder; this is the documented limit.
+    spark.createDataFrame([(1, ""), (2, None), (3, "007")], "id int, k string").createOrReplaceTempView("blank_keys")
+    load(spark, "blank_keys", f"{workdir}/t", partition_by=["k"])
+    assert sorted(os.listdir(f"{workdir}/t")).count("k=__HIVE_DEFAULT_PARTITION__") == 1
+    assert _rows(read_index(spark, f"{workdir}/t")) == [(1, None), (2, None), (3, "007")]
