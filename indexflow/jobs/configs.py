@@ -6,7 +6,9 @@ Each job reads a folder of tables and returns a lazy DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from indexflow.plans import rules
 from indexflow.plans.stages import catalog_problems, environment_plan, stage_details, view_lineage
 from indexflow.plans.validate import error_summary, validate_configs
 from indexflow.sources.files import read_table
@@ -42,6 +44,34 @@ def catalog_config_check(spark: SparkSession, tables: str) -> DataFrame:
     return catalog_problems(read_table(spark, tables, "doc_indexes"))
 
 
+def stage_catalog_check(spark: SparkSession, tables: str) -> DataFrame:
+    """Each load stage of a valid stage list against the index catalog entry of its target.
+
+    ``in_catalog`` is true when the output names a catalog index exactly.
+    ``save_mode_differs`` and ``partition_by_differs`` compare the stage's
+    settings (defaults applied, save mode case ignored) with the catalog's
+    stored ones (null save mode meaning the default); both are null for
+    targets the catalog does not list.  The catalog holds one row per index,
+    so the join comes after the stages are reduced to their details.
+    """
+    details = stage_details(read_table(spark, tables, "stage_configs")).where(F.col("stage_type") == "Load")
+    catalog = read_table(spark, tables, "doc_indexes").select(
+        F.col("index_name").alias("_name"),
+        F.lower(F.coalesce(F.col("save_mode"), F.lit(rules.DEFAULT_SAVE_MODE))).alias("_save_mode"),
+        F.coalesce(F.col("partition_by"), F.array().cast("array<string>")).alias("_partition_by"),
+    )
+    joined = details.join(catalog, details["target"] == catalog["_name"], "left")
+    listed = F.col("_name").isNotNull()
+    return joined.select(
+        "config_id",
+        "stage_pos",
+        F.col("target").alias("output"),
+        listed.alias("in_catalog"),
+        F.when(listed, F.col("save_mode") != F.col("_save_mode")).alias("save_mode_differs"),
+        F.when(listed, F.col("partition_by") != F.col("_partition_by")).alias("partition_by_differs"),
+    )
+
+
 CATALOG_CONFIG_CHECK_SQL = """
 SELECT index_name, problem FROM (
   SELECT index_name, 'invalid_save_mode' AS problem FROM doc_indexes

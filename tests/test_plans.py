@@ -118,3 +118,20 @@ def test_command_line_runs_a_job(spark, workdir, tmp_path, capsys):
     bad.write_text(json.dumps({"stages": [{"type": "Load", "name": "w"}]}))
     assert main([str(bad)]) == 2
     assert "missing:inputView" in capsys.readouterr().err
+
+
+def test_stage_catalog_check(spark, tables):
+    catalog = {r.index_name: r for r in spark.read.parquet(f"{tables}/doc_indexes.parquet").collect()}
+    want = []
+    for cid, pos, stype, _src, target, _p, save_mode, _om, partition_by, _n, _params in stage_details(
+            _configs(spark, tables)):
+        if stype != "Load":
+            continue
+        entry = catalog.get(target)
+        if entry is None:
+            want.append((cid, pos, target, False, None, None))
+        else:
+            want.append((cid, pos, target, True, save_mode != (entry.save_mode or "Overwrite").lower(),
+                         partition_by != list(entry.partition_by or [])))
+    got = sorted((tuple(r) for r in configs.stage_catalog_check(spark, tables).collect()), key=repr)
+    assert got == sorted(want, key=repr)
