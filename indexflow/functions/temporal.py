@@ -72,8 +72,15 @@ def timestamp_to_millis(c: Column) -> Column:
 
 
 def ntz_to_millis(c: Column) -> Column:
-    # The wall-clock time is taken as UTC whatever the session time zone is.
-    return F.unix_millis(F.to_utc_timestamp(c.cast("timestamp"), F.current_timezone()))
+    # Built from the wall-clock fields (date, hour, minute, seconds with fraction), which do not
+    # depend on the session time zone or its daylight-saving gaps; the fraction is floored exactly.
+    day_ms = F.unix_date(F.to_date(c)).cast("bigint") * F.lit(MILLIS_PER_DAY)
+    clock_ms = (
+        F.hour(c).cast("bigint") * F.lit(3_600_000)
+        + F.minute(c).cast("bigint") * F.lit(60_000)
+        + F.floor(F.date_part(F.lit("SECOND"), c) * F.lit(1000)).cast("bigint")
+    )
+    return day_ms + clock_ms
 
 
 def millis_to_date(c: Column) -> Column:
@@ -86,7 +93,18 @@ def millis_to_timestamp(c: Column) -> Column:
 
 
 def millis_to_ntz(c: Column) -> Column:
-    return F.from_utc_timestamp(F.timestamp_millis(c), F.current_timezone()).cast("timestamp_ntz")
+    rest = F.pmod(c, F.lit(MILLIS_PER_DAY))  # milliseconds into the day, 0 .. 86,399,999
+    days = ((c - rest) / F.lit(MILLIS_PER_DAY)).cast("bigint")  # an exact quotient
+    date = F.date_from_unix_date(days.cast("int"))
+    seconds = (rest % F.lit(60_000)).cast("decimal(8,3)") / F.lit(1000)
+    return F.make_timestamp_ntz(
+        F.year(date),
+        F.month(date),
+        F.dayofmonth(date),
+        F.floor(rest / F.lit(3_600_000)).cast("int"),
+        F.floor((rest % F.lit(3_600_000)) / F.lit(60_000)).cast("int"),
+        seconds.cast("decimal(8,6)"),
+    )
 
 
 def encode(c: Column, dt: DataType) -> Column:

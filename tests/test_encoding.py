@@ -90,3 +90,25 @@ def test_align_and_cast(spark, tables):
     text = cast_all_to_string(records)
     assert text.columns == records.columns and all(t == "string" for _, t in text.dtypes)
     assert text.count() == records.count()
+
+
+def test_wall_clock_times_ignore_the_session_zone(spark):
+    from pyspark.sql.types import TimestampNTZType
+
+    from indexflow.functions.temporal import decode, encode
+
+    # 02:30 on 2026-03-08 does not exist in New York; as a wall-clock value it must survive anyway.
+    texts = ["2026-03-08 02:30:00.123456", "1969-12-31 23:59:59.998500", "1950-06-01 12:00:00"]
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("America/New_York", "Asia/Kolkata", "UTC"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            df = spark.createDataFrame([(t,) for t in texts], "s string").select(F.to_timestamp_ntz("s").alias("ts"))
+            ms = df.select("ts", encode(F.col("ts"), TimestampNTZType()).alias("ms"))
+            rows = ms.select("ts", "ms", decode(F.col("ms"), TimestampNTZType()).alias("back")).collect()
+            for r in rows:
+                want = (r.ts - dt.datetime(1970, 1, 1)) // dt.timedelta(milliseconds=1)
+                assert r.ms == want, zone
+                assert r.back == dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=want), zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)

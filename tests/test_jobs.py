@@ -45,3 +45,16 @@ def test_text_keys_round_trip(spark, tables):
 def test_csv_round_trip_is_clean(spark, tables):
     row = loads.csv_index_roundtrip_job(spark, tables).first()
     assert row.index_rows == row.source_rows and row.expected_only == 0 and row.actual_only == 0
+
+
+def test_json_index_keeps_wall_clock_times(spark, data_root, workdir):
+    from indexflow import load, read_index
+
+    events = spark.read.parquet(f"{data_root}/sf0.01/events.parquet")
+    assert dict(events.dtypes)["ts"] == "timestamp_ntz"
+    events.createOrReplaceTempView("ntz_events")
+    load(spark, "ntz_events", f"{workdir}/t", format="json")
+    back = read_index(spark, f"{workdir}/t")
+    assert dict(back.dtypes)["ts"] == "timestamp_ntz"
+    floored = events.withColumn("ts", F.date_trunc("millisecond", F.col("ts")).cast("timestamp_ntz"))
+    assert _same(back, floored)
