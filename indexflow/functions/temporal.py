@@ -29,6 +29,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from indexflow.functions.documents import quoted
+
 MILLIS_PER_DAY = 86_400_000
 
 
@@ -156,7 +158,7 @@ def to_epoch_millis(df: DataFrame, columns: list[str] | None = None) -> DataFram
     chosen = set(df.columns if columns is None else columns)
     return df.select(
         *[
-            encode(F.col(f"`{f.name}`"), f.dataType).alias(f.name) if f.name in chosen else F.col(f"`{f.name}`")
+            encode(quoted(f.name), f.dataType).alias(f.name) if f.name in chosen else quoted(f.name)
             for f in df.schema.fields
         ]
     )
@@ -170,7 +172,7 @@ def from_epoch_millis(df: DataFrame, schema: StructType) -> DataFrame:
     target = {f.name: f.dataType for f in schema.fields}
     return df.select(
         *[
-            decode(F.col(f"`{name}`"), target[name]).alias(name) if name in target else F.col(f"`{name}`")
+            decode(quoted(name), target[name]).alias(name) if name in target else quoted(name)
             for name in df.columns
         ]
     )

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from indexflow.context import JobContext, StageFailure, mask_options
-from indexflow.functions.documents import drop_reserved
+from indexflow.functions.documents import drop_reserved, quoted
 from indexflow.functions.temporal import to_epoch_millis
 from indexflow.operators.distribute import distribute
 from indexflow.sources import store
@@ -223,7 +223,7 @@ def load(
     if file_backed and void_columns(stored.schema):
         # File formats cannot store the void type; such columns are stored as null text.
         void = set(void_columns(stored.schema))
-        stored = stored.select(*[F.lit(None).cast("string").alias(c) if c in void else F.col(f"`{c}`")
+        stored = stored.select(*[F.lit(None).cast("string").alias(c) if c in void else quoted(c)
                                  for c in stored.columns])
     observed = stored.observe(
         observation, F.count(F.lit(1)).alias("rows"), F.max(F.spark_partition_id()).alias("last_partition")

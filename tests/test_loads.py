@@ -241,3 +241,13 @@ def test_empty_text_partition_key_reads_back_as_null(spark, workdir):
     load(spark, "blank_keys", f"{workdir}/t", partition_by=["k"])
     assert sorted(os.listdir(f"{workdir}/t")).count("k=__HIVE_DEFAULT_PARTITION__") == 1
     assert _rows(read_index(spark, f"{workdir}/t")) == [(1, None), (2, None), (3, "007")]
+
+
+def test_odd_column_names_round_trip(spark, workdir):
+    # Made-up column names with a space, a dot and a back-tick.
+    df = spark.createDataFrame([(1, dt.date(2020, 1, 2), "x")], "`my id` int, `day.of` date, `we``ird` string")
+    df.createOrReplaceTempView("odd_names")
+    for fmt in ("parquet", "json"):
+        load(spark, "odd_names", f"{workdir}/{fmt}", format=fmt)
+        back = read_index(spark, f"{workdir}/{fmt}")
+        assert back.columns == df.columns and _rows(back) == _rows(df)
