@@ -30,6 +30,24 @@ def quoted(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def resolve_columns(df: DataFrame, names: list[str]) -> list[str]:
+    """The frame's own names for ``names``: an exact match, else the one match ignoring case.
+
+    This is how Spark resolves column names by default; a name with no
+    match, or with several matches ignoring case, is an error.
+    """
+    resolved = []
+    for name in names:
+        if name in df.columns:
+            resolved.append(name)
+            continue
+        matches = [c for c in df.columns if c.lower() == name.lower()]
+        if len(matches) != 1:
+            raise ValueError(f"column {name!r} not found (or ambiguous); available: {df.columns}")
+        resolved.append(matches[0])
+    return resolved
+
+
 def reserved_columns(df: DataFrame) -> list[str]:
     """Top-level columns named exactly ``_index`` (case-sensitive)."""
     return [c for c in df.columns if c == RESERVED_COLUMN]

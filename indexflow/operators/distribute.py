@@ -27,7 +27,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from indexflow.functions.documents import quoted
+from indexflow.functions.documents import quoted, resolve_columns
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str], min_share: float) -> list[tuple]:
@@ -67,10 +67,7 @@ def distribute(
     """
     if num_partitions is not None and (not isinstance(num_partitions, int) or num_partitions < 1):
         raise ValueError(f"numPartitions must be an integer of at least 1, got {num_partitions!r}")
-    keys = list(partition_by or [])
-    missing = [k for k in keys if k not in df.columns]
-    if missing:
-        raise ValueError(f"partitionBy columns not found: {missing}; available: {df.columns}")
+    keys = resolve_columns(df, list(partition_by or []))
     cols = [quoted(k) for k in keys]
     if key_spread is not None and key_spread > 1 and cols:
         salt = F.pmod(F.spark_partition_id(), F.lit(key_spread))

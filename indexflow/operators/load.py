@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from indexflow.context import JobContext, StageFailure, mask_options
-from indexflow.functions.documents import drop_reserved, quoted
+from indexflow.functions.documents import drop_reserved, quoted, resolve_columns
 from indexflow.functions.temporal import to_epoch_millis
 from indexflow.operators.distribute import distribute
 from indexflow.sources import store
@@ -195,7 +195,7 @@ def load(
         if save_mode == "Overwrite" and exists and _reads_from(df, target):
             raise StageFailure(f"refusing to overwrite {output!r}: the input reads from it", detail)
         fields = list(to_write.schema.fields)
-        layout = list(partition_by or [])
+        layout = resolve_columns(to_write, list(partition_by or []))
         if save_mode == "Append" and exists:
             if store.is_stream_owned(spark, output) or (meta is not None and meta.kind != "batch"):
                 raise StageFailure(f"refusing batch append into {output!r}: a streaming load owns it", detail)
@@ -214,9 +214,10 @@ def load(
                         f"refusing append into {output!r}: partitionBy {layout} differs from {meta.partition_by}", detail
                     )
                 layout = layout or list(meta.partition_by)
-        missing_layout = [k for k in layout if k not in to_write.columns]
-        if missing_layout:
-            raise StageFailure(f"partitionBy columns not found: {missing_layout}", detail)
+        try:
+            layout = resolve_columns(to_write, layout)
+        except ValueError as exc:
+            raise StageFailure(f"partitionBy: {exc}", detail) from exc
 
     observation = Observation()
     stored = to_epoch_millis(to_write) if format.lower() == "json" else to_write

@@ -251,3 +251,11 @@ def test_odd_column_names_round_trip(spark, workdir):
         load(spark, "odd_names", f"{workdir}/{fmt}", format=fmt)
         back = read_index(spark, f"{workdir}/{fmt}")
         assert back.columns == df.columns and _rows(back) == _rows(df)
+
+
+def test_key_names_resolve_like_spark(spark, view, workdir):
+    load(spark, view, f"{workdir}/t", partition_by=["KEY"], num_partitions=2)
+    assert any(f.startswith("key=") for f in os.listdir(f"{workdir}/t"))
+    assert read_index(spark, f"{workdir}/t").columns == ["id", "key", "ts", "day", "nested"]
+    with pytest.raises(StageFailure):
+        load(spark, view, f"{workdir}/u", partition_by=["no_such_key"])
