@@ -84,7 +84,8 @@ def start_stream_load(
     session only while the query starts.
     """
     options = option_map(params)
-    checkpoint = checkpoint_location or default_checkpoint(spark, output)
+    # An explicit argument wins, then a checkpointLocation among the options, then the default.
+    checkpoint = checkpoint_location or options.pop("checkpointLocation", None) or default_checkpoint(spark, output)
     fmt = format.lower()
     kind = output_mode.lower()
     if not store.is_file_format(fmt):

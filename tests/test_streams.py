@@ -135,3 +135,23 @@ def test_aggregating_loads_survive_a_restart(spark, feed, workdir, mode):
         return df.withColumn("amount_sum", F.round("amount_sum", 6)) if "amount_sum" in df.columns else df
 
     assert _same(rounded(read_index(spark, target)), rounded(shape(changes)))
+
+
+def test_streaming_job_from_a_stage_list(spark, workdir):
+    from indexflow import run_job
+
+    rate_stream(spark, 50, micro_batch=True).createOrReplaceTempView("job_rate")
+    config = {"stages": [{"type": "Load", "name": "stream rate", "environments": ["test"],
+                          "inputView": "job_rate", "output": f"{workdir}/t",
+                          "params": {"checkpointLocation": f"{workdir}/ckpt"}}]}
+    run = run_job(spark, config, JobContext(environment="test", streaming=True))
+    query = run.last.query
+    deadline = time.time() + 60
+    while time.time() < deadline and sum(p.numInputRows for p in query.recentProgress) < 50:
+        time.sleep(0.1)
+    query.stop()
+    assert run.last.detail["outputMode"] == "append" and run.last.detail["drop"] == {}
+    assert read_index(spark, f"{workdir}/t").count() >= 50
+    import os
+
+    assert os.path.isdir(f"{workdir}/ckpt/offsets")  # the checkpoint named in the options was used
