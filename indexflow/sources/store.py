@@ -24,6 +24,8 @@ session, so it works on any file system the cluster can reach.
 from __future__ import annotations
 
 import json
+import time
+import uuid
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import SparkSession
@@ -32,6 +34,7 @@ from pyspark.sql.types import StructType
 META_FILE = "_index_meta.json"
 STREAM_LOG = "_spark_metadata"
 FILE_FORMATS = ("parquet", "json", "orc", "csv", "text", "avro")
+READ_ATTEMPTS = 5
 
 
 @dataclass
@@ -106,30 +109,58 @@ def remove_folder(spark: SparkSession, location: str) -> None:
 
 
 def read_meta(spark: SparkSession, location: str) -> IndexMeta | None:
-    """The metadata of an index, or None when it has none."""
+    """The metadata of an index, or None when it has none.
+
+    The file is replaced by an atomic rename, so a reader sees the old or
+    the new version; on stores without atomic rename a torn read is retried.
+    """
     fs, _, jvm = _hadoop(spark, location)
     path = jvm.org.apache.hadoop.fs.Path(f"{location.rstrip('/')}/{META_FILE}")
-    if not fs.exists(path):
-        return None
-    stream = fs.open(path)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
+    for attempt in range(READ_ATTEMPTS):
+        if not fs.exists(path):
+            return None
+        try:
+            stream = fs.open(path)
+        except Exception:
+            if attempt == READ_ATTEMPTS - 1:
+                raise
+            time.sleep(0.05 * (attempt + 1))
+            continue
+        try:
+            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            lines = []
             line = reader.readLine()
-    finally:
-        stream.close()
-    return IndexMeta.from_text("\n".join(lines))
+            while line is not None:
+                lines.append(line)
+                line = reader.readLine()
+        finally:
+            stream.close()
+        try:
+            return IndexMeta.from_text("\n".join(lines))
+        except ValueError:
+            if attempt == READ_ATTEMPTS - 1:
+                raise
+            time.sleep(0.05 * (attempt + 1))
+    return None
 
 
 def write_meta(spark: SparkSession, location: str, meta: IndexMeta) -> None:
-    """Write (or replace) the metadata file of an index."""
+    """Write (or replace) the metadata file of an index atomically.
+
+    The new content goes to a hidden temporary file beside it, which is then
+    renamed over the old file, so readers never see a half-written file.
+    """
     fs, _, jvm = _hadoop(spark, location)
-    path = jvm.org.apache.hadoop.fs.Path(f"{location.rstrip('/')}/{META_FILE}")
-    out = fs.create(path, True)
+    hadoop_fs = jvm.org.apache.hadoop.fs
+    final = hadoop_fs.Path(f"{location.rstrip('/')}/{META_FILE}")
+    temporary = hadoop_fs.Path(f"{location.rstrip('/')}/_{META_FILE}.{uuid.uuid4().hex}.tmp")
+    out = fs.create(temporary, True)
     try:
         out.write(bytearray(meta.to_text().encode("utf-8")))
     finally:
         out.close()
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    context = hadoop_fs.FileContext.getFileContext(final.toUri(), conf)
+    overwrite = spark.sparkContext._gateway.new_array(getattr(hadoop_fs, "Options$Rename"), 1)
+    overwrite[0] = getattr(hadoop_fs, "Options$Rename").OVERWRITE
+    context.rename(temporary, final, overwrite)

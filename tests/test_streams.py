@@ -155,3 +155,28 @@ def test_streaming_job_from_a_stage_list(spark, workdir):
     import os
 
     assert os.path.isdir(f"{workdir}/ckpt/offsets")  # the checkpoint named in the options was used
+
+
+def test_complete_readers_see_whole_results(spark, feed, workdir):
+    folder, changes = feed
+    sizes = [spark.read.parquet(f"{folder}/file-{i}").count() for i in range(3)]
+    allowed = {0, sizes[0], sizes[0] + sizes[1], sum(sizes)}
+    v = "complete_isolation"
+    changes_per_index(_stream(spark, folder)).createOrReplaceTempView(v)
+    result = load(spark, v, f"{workdir}/t", output_mode="Complete", context=STREAMING,
+                  trigger={"processingTime": "200 milliseconds"})
+    seen = set()
+    deadline = time.time() + 120
+    try:
+        while time.time() < deadline:
+            meta = store.read_meta(spark, f"{workdir}/t")
+            if meta is not None and meta.committed_batch is not None:
+                total = read_index(spark, f"{workdir}/t").agg(F.sum("n_rows")).first()[0] or 0
+                assert total in allowed
+                seen.add(total)
+                if total == sum(sizes):
+                    break
+            time.sleep(0.05)
+    finally:
+        result.query.stop()
+    assert sum(sizes) in seen
