@@ -94,8 +94,10 @@ def has_data(spark: SparkSession, location: str) -> bool:
     fs, path, _ = _hadoop(spark, location)
     if not fs.exists(path):
         return False
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
+    # Stop at the first visible entry instead of listing a folder that may hold many files.
+    entries = fs.listStatusIterator(path)
+    while entries.hasNext():
+        name = entries.next().getPath().getName()
         if not name.startswith("_") and not name.startswith("."):
             return True
     return False
@@ -108,11 +110,27 @@ def remove_folder(spark: SparkSession, location: str) -> None:
         fs.delete(path, True)
 
 
+def _read_text(fs, path, jvm) -> str:
+    stream = fs.open(path)
+    try:
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        lines = []
+        line = reader.readLine()
+        while line is not None:
+            lines.append(line)
+            line = reader.readLine()
+    finally:
+        stream.close()
+    return "\n".join(lines)
+
+
 def read_meta(spark: SparkSession, location: str) -> IndexMeta | None:
     """The metadata of an index, or None when it has none.
 
-    The file is replaced by an atomic rename, so a reader sees the old or
-    the new version; on stores without atomic rename a torn read is retried.
+    The file is replaced by a rename, so a reader sees the old or the new
+    version.  A read that races the rename (on a local disk the checksum
+    file is renamed as a second step; some stores have no atomic rename)
+    is retried.
     """
     fs, _, jvm = _hadoop(spark, location)
     path = jvm.org.apache.hadoop.fs.Path(f"{location.rstrip('/')}/{META_FILE}")
@@ -120,27 +138,11 @@ def read_meta(spark: SparkSession, location: str) -> IndexMeta | None:
         if not fs.exists(path):
             return None
         try:
-            stream = fs.open(path)
+            return IndexMeta.from_text(_read_text(fs, path, jvm))
         except Exception:
             if attempt == READ_ATTEMPTS - 1:
                 raise
             time.sleep(0.05 * (attempt + 1))
-            continue
-        try:
-            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            lines = []
-            line = reader.readLine()
-            while line is not None:
-                lines.append(line)
-                line = reader.readLine()
-        finally:
-            stream.close()
-        try:
-            return IndexMeta.from_text("\n".join(lines))
-        except ValueError:
-            if attempt == READ_ATTEMPTS - 1:
-                raise
-            time.sleep(0.05 * (attempt + 1))
     return None
 
 
