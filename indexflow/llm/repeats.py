@@ -82,6 +82,27 @@ def parse_texts(texts: list[bytes], length: int, trigger: int) -> Iterator[tuple
                triggers.view(np.int64), np.array(phrases, np.uint64).view(np.int64))
 
 
+def _phrases(batches: Iterator[pa.RecordBatch], length: int, trigger: int) -> Iterator[pa.RecordBatch]:
+    """The parse of each batch of texts, with the copies that the batch itself shows settled.
+
+    A passage that very many documents share thus reaches the task of its trigger
+    once a batch; the settled copies are spread over all tasks instead.
+    """
+    for batch in batches:
+        batch = batch.take(pa.array(np.argsort(batch["doc"].to_numpy(), kind="stable")))
+        parts = list(parse_texts(utf8(batch["text"]), length, trigger))
+        if not parts:
+            continue
+        of, start, n, mark, phrase = map(np.concatenate, zip(*parts, strict=True))
+        order = np.argsort(phrase, kind="stable")
+        settled = np.zeros(len(order), bool)
+        settled[order[1:]] = phrase[order[1:]] == phrase[order[:-1]]
+        doc, place = batch["doc"].to_numpy()[of], start * length + n
+        spread = (doc * 1_000_003 + place) * 0x5851F42D4C957F2D
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (np.where(settled, spread, mark), phrase, doc, place, settled)],
+                                         names=["mark", "phrase", "doc", "place", "settled"])
+
+
 def repeated_suffixes(table: pa.Table, length: int) -> pa.Table:
     """Sort the suffixes of phrases, cut to ``length``, and return the stretches that start earlier elsewhere too."""
     table = table.sort_by([("doc", "ascending"), ("start", "ascending")])
@@ -155,15 +176,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     docs, texts = _numbered(docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text")))
 
-    def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for of, start, n, mark, phrase in parse_texts(utf8(batch["text"]), length, trigger):
-                yield pa.RecordBatch.from_arrays([pa.array(mark), pa.array(phrase), batch["doc"].take(pa.array(of)), pa.array(start * length + n)],
-                                                 names=["mark", "phrase", "doc", "place"])
-
-    parsed = texts.mapInArrow(phrases, "mark long, phrase long, doc long, place long")
+    parsed = texts.mapInArrow(lambda b: _phrases(b, length, trigger), "mark long, phrase long, doc long, place long, settled boolean")
     same = Window.partitionBy("mark").orderBy("phrase", "doc", "place")
-    marked = parsed.withColumn("copy", F.lag("phrase").over(same).eqNullSafe(F.col("phrase"))).withColumn(
+    copy = F.col("settled") | F.lag("phrase").over(same).eqNullSafe(F.col("phrase"))
+    marked = parsed.withColumn("copy", copy).withColumn(
         "several", F.min("phrase").over(Window.partitionBy("mark")) != F.max("phrase").over(Window.partitionBy("mark")))
     start, n = F.floor(F.col("place") / length), F.col("place") % length
     found = saved(marked.where("copy or several").select("mark", "doc", start.alias("start"), n.alias("n"), "copy"), "repeats-phrases")
