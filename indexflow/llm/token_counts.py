@@ -35,7 +35,7 @@ SPACE = regex.compile(r"\s")
 END = 256  # added to a word's last byte
 START = ((0, -1, 0),)
 CHUNK_CHARS = 1 << 20
-COMPILED = 300_000  # states per Python worker, and words whose count is remembered; beyond it they start anew
+COMPILED, COUNTED = 150_000, 600_000  # states, and words whose count is remembered, per Python worker; beyond it they start anew
 LIMIT = 2048
 
 
@@ -70,7 +70,7 @@ class Transducer:
         self.reset()
 
     def reset(self) -> None:
-        self.numbers, self.states, self.steps, self.words = {START: 0}, [START], {}, {}
+        self.numbers, self.states, self.steps, self.counted = {START: 0}, [START], {}, {}
 
     def _side(self, token: int, side: int) -> list[tuple[int, float]]:
         """The symbols that stand at one end of a token while it is merged, each with the rank that ends it."""
@@ -139,21 +139,18 @@ class Transducer:
 
     def count(self, text: str) -> int:
         """The number of tokens of a text. Special strings in it count as one token each."""
-        total, at = 0, 0
-        for found in self.specials.finditer(text):
-            total += 1 + self._count_plain(text[at : found.start()])
-            at = found.end()
-        return total + self._count_plain(text[at:] if at else text)
+        plain = self.specials.split(text)
+        return len(plain) - 1 + sum(map(self._count_plain, plain))
 
     def _count_plain(self, text: str) -> int:
+        if len(self.states) > COMPILED or len(self.counted) > COUNTED:
+            self.reset()
         if not text.isascii():  # the tokenizer lowers letters one by one, so a final sigma is none
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
-        if len(self.states) > COMPILED or len(self.words) > COMPILED:
-            self.reset()
         words = WORDS.findall(text.lower())
-        for new in set(words).difference(self.words):
-            self.words[new] = self.count_word(new)
-        return sum(map(self.words.__getitem__, words))
+        for new in set(words).difference(self.counted):
+            self.counted[new] = self.count_word(new)
+        return sum(map(self.counted.__getitem__, words))
 
     def count_word(self, word: str) -> int:
         """The number of tokens of one word."""
