@@ -19,10 +19,10 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from indexflow.llm.tables import utf8
 
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-CACHED_WORDS = 500_000  # per Python worker; beyond it the cache starts anew
+CACHED_WORDS = 250_000  # per Python worker; beyond it the cache starts anew
+CHARS_TOGETHER = 1 << 21  # texts whose new words are merged together
 
 
 def byte_characters() -> list[str]:
@@ -45,19 +45,16 @@ class ByteBpe:
         spec = json.loads(content)
         vocab = spec["model"]["vocab"]
         chars = byte_characters()
-        byte_of = {c: b for b, c in enumerate(chars)}
         self.specials = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special_split = regex.compile("(" + "|".join(map(regex.escape, self.specials)) + ")") if self.specials else None
         self.words = regex.compile(WORDS)
         self.first = np.array([vocab[c] for c in chars])
-        self.bytes_of = {i: bytes(map(byte_of.__getitem__, t)) for t, i in vocab.items()}
-        self.bytes_of |= {i: t.encode() for t, i in self.specials.items()}
         merges = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
         keys = np.array([vocab[a] << 32 | vocab[b] for a, b in merges])
         order = np.argsort(keys, kind="stable")
         self.keys, self.ranks = keys[order], order
         self.merged = np.array([vocab[a + b] for a, b in merges])
-        self.cache: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, bytes] = {}  # ids of each word seen, as 32-bit numbers
 
     def _ranks_at(self, symbols: np.ndarray, owner: np.ndarray, at: np.ndarray) -> np.ndarray:
         """The rank of the pair that begins at each position; the table's length where none is known."""
@@ -68,9 +65,9 @@ class ByteBpe:
         known = (self.keys[found] == pair) & (owner[at] == owner[after]) & (after > at)
         return np.where(known, self.ranks[found], none)
 
-    def merge(self, words: list[bytes]) -> list[tuple[int, ...]]:
-        """The token ids of each word, all words merged side by side."""
-        out: list[tuple[int, ...]] = [()] * len(words)
+    def merge(self, words: list[bytes]) -> list[bytes]:
+        """The token ids of each word as 32-bit numbers, all words merged side by side."""
+        out = [b""] * len(words)
         symbols = self.first[np.frombuffer(b"".join(words), np.uint8)]
         owner = np.repeat(np.arange(len(words)), [len(w) for w in words])
         none = len(self.ranks)
@@ -81,10 +78,10 @@ class ByteBpe:
             lowest = np.minimum.reduceat(rank, starts)
             ended = lowest == none
             done = np.repeat(ended, lengths)
-            final, at = symbols[done].tolist(), 0
+            final, at = symbols[done].astype(np.int32).tobytes(), 0
             for word, n in zip(owner[starts[ended]].tolist(), lengths[ended].tolist(), strict=True):
-                out[word] = tuple(final[at : at + n])
-                at += n
+                out[word] = final[at : at + 4 * n]
+                at += 4 * n
             hit = (rank == np.repeat(lowest, lengths)) & ~done
             # Of overlapping hits, as in a run of one symbol, every second one merges, from the left.
             position = np.arange(len(hit))
@@ -97,25 +94,35 @@ class ByteBpe:
             rank[changed] = self._ranks_at(symbols, owner, changed)
         return out
 
-    def encode(self, texts: list[str]) -> Iterator[list[int]]:
+    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """The token ids of each text. Special strings inside a text become their own token."""
-        split = []
-        for text in texts:
-            parts = self.special_split.split(text) if self.special_split else [text]
-            split.append([[p] if i % 2 else self.words.findall(p) for i, p in enumerate(parts)])
-        if len(self.cache) > CACHED_WORDS:
-            self.cache = {}
-        cache = self.cache
-        cache.update({s: (i,) for s, i in self.specials.items()})
-        new = set().union(*chain.from_iterable(split))
-        new = list(new.difference(cache))
-        cache.update(zip(new, self.merge([w.encode() for w in new]), strict=True))
-        for parts in split:
-            yield list(chain.from_iterable(map(cache.__getitem__, chain.from_iterable(parts))))
-
-    def decode(self, ids: list[int]) -> bytes:
-        """The bytes behind token ids; unknown ids stand for nothing."""
-        return b"".join([self.bytes_of.get(i, b"") for i in ids])
+        at = 0
+        while at < len(texts):
+            size, start = 0, at
+            while at < len(texts) and (at == start or size + len(texts[at]) <= CHARS_TOGETHER):
+                size, at = size + len(texts[at]), at + 1
+            if len(self.known) > CACHED_WORDS:
+                self.known = {}
+            self.known.update((s, i.to_bytes(4, "little")) for s, i in self.specials.items())
+            split = [self._words(t) for t in texts[start:at]]
+            new = list(set().union(*split).difference(self.known))
+            self.known.update(zip(new, self.merge([w.encode() for w in new]), strict=True))
+            for words in split:
+                yield np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<i4")
+
+    def _words(self, text: str) -> list[str]:
+        """The words of a text, special strings among them."""
+        if not self.special_split or not self.special_split.search(text):
+            return self.words.findall(text)
+        parts = self.special_split.split(text)
+        return list(chain.from_iterable([p] if i % 2 else self.words.findall(p) for i, p in enumerate(parts)))
+
+
+def token_bytes(content: str) -> dict[int, bytes]:
+    """The bytes that each token id stands for."""
+    spec, byte_of = json.loads(content), {c: b for b, c in enumerate(byte_characters())}
+    plain = {i: bytes(map(byte_of.__getitem__, t)) for t, i in spec["model"]["vocab"].items()}
+    return plain | {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
 
 
 def encode(text: Column, content: str) -> Column:
@@ -125,7 +132,7 @@ def encode(text: Column, content: str) -> Column:
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = ByteBpe(content)
         for texts in batches:
-            ids = [np.array(x, np.int32) for x in bpe.encode([t.decode() for t in utf8(texts)])]
+            ids = list(bpe.encode([t or "" for t in texts.to_pylist()]))
             offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
             yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*ids, np.empty(0, np.int32)])))
 
@@ -133,13 +140,15 @@ def encode(text: Column, content: str) -> Column:
 
 
 def decode(ids: Column, content: str) -> Column:
-    """The text of a token id column; bytes that form no character become U+FFFD, null stays null."""
+    """The text of a token id column; bytes that form no character become U+FFFD, unknown ids stand for
+    nothing, null stays null."""
 
     @F.arrow_udf("string")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bpe = ByteBpe(content)
+        known = token_bytes(content)
+        text = lambda row: b"".join([known.get(i, b"") for i in row.values.to_numpy(zero_copy_only=False).tolist()])
         for rows in batches:
-            yield pa.array([None if x is None else bpe.decode(x).decode(errors="replace") for x in rows.to_pylist()], pa.string())
+            yield pa.array((text(r).decode(errors="replace") if r.is_valid else None for r in rows), pa.string())
 
     return run(ids)
 

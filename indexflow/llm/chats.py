@@ -51,7 +51,7 @@ def fold_events(events: DataFrame, conversation: str = "conv_id") -> DataFrame:
     known = events.where(F.col("kind").isin(*RESETS, "delta"))
     log = known.groupBy(conversation, "message").agg(
         F.sort_array(F.collect_list(F.struct("seq", "kind", "text"))).alias("log"),
-        F.max_by("role", F.struct("seq", "kind")).alias("role"))
+        F.max_by("role", F.when(F.col("role").isNotNull(), F.struct("seq", "kind"))).alias("role"))
     place = F.array_max(F.transform("log", lambda e, i: F.when(e["kind"].isin(*RESETS), i + 1).otherwise(1)))
     rest = F.slice("log", place, F.size("log"))
     return log.select(conversation, "message", "role", F.array_join(F.transform(rest, lambda e: F.coalesce(e["text"], F.lit(""))), "").alias("text"))

@@ -73,7 +73,7 @@ def fingerprints(text: Column, fields: tuple = FIELDS) -> Column:
 
 
 def _collisions(pieces: DataFrame) -> DataFrame | None:
-    """Texts that differ from the first text of their class: (id, sha, variant), or None.
+    """Texts that differ from the first text of their class: (class, sha, variant), or None.
 
     ``pieces`` has the chunks of all texts whose class has several. Each pass
     compares every text with its class's first one; the texts that differ form
@@ -87,14 +87,14 @@ def _collisions(pieces: DataFrame) -> DataFrame | None:
             pieces.join(heads, [*CLASS, "sha"], "left_semi").groupBy(*CLASS, "no").agg(F.first("chunk").alias("expected")),
             "dedup-first-texts")
         differing = saved(
-            pieces.join(head, [*CLASS, "no"]).where("chunk != expected").select(*CLASS, "id", "sha").distinct(),
+            pieces.join(head, [*CLASS, "no"]).where("chunk != expected").select(*CLASS, "sha").distinct(),
             "dedup-collisions")
         if differing.isEmpty():
             return out
         variant += 1
-        found = differing.select("id", "sha", F.lit(variant).alias("variant"))
-        out = found if out is None else out.union(found).groupBy("id", "sha").agg(F.max("variant").alias("variant"))
-        pieces = saved(pieces.join(differing.select("id", "sha"), ["id", "sha"], "left_semi"), "dedup-again")
+        found = differing.withColumn("variant", F.lit(variant))
+        out = found if out is None else out.union(found).groupBy(*CLASS, "sha").agg(F.max("variant").alias("variant"))
+        pieces = saved(pieces.join(differing, [*CLASS, "sha"], "left_semi"), "dedup-again")
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", fields: tuple = FIELDS) -> DataFrame:
@@ -122,7 +122,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     if collisions is None:
         prints = prints.withColumn("variant", F.lit(0))
     else:
-        prints = saved(prints.join(collisions, ["id", "sha"], "left").fillna(0, ["variant"]), "dedup-variants")
+        prints = saved(prints.join(collisions, [*CLASS, "sha"], "left").fillna(0, ["variant"]), "dedup-variants")
     key = [*CLASS, "variant"]
     groups = saved(prints.groupBy(key).agg(F.min("id").alias("keep_id"), F.count("*").alias("group_size")), "dedup-groups")
     return prints.join(groups, key).select(
@@ -132,15 +132,18 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents without exact copies: one row of each group, all columns unchanged."""
-    kept = exact_duplicates(docs, id_col, text_col).where("kept").groupBy(id_col).count()
-    kept = saved(kept, "dedup-kept")
-    rows = docs.join(kept.select(F.col(id_col).alias("_kept_id"), F.col("count").alias("_times")),
-                     F.col(id_col).eqNullSafe(F.col("_kept_id"))).drop("_kept_id")
-    if kept.where("count > 1").isEmpty():
-        return rows.drop("_times")
-    plain = F.regexp_replace(F.coalesce(text_col, F.lit("")), BLANKS, " ")
-    again = rows.where("_times > 1").withColumn("_plain", plain).dropDuplicates([id_col, "_plain"])
-    return rows.where("_times = 1").unionByName(again.drop("_plain")).drop("_times")
+    found = saved(exact_duplicates(docs, id_col, text_col).select(F.col(id_col).alias("_id"), "kept", F.col("text_sha256").alias("_sha")), "dedup-found")
+    times = saved(found.groupBy("_id").agg(F.count("*").alias("n"), F.bool_or("kept").alias("kept")), "dedup-ids")
+    alone = F.col("_id").isNotNull() & (F.col("n") == 1)
+    same = F.col(id_col).eqNullSafe(F.col("_id"))
+    rows = docs.join(times.where(alone & F.col("kept")), same, "left_semi")
+    if times.where(~alone).isEmpty():
+        return rows
+    # Where an id is null or repeats, the text decides which of its rows stay.
+    unclear = found.where("kept").join(times.where(~alone).select(F.col("_id").alias("_of")), F.col("_id").eqNullSafe(F.col("_of")))
+    text = F.sha2(F.regexp_replace(F.coalesce(text_col, F.lit("")), BLANKS, " "), 256)
+    again = docs.withColumn("_text", text).join(unclear, same & (F.col("_text") == F.col("_sha")), "left_semi")
+    return rows.unionByName(again.dropDuplicates(["_text"]).drop("_text"))
 
 
 def document_copies(spark, sf_dir: str) -> DataFrame:

@@ -102,8 +102,9 @@ def close_fingerprints(prints: DataFrame, max_bits: int = 2, bucket_pairs: int =
     ``prints`` has distinct ``print`` values, each with a ``node``. A key with
     few fingerprints is joined with itself and every pair verified. Under a key
     with more, pairs would grow with the square, so there each fingerprint lists
-    the values one bit away (itself for one bit of distance): two fingerprints
-    within two bits share such a midpoint, and a midpoint has at most 65 of them.
+    the values one bit away: two fingerprints within two bits share such a
+    midpoint, and a midpoint has at most 65 of them. For one bit, the values
+    themselves are looked up.
     """
     if not 0 <= max_bits <= 2:
         raise ValueError("max_bits must be 0, 1 or 2")
@@ -117,15 +118,14 @@ def close_fingerprints(prints: DataFrame, max_bits: int = 2, bucket_pairs: int =
     links = pairs.select(F.col("node").alias("a"), "b")
     if max_bits:
         many = met.where(F.col("count") > bucket_pairs).select("print", "node").distinct()
-        flips = [0, *(1 << b for b in range(63)), -(1 << 63)]
-        if max_bits == 1:  # a pair one bit apart is the fingerprint and its neighbour: let only the odd one move
-            odd = F.bit_count("print") % 2 == 1
-            flips = F.when(odd, F.array(*map(F.lit, flips[1:]))).otherwise(F.array(F.lit(0)))
-        else:
-            flips = F.array(*map(F.lit, flips))
+        flips = F.array(*map(F.lit, [0, *(1 << b for b in range(63)), -(1 << 63)]))
         around = many.select("node", F.explode(F.transform(flips, lambda f: F.col("print").bitwiseXOR(f))).alias("middle"))
-        stars = around.groupBy("middle").agg(F.collect_set("node").alias("nodes")).where(F.size("nodes") > 1)
-        links = links.union(stars.select(F.explode("nodes").alias("a"), F.array_min("nodes").alias("b")))
+        if max_bits == 1:
+            stars = around.join(many.select(F.col("print").alias("middle"), F.col("node").alias("b")), "middle").select(F.col("node").alias("a"), "b")
+        else:
+            stars = around.groupBy("middle").agg(F.collect_set("node").alias("nodes")).where(F.size("nodes") > 1)
+            stars = stars.select(F.explode("nodes").alias("a"), F.array_min("nodes").alias("b"))
+        links = links.union(stars)
     return links.where("a != b")
 
 
