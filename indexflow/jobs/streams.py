@@ -22,21 +22,17 @@ from indexflow.streaming.compact import compact_index
 from indexflow.streaming.sink import rows_per_batch
 
 STREAMING = JobContext(streaming=True)
-WAIT_SECONDS = 900
 UPSERT_FIELDS = ["seq", "change_id", "op", "target_index", "event_time", "status", "amount"]
 
 
-def change_feed(spark: SparkSession, tables: str, files_per_batch: int = 1) -> DataFrame:
-    """The change feed files of a folder of tables, as a stream."""
-    return feed_stream(spark, tables, DOC_CHANGES_SCHEMA, file_pattern="doc_changes.parquet",
-                       files_per_batch=files_per_batch)
+def change_feed(spark: SparkSession, tables: str) -> DataFrame:
+    """The change feed of a folder of tables as a stream, be it one file or a folder of them."""
+    return feed_stream(spark, f"{tables}/{{doc_changes}}.parquet", DOC_CHANGES_SCHEMA)
 
 
-def run_to_end(query: StreamingQuery, timeout: int = WAIT_SECONDS) -> None:
-    """Wait for an ``availableNow`` query to process all input; fail if it does not finish."""
-    if not query.awaitTermination(timeout):
-        query.stop()
-        raise TimeoutError(f"streaming query {query.id} did not finish within {timeout}s")
+def run_to_end(query: StreamingQuery) -> None:
+    """Wait until an ``availableNow`` query has processed all input, however long that takes."""
+    query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 

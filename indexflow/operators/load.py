@@ -19,7 +19,7 @@ reporting them costs no extra job.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -58,6 +58,10 @@ def _check_append_schema(existing: StructType, incoming: StructType) -> list:
         for f in incoming.fields
         if f.name in old and not _same_type(old[f.name].dataType, f.dataType)
     ]
+    known = {name.lower() for name in old}
+    variants = [f.name for f in incoming.fields if f.name not in old and f.name.lower() in known]
+    if variants:
+        raise ValueError("append would add columns that differ from existing ones only in case: " + ", ".join(variants))
     if changed:
         raise ValueError("append would change column types: " + "; ".join(changed))
     return list(existing.fields) + [f for f in incoming.fields if f.name not in old]
@@ -71,11 +75,22 @@ def _location_key(uri: str) -> tuple[str, str, str]:
     return parts.scheme, parts.netloc, parts.path.rstrip("/")
 
 
+def _source_paths(plan) -> Iterator[str]:
+    """The root paths of all files a query plan reads, in its subqueries and cached parts too."""
+    if plan.getClass().getSimpleName() == "LogicalRelation" and plan.relation().getClass().getSimpleName() == "HadoopFsRelation":
+        roots = plan.relation().location().rootPaths()
+        yield from (roots.apply(i).toString() for i in range(roots.size()))
+    for parts in (plan.children(), plan.subqueries()):
+        for i in range(parts.size()):
+            yield from _source_paths(parts.apply(i))
+
+
 def _reads_from(df: DataFrame, target: str) -> bool:
+    """Whether a frame reads from a location, from inside it, or from a folder around it."""
     scheme, netloc, path = _location_key(target)
-    for f in df.inputFiles():
-        s, n, p = _location_key(f)
-        if s == scheme and n == netloc and (p == path or p.startswith(path + "/")):
+    for source in _source_paths(df._jdf.queryExecution().analyzed()):
+        s, n, p = _location_key(source)
+        if s == scheme and n == netloc and (f"{p}/".startswith(f"{path}/") or f"{path}/".startswith(f"{p}/")):
             return True
     return False
 
@@ -209,7 +224,7 @@ def load(
                     raise StageFailure(
                         f"refusing append into {output!r}: it is stored as {meta.format}, not {format.lower()}", detail
                     )
-                if layout and meta.partition_by and layout != meta.partition_by:
+                if layout and layout != meta.partition_by:
                     raise StageFailure(
                         f"refusing append into {output!r}: partitionBy {layout} differs from {meta.partition_by}", detail
                     )

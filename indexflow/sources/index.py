@@ -87,15 +87,19 @@ def read_index(
         return spark.read.format(format).options(**options).load(location)
     meta = store.read_meta(spark, location)
     if meta is None:
+        if store.has_batches(spark, location):
+            raise ValueError(f"{location!r} holds results of a streaming load, but nothing says which of them holds")
         return spark.read.format(format).options(**options).load(location)
 
     schema = meta.schema
     storage = without_void(stored_schema(schema) if meta.format == "json" else schema)
     reader = spark.read.format(meta.format).options(**options)
+    if meta.format == "json":
+        reader = reader.option("mode", "FAILFAST")  # a damaged document is an error, not a row of nulls
     if meta.kind == "complete":
-        if meta.committed_batch is None:
+        if meta.committed_result is None:
             return spark.createDataFrame([], schema)
-        df = reader.schema(storage).load(f"{location.rstrip('/')}/{BATCH_COLUMN}={meta.committed_batch}")
+        df = reader.schema(storage).load(f"{location.rstrip('/')}/{meta.committed_result}")
     elif meta.kind == "update":
         with_batch = StructType(storage.fields + [StructField(BATCH_COLUMN, LongType(), True)])
         df = reader.schema(with_batch).load(location)

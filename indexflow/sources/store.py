@@ -4,8 +4,8 @@ An *index* is a location plus a Spark data source format.  ``parquet`` and
 ``json`` are the built-in index formats; any other format name (a search
 cluster connector, for instance) is handed to Spark as is.
 
-For the built-in formats a small metadata file, ``_index_meta.json``, is kept
-inside the index folder.  Spark's file readers skip names starting with an
+For the built-in formats small metadata files, ``_index_meta.N.json``, are kept
+inside the index folder; each change adds a file with the next number, and the highest holds.  Spark's file readers skip names starting with an
 underscore, so the file never shows up as data.  It records what file
 layouts lose:
 
@@ -24,17 +24,16 @@ session, so it works on any file system the cluster can reach.
 from __future__ import annotations
 
 import json
-import time
+import re
 import uuid
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-META_FILE = "_index_meta.json"
+META_FILE = re.compile(r"_index_meta\.(\d+)\.json")
 STREAM_LOG = "_spark_metadata"
 FILE_FORMATS = ("parquet", "json", "orc", "csv", "text", "avro")
-READ_ATTEMPTS = 5
 
 
 @dataclass
@@ -48,6 +47,8 @@ class IndexMeta:
     key: list[str] = field(default_factory=list)
     version_column: str | None = None
     committed_batch: int | None = None
+    committed_result: str | None = None  # folder of the result that holds, in complete mode
+    checkpoint: str | None = None  # where the streaming load that owns the index keeps its progress
 
     @property
     def schema(self) -> StructType:
@@ -103,6 +104,12 @@ def has_data(spark: SparkSession, location: str) -> bool:
     return False
 
 
+def has_batches(spark: SparkSession, location: str) -> bool:
+    """True when the location holds folders that a streaming load writes, one for each micro-batch."""
+    fs, _, jvm = _hadoop(spark, location)
+    return bool(fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{location.rstrip('/')}/batch_id=*")) or [])
+
+
 def remove_folder(spark: SparkSession, location: str) -> None:
     """Delete a folder and its contents.  Callers pass only folders they wrote themselves."""
     fs, path, _ = _hadoop(spark, location)
@@ -124,45 +131,44 @@ def _read_text(fs, path, jvm) -> str:
     return "\n".join(lines)
 
 
+def _meta_files(spark: SparkSession, location: str) -> dict[int, str]:
+    """The metadata files of an index by number."""
+    fs, _, jvm = _hadoop(spark, location)
+    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{location.rstrip('/')}/_index_meta.*.json")) or []
+    names = [f.getPath().getName() for f in found]
+    return {int(m[1]): m[0] for m in map(META_FILE.fullmatch, names) if m}
+
+
 def read_meta(spark: SparkSession, location: str) -> IndexMeta | None:
     """The metadata of an index, or None when it has none.
 
-    The file is replaced by a rename, so a reader sees the old or the new
-    version.  A read that races the rename (on a local disk the checksum
-    file is renamed as a second step; some stores have no atomic rename)
-    is retried.
+    A metadata file never changes once it has its name, so a reader sees one
+    whole version, whatever is written meanwhile.
     """
-    fs, _, jvm = _hadoop(spark, location)
-    path = jvm.org.apache.hadoop.fs.Path(f"{location.rstrip('/')}/{META_FILE}")
-    for attempt in range(READ_ATTEMPTS):
-        if not fs.exists(path):
-            return None
-        try:
-            return IndexMeta.from_text(_read_text(fs, path, jvm))
-        except Exception:
-            if attempt == READ_ATTEMPTS - 1:
-                raise
-            time.sleep(0.05 * (attempt + 1))
-    return None
+    files = _meta_files(spark, location)
+    if not files:
+        return None
+    fs, path, jvm = _hadoop(spark, f"{location.rstrip('/')}/{files[max(files)]}")
+    return IndexMeta.from_text(_read_text(fs, path, jvm))
 
 
 def write_meta(spark: SparkSession, location: str, meta: IndexMeta) -> None:
-    """Write (or replace) the metadata file of an index atomically.
+    """Add a metadata file that holds from now on.
 
-    The new content goes to a hidden temporary file beside it, which is then
-    renamed over the old file, so readers never see a half-written file.
+    The content goes to a hidden temporary file, which is then renamed to the
+    next number. If another writer took that number, the one after it is tried.
     """
     fs, _, jvm = _hadoop(spark, location)
-    hadoop_fs = jvm.org.apache.hadoop.fs
-    final = hadoop_fs.Path(f"{location.rstrip('/')}/{META_FILE}")
-    temporary = hadoop_fs.Path(f"{location.rstrip('/')}/_{META_FILE}.{uuid.uuid4().hex}.tmp")
+    path = jvm.org.apache.hadoop.fs.Path
+    root = location.rstrip("/")
+    temporary = path(f"{root}/_{uuid.uuid4().hex}.tmp")
     out = fs.create(temporary, True)
     try:
         out.write(bytearray(meta.to_text().encode("utf-8")))
     finally:
         out.close()
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    context = hadoop_fs.FileContext.getFileContext(final.toUri(), conf)
-    overwrite = spark.sparkContext._gateway.new_array(getattr(hadoop_fs, "Options$Rename"), 1)
-    overwrite[0] = getattr(hadoop_fs, "Options$Rename").OVERWRITE
-    context.rename(temporary, final, overwrite)
+    number = max(_meta_files(spark, location), default=0) + 1
+    while fs.exists(path(f"{root}/_index_meta.{number}.json")) or not fs.rename(
+        temporary, path(f"{root}/_index_meta.{number}.json")
+    ):
+        number += 1

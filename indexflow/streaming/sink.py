@@ -9,42 +9,44 @@
   folder ``batch_id=N``.  A replayed batch overwrites its own folder, so a
   restart never duplicates.  Readers resolve the stored versions of a key to
   the latest (by the version column when one is given, else by batch).
-* **Complete** writes the whole result of each micro-batch into
-  ``batch_id=N`` and only then moves the index's pointer to it, so a reader
-  always sees one full result, never a mix of an older and a newer one.
-  A running query keeps the newest two results it wrote and removes older
-  ones it wrote itself, so a reader still on the previous pointer can
-  finish, and storage does not grow with the number of batches.
-
-Aggregate state lives in the checkpoint; the checkpoint location defaults to
-a folder under the shared work root derived from the target, so a restart
-finds it again.
+* **Complete** writes the whole result of each micro-batch into a folder of
+  its own, also when a batch is replayed, and only then points the index at it,
+  so a reader always sees one full result, never a mix of an older and a newer
+  one. A running query removes the results it wrote itself once they have been
+  replaced for ``RESULT_SECONDS``, so a reader still on one can finish.
+
+Aggregate state lives in the checkpoint, by default in a hidden folder of the
+index, so a restart finds it again. The index remembers its checkpoint: from
+another one a load would skip or repeat input, so that is refused.
 """
 
 from __future__ import annotations
 
 import hashlib
+import time
+import uuid
 from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from indexflow.context import StageFailure, work_root
+from indexflow.context import StageFailure
 from indexflow.functions.temporal import to_epoch_millis
 from indexflow.sources import store
 from indexflow.sources.index import BATCH_COLUMN, option_map
 
-# Complete-mode results a running query keeps: the committed one and the one before.
-COMPLETE_RESULTS_KEPT = 2
+# How long a replaced Complete-mode result stays for readers that still use it.
+RESULT_SECONDS = 3600
 
 
 def default_checkpoint(spark: SparkSession, output: str) -> str:
-    """A stable checkpoint folder for a target, under the shared work root."""
+    """A checkpoint folder for a target, the same in every application."""
     configured = spark.conf.get("spark.sql.streaming.checkpointLocation", None)
+    if not configured:
+        return f"{store.qualify(spark, output)}/_checkpoint"
     digest = hashlib.sha1(store.qualify(spark, output).encode("utf-8")).hexdigest()[:20]
-    base = configured.rstrip("/") if configured else f"{work_root(spark)}/indexflow/checkpoints"
-    return f"{base}/{digest}"
+    return f"{configured.rstrip('/')}/{digest}"
 
 
 def _apply_trigger(writer, trigger: dict[str, Any] | None):
@@ -96,6 +98,9 @@ def start_stream_load(
         return _apply_trigger(writer, trigger).start(output)
 
     meta = _guard_target(spark, output, kind)
+    place = store.qualify(spark, checkpoint)
+    if meta is not None and meta.checkpoint not in (None, place):
+        raise StageFailure(f"refusing to stream into {output!r} from checkpoint {place!r}: its load keeps {meta.checkpoint!r}")
     stored = to_epoch_millis(df) if fmt == "json" else df
     new_meta = store.IndexMeta(
         format=fmt,
@@ -104,6 +109,8 @@ def start_stream_load(
         key=list(key or []),
         version_column=version_column,
         committed_batch=meta.committed_batch if meta is not None else None,
+        committed_result=meta.committed_result if meta is not None else None,
+        checkpoint=place,
     )
     if kind == "update" and not key:
         raise StageFailure("an Update-mode load needs the key columns of its result")
@@ -113,18 +120,22 @@ def start_stream_load(
         writer = stored.writeStream.format(fmt).options(**options).outputMode("append")
     else:
         root = output.rstrip("/")
-        written_here: list[str] = []
+        replaced: list[tuple[float, str]] = []  # results this query wrote, and since when another one holds
+        mine: list[str] = []  # the result it wrote last
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
-            folder = f"{root}/{BATCH_COLUMN}={batch_id}"
-            batch.write.format(fmt).options(**options).mode("overwrite").save(folder)
+            folder = f"{BATCH_COLUMN}={batch_id}"
             if kind == "complete":
-                new_meta.committed_batch = int(batch_id)
+                folder += f"-{uuid.uuid4().hex}"
+            batch.write.format(fmt).options(**options).mode("overwrite").save(f"{root}/{folder}")
+            if kind == "complete":
+                new_meta.committed_batch, new_meta.committed_result = int(batch_id), folder
                 store.write_meta(batch.sparkSession, output, new_meta)
-                if folder not in written_here:
-                    written_here.append(folder)
-                while len(written_here) > COMPLETE_RESULTS_KEPT:
-                    store.remove_folder(batch.sparkSession, written_here.pop(0))
+                while replaced and replaced[0][0] < time.monotonic() - RESULT_SECONDS:
+                    store.remove_folder(batch.sparkSession, replaced.pop(0)[1])
+                if mine:
+                    replaced.append((time.monotonic(), mine.pop()))
+                mine.append(f"{root}/{folder}")
 
         writer = stored.writeStream.outputMode(kind).foreachBatch(write_batch)
     writer = writer.option("checkpointLocation", checkpoint)

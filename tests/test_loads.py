@@ -191,27 +191,54 @@ def test_append_in_another_format_refused(spark, view, workdir):
     assert read_index(spark, f"{workdir}/t").count() == 5
 
 
-def test_typed_fixture_round_trips(spark, workdir):
-    # Made-up typed rows, one of each kind a loader meets, with an all-null column of no type.
+def test_every_type_round_trips(spark, workdir):
+    # Made-up parcels, with a column of each type a loader meets and one that is all null and has no type.
     from decimal import Decimal
 
     rows = [
-        (True, dt.date(2016, 12, 18), Decimal("54.321"), 42.4242, 17, 1520828868, "test,breakdelimiter",
-         "12:34:56", dt.datetime(2017, 12, 20, 21, 46, 54, tzinfo=UTC)),
-        (False, dt.date(2016, 12, 19), Decimal("12.345"), 21.2121, 34, 1520828123, "breakdelimiter,test",
-         "23:45:16", dt.datetime(2017, 12, 29, 17, 21, 49, tzinfo=UTC)),
+        (1, False, dt.date(1999, 2, 3), Decimal("0.000000000000000001"), -0.5, 2**40, "a\tb \"c\"", "07:00:00",
+         dt.datetime(2021, 6, 1, 0, 0, 1, tzinfo=UTC)),
+        (2, True, dt.date(2024, 2, 29), Decimal("-99.75"), 1e300, -7, "", None, dt.datetime(1970, 1, 1, tzinfo=UTC)),
     ]
-    schema = ("booleanDatum boolean, dateDatum date, decimalDatum decimal(38,18), doubleDatum double, "
-              "integerDatum int, longDatum bigint, stringDatum string, timeDatum string, timestampDatum timestamp")
-    df = spark.createDataFrame(rows, schema).withColumn("nullDatum", F.lit(None))
-    df.createOrReplaceTempView("typed_rows")
+    df = spark.createDataFrame(rows, "parcel int, sent boolean, posted date, price decimal(38,18), weight double, "
+                                     "code bigint, remark string, pickup string, seen timestamp").withColumn("gone", F.lit(None))
+    df.createOrReplaceTempView("parcels")
     for fmt in ("parquet", "json"):
-        load(spark, "typed_rows", f"{workdir}/{fmt}", format=fmt)
+        load(spark, "parcels", f"{workdir}/{fmt}", format=fmt)
         back = read_index(spark, f"{workdir}/{fmt}")
         assert back.schema.simpleString() == df.schema.simpleString()
         assert _rows(back) == _rows(df)
     raw = spark.read.text(f"{workdir}/json").collect()
-    assert any('"timestampDatum":1513806414000' in r.value and '"dateDatum":1482019200000' in r.value for r in raw)
+    assert any('"posted":918000000000' in r.value and '"seen":1622505601000' in r.value for r in raw)
+
+
+def test_no_overwrite_of_what_a_cached_view_or_a_subquery_reads(spark, view, workdir):
+    load(spark, view, f"{workdir}/t")
+    read_index(spark, f"{workdir}/t").persist().createOrReplaceTempView("own_rows")
+    spark.sql("SELECT 1 AS id, (SELECT max(id) FROM own_rows) AS top").createOrReplaceTempView("own_top")
+    for source in ("own_rows", "own_top"):
+        with pytest.raises(StageFailure, match="reads from it"):
+            load(spark, source, f"{workdir}/t")
+    spark.catalog.clearCache()
+    assert read_index(spark, f"{workdir}/t").count() == 5
+
+
+def test_appends_that_would_hide_rows_are_refused(spark, view, workdir):
+    load(spark, view, f"{workdir}/t")
+    with pytest.raises(StageFailure, match="partitionBy"):
+        load(spark, view, f"{workdir}/t", save_mode="Append", partition_by=["key"])
+    spark.table(view).withColumnRenamed("key", "KEY").createOrReplaceTempView("other_case")
+    with pytest.raises(StageFailure, match="only in case"):
+        load(spark, "other_case", f"{workdir}/t", save_mode="Append")
+    assert read_index(spark, f"{workdir}/t").count() == 5
+
+
+def test_damaged_json_is_an_error(spark, view, workdir):
+    load(spark, view, f"{workdir}/t", format="json")
+    with open(f"{workdir}/t/part-damaged.json", "w") as f:
+        f.write('{"id": 1, "key"')  # a made-up document cut off in the middle
+    with pytest.raises(Exception, match="(?i)malformed"):
+        read_index(spark, f"{workdir}/t", format="json").collect()
 
 
 def test_stream_view_in_batch_job_is_an_error(spark, workdir):

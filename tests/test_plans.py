@@ -113,7 +113,7 @@ def test_command_line_runs_a_job(spark, workdir, tmp_path, capsys):
     path = tmp_path / "job.json"
     path.write_text(json.dumps(cfg))
     assert main([str(path), "--environment", "prod"]) == 0
-    assert os.path.exists(f"{workdir}/out/_index_meta.json")
+    assert os.path.exists(f"{workdir}/out/_index_meta.1.json")
     bad = tmp_path / "bad.json"
     bad.write_text(json.dumps({"stages": [{"type": "Load", "name": "w"}]}))
     assert main([str(bad)]) == 2

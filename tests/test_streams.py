@@ -7,9 +7,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from indexflow import JobContext, StageFailure, compact_index, load, read_index
-from indexflow.jobs.streams import change_counts, changes_per_index, latest_change, run_to_end
+from indexflow.jobs.streams import (
+    change_counts,
+    changes_per_index,
+    index_stream_load_job,
+    latest_change,
+    run_to_end,
+    stream_complete_job,
+)
 from indexflow.sources import store
 from indexflow.sources.files import DOC_CHANGES_SCHEMA, feed_stream, rate_stream
+from indexflow.streaming import sink
 
 STREAMING = JobContext(streaming=True)
 
@@ -68,13 +76,14 @@ def test_update_counts_and_upserts(spark, feed, workdir):
     assert read_index(spark, f"{workdir}/u", history=True).count() == history.count()
 
 
-def test_complete_rewrites_whole_result(spark, feed, workdir):
+def test_complete_rewrites_whole_result(spark, feed, workdir, monkeypatch):
+    monkeypatch.setattr(sink, "RESULT_SECONDS", 0)  # results go as soon as the one after them is replaced
     folder, changes = feed
     _run(spark, changes_per_index(_stream(spark, folder)), f"{workdir}/t", "Complete")
     assert store.read_meta(spark, f"{workdir}/t").committed_batch == 2
     import os
 
-    assert sorted(f for f in os.listdir(f"{workdir}/t") if f.startswith("batch_id=")) == ["batch_id=1", "batch_id=2"]
+    assert sorted(f.split("-")[0] for f in os.listdir(f"{workdir}/t") if f.startswith("batch_id=")) == ["batch_id=1", "batch_id=2"]
     # Sums of doubles depend on the order of addition; compare them rounded.
     def rounded(df):
         return df.withColumn("amount_sum", F.round("amount_sum", 6))
@@ -180,3 +189,17 @@ def test_complete_readers_see_whole_results(spark, feed, workdir):
     finally:
         result.query.stop()
     assert sum(sizes) in seen
+
+
+@pytest.mark.parametrize("mode", ["Append", "Update"])
+def test_another_checkpoint_is_refused(spark, feed, workdir, mode):
+    stream = _stream(spark, feed[0]) if mode == "Append" else change_counts(_stream(spark, feed[0]))
+    _run(spark, stream, f"{workdir}/t", mode, key=["doc_key"])
+    with pytest.raises(StageFailure, match="checkpoint"):
+        _run(spark, stream, f"{workdir}/t", mode, key=["doc_key"], checkpoint_location=f"{workdir}/other")
+
+
+def test_feed_may_be_a_folder_of_files(spark, feed, workdir):
+    feed[1].repartition(4).write.parquet(f"{workdir}/doc_changes.parquet")
+    assert _same(index_stream_load_job(spark, workdir), feed[1])
+    assert stream_complete_job(spark, workdir).agg(F.sum("n_rows")).first()[0] == feed[1].count()
