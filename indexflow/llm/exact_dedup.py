@@ -136,7 +136,8 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     times = saved(found.groupBy("_id").agg(F.count("*").alias("n"), F.bool_or("kept").alias("kept")), "dedup-ids")
     alone = F.col("_id").isNotNull() & (F.col("n") == 1)
     same = F.col(id_col).eqNullSafe(F.col("_id"))
-    rows = docs.join(times.where(alone & F.col("kept")), same, "left_semi")
+    # The ids grow with the documents, so they are merged, not broadcast, at every size.
+    rows = docs.join(times.where(alone & F.col("kept")).hint("merge"), same, "left_semi")
     if times.where(~alone).isEmpty():
         return rows
     # Where an id is null or repeats, the text decides which of its rows stay.

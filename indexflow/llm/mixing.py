@@ -101,7 +101,8 @@ def take_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), id_col: str
     copies = saved(mix.groupBy(F.col(id_col).alias("_id"), F.col("source").alias("_source")).agg(
         F.max("copies").alias("_copies")), "mix-copies")
     same = F.col(id_col).eqNullSafe(F.col("_id")) & F.col(source_col).eqNullSafe(F.col("_source"))
-    return docs.join(copies, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
+    # The ids grow with the documents, so they are merged, not broadcast, at every size.
+    return docs.join(copies.hint("merge"), same).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
 
 
 def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -157,7 +157,8 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """The documents with one row of each group of near duplicates, that of the smallest id."""
     found = near_duplicates(docs, id_col, text_col, shingle_words, max_bits)
     kept = saved(found.where(F.col(id_col).eqNullSafe(F.col("component_id"))).select(id_col).distinct(), "simhash-kept")
-    rows = docs.join(kept, docs[id_col].eqNullSafe(kept[id_col]), "left_semi")
+    # The ids grow with the documents, so they are merged, not broadcast, at every size.
+    rows = docs.join(kept.hint("merge"), docs[id_col].eqNullSafe(kept[id_col]), "left_semi")
     if rows.groupBy(id_col).count().where("count > 1").isEmpty():
         return rows
     return rows.dropDuplicates([id_col])
