@@ -109,7 +109,10 @@ def response_summary(df: DataFrame, id_column: str = "response_id", body_column:
     top-level ``error`` key), ``ok`` or ``other``.  ``total_hits`` reads
     ``hits.total`` as a number or as ``{value, relation}``.
     """
-    doc = parse_body(F.col(body_column))
+    # Generated rows keep Catalyst from merging the steps, which would parse a body once for each use.
+    parsed = F.inline_outer(F.array(F.struct(parse_body(F.col(body_column)).alias("_doc"))))
+    df = df.select(F.col(id_column), F.col(body_column), parsed)
+    doc = F.col("_doc")
     hits = hits_array(doc)
     total = F.try_variant_get(doc, "$.hits.total", "variant")
     total_kind = variant_kind(total)

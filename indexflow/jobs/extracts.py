@@ -107,7 +107,7 @@ def extracted_view_summary(spark: SparkSession, tables: str) -> DataFrame:
     work = new_work_dir(spark, "extracted_view_summary")
     source = view_name("records_src")
     extract(spark, table_index(tables, "records"), source)
-    load(spark, source, f"{work}/records", partition_by=["flag"], num_partitions=4)
+    load(spark, source, f"{work}/records", partition_by=["flag"], num_partitions=4, key_spread=4)
     back = view_name("records_back")
     extract(spark, f"{work}/records", back)
     return nested_summary(spark.table(back))

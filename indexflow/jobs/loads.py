@@ -173,7 +173,7 @@ def index_partition_layout(spark: SparkSession, tables: str) -> DataFrame:
     included.
     """
     target = f"{new_work_dir(spark, 'index_partition_layout')}/t"
-    load(spark, _extracted(spark, tables, "records"), target, partition_by=["flag"], num_partitions=8)
+    load(spark, _extracted(spark, tables, "records"), target, partition_by=["flag"])
     written = spark.read.schema(read_index(spark, target).schema).parquet(target)
     folder = F.regexp_extract(F.col("_metadata.file_path"), r"/(flag=[^/]*)/[^/]*$", 1)
     return written.select(folder.alias("folder"), F.col("_metadata.file_path").alias("file")).groupBy("folder").agg(
@@ -196,7 +196,9 @@ def empty_view_load(spark: SparkSession, tables: str) -> DataFrame:
 def partitioned_text_key_roundtrip(spark: SparkSession, tables: str) -> DataFrame:
     """The sheet loaded partitioned by a text column; keys come back exactly as written."""
     target = f"{new_work_dir(spark, 'partitioned_text_key_roundtrip')}/t"
-    load(spark, _extracted(spark, tables, "sheet_rows"), target, partition_by=["weight_low_g"])
+    # A count keeps adaptive execution from joining the many small keys into one task that writes every folder.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    load(spark, _extracted(spark, tables, "sheet_rows"), target, partition_by=["weight_low_g"], num_partitions=tasks)
     return read_index(spark, target)
 
 

@@ -8,7 +8,11 @@ One rule serves both stages:
   execution may coalesce small partitions);
 * both: hash by the keys into exactly ``n`` partitions.
 
-With keys, all rows of one key land in one partition.  A hot key therefore
+A load that names keys but no count may have large keys split instead
+(``split_large``): adaptive execution then cuts partitions above its advisory
+size, and joins small ones.
+
+Otherwise, with keys, all rows of one key land in one partition.  A hot key therefore
 makes one large partition, written by one task.  ``key_spread=k`` lifts that:
 rows are hashed by the keys plus a salt, the input partition number modulo
 ``k``, so a key's rows go to up to ``k`` partitions.  The salt depends only on
@@ -58,12 +62,14 @@ def distribute(
     partition_by: Sequence[str] = (),
     key_spread: int | None = None,
     hot_key_share: float | None = None,
+    split_large: bool = False,
 ) -> DataFrame:
     """Repartition ``df`` by count, by key columns, or both; unchanged when neither is given.
 
     ``key_spread`` (with keys) lets a key value use up to that many
     partitions: every value, or with ``hot_key_share`` only the values
-    holding more than that share of the rows.
+    holding more than that share of the rows. ``split_large`` applies when
+    only keys are given.
     """
     if num_partitions is not None and (not isinstance(num_partitions, int) or num_partitions < 1):
         raise ValueError(f"numPartitions must be an integer of at least 1, got {num_partitions!r}")
@@ -80,10 +86,17 @@ def distribute(
     if not cols:
         return df.repartition(num_partitions)
     if num_partitions is None:
-        return df.repartition(*cols)
+        return df.hint("rebalance", *cols) if split_large else df.repartition(*cols)
     return df.repartition(num_partitions, *cols)
 
 
+def partition_count(df: DataFrame) -> int | None:
+    """The partitions of a frame; None where a shuffle decides and only running it would tell."""
+    if df._jdf.queryExecution().executedPlan().nodeName() == "AdaptiveSparkPlan":
+        return None
+    return df.rdd.getNumPartitions()
+
+
 def partition_profile(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key value: rows and the number of distinct partitions holding them."""
     pid = F.spark_partition_id().alias("_pid")

@@ -29,9 +29,9 @@ from pyspark.sql.types import DataType, StructType
 from indexflow.context import JobContext, StageFailure, mask_options
 from indexflow.functions.documents import drop_reserved, quoted, resolve_columns
 from indexflow.functions.temporal import to_epoch_millis
-from indexflow.operators.distribute import distribute
+from indexflow.operators.distribute import distribute, partition_count
 from indexflow.sources import store
-from indexflow.sources.index import StageResult, option_map, void_columns
+from indexflow.sources.index import StageResult, mark_empty_keys, option_map, void_columns
 
 SAVE_MODES = ("Append", "ErrorIfExists", "Ignore", "Overwrite")
 OUTPUT_MODES = ("Append", "Complete", "Update")
@@ -125,14 +125,16 @@ def load(
     ``output_mode`` and returned in ``StageResult.query`` (``save_mode``,
     ``num_partitions`` and ``partition_by`` do not apply to streams).
 
-    With ``partition_by``, all rows of a key value are written by one task
+    With ``partition_by`` alone, several tasks write a key value with many
+    rows. With ``num_partitions`` too, one task writes all rows of a key value
     unless ``key_spread`` lets each value use up to that many tasks (and
     files); use it when one key holds a large share of the rows, with
     ``hot_key_share`` to spread only the values above that share.
 
     Returns the frame that was written (after the drop and the
     repartition) and the stage detail: ``drop``, ``numPartitions``,
-    ``recordsWritten`` and ``skipped`` for batches.  Every failure is raised
+    ``recordsWritten`` and ``skipped`` for batches. ``numPartitions`` is None
+    where a shuffle without a requested count decides.  Every failure is raised
     as :class:`StageFailure` with the detail attached.
     """
     detail: dict[str, Any] = {
@@ -189,10 +191,10 @@ def load(
         return StageResult(df, detail, query)
 
     try:
-        to_write = distribute(df, num_partitions, partition_by, key_spread, hot_key_share)
+        to_write = distribute(df, num_partitions, partition_by, key_spread, hot_key_share, split_large=True)
     except ValueError as exc:
         raise StageFailure(str(exc), detail) from exc
-    detail["numPartitions"] = num_partitions
+    detail["numPartitions"] = partition_count(to_write) if num_partitions is None else num_partitions
     detail["skipped"] = False
 
     file_backed = store.is_file_format(format)
@@ -241,9 +243,9 @@ def load(
         void = set(void_columns(stored.schema))
         stored = stored.select(*[F.lit(None).cast("string").alias(c) if c in void else quoted(c)
                                  for c in stored.columns])
-    observed = stored.observe(
-        observation, F.count(F.lit(1)).alias("rows"), F.max(F.spark_partition_id()).alias("last_partition")
-    )
+    if file_backed:
+        stored = mark_empty_keys(stored, layout)
+    observed = stored.observe(observation, F.count(F.lit(1)).alias("rows"))
     writer = observed.write.format(format).options(**option_map(params)).mode(save_mode.lower())
     if file_backed and layout:
         writer = writer.partitionBy(*layout)
@@ -253,11 +255,7 @@ def load(
         writer.save(output)
     except Exception as exc:
         raise StageFailure(f"load into {output!r} failed: {exc}", detail) from exc
-    figures = observation.get
-    detail["recordsWritten"] = int(figures.get("rows") or 0)
-    if num_partitions is None:
-        last = figures.get("last_partition")
-        detail["numPartitions"] = 0 if last is None else int(last) + 1
+    detail["recordsWritten"] = int(observation.get.get("rows") or 0)
     if file_backed:
         store.write_meta(
             spark,

@@ -5,10 +5,15 @@ name.  Every stage is checked before any runs; if anything is wrong the job
 raises :class:`ConfigErrors` with all errors of all stages and writes
 nothing.  A stage runs only when its ``environments`` list contains the
 job's environment.
+
+An Update-mode load in a streaming job names the key of its result in the
+stage's ``params``: ``keyColumns``, separated by commas, and optionally
+``versionColumn``, whose highest value holds.
 """
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -18,6 +23,7 @@ from indexflow.context import ConfigErrors, JobContext
 from indexflow.operators.load import load
 from indexflow.plans import rules
 from indexflow.plans.validate import config_errors
+from indexflow.sources import store
 from indexflow.sources.index import StageResult, extract
 
 
@@ -37,6 +43,18 @@ def _stages(config: Any) -> list[dict]:
     return config["stages"] if isinstance(config, dict) else list(config)
 
 
+def _unkeyed_updates(stages: list[dict], context: JobContext, format: str) -> list[tuple[int, str, str]]:
+    """Update-mode loads of a streaming job that do not name the key of their result."""
+    return [
+        (pos, stage["name"], "missing:params.keyColumns")
+        for pos, stage in enumerate(stages)
+        if context.streaming and stage["type"] == rules.LOAD and stage.get("outputMode") == "Update"
+        and context.environment in (stage.get("environments") or [])
+        and store.is_file_format((stage.get("params") or {}).get("format", format))
+        and not (stage.get("params") or {}).get("keyColumns")
+    ]
+
+
 def run_job(
     spark: SparkSession,
     config: Any,
@@ -47,9 +65,9 @@ def run_job(
     errors = config_errors(spark, config if isinstance(config, (dict, str)) else {"stages": list(config)})
     if errors:
         raise ConfigErrors(errors)
-    import json
-
     stages = _stages(json.loads(config) if isinstance(config, str) else config)
+    if errors := _unkeyed_updates(stages, context, format):
+        raise ConfigErrors(errors)
     run = JobRun()
     for pos, stage in enumerate(stages):
         if context.environment not in (stage.get("environments") or []):
@@ -60,7 +78,7 @@ def run_job(
         common = dict(
             format=fmt,
             params=params,
-            num_partitions=stage.get("numPartitions"),
+            num_partitions=None if stage.get("numPartitions") is None else int(stage["numPartitions"]),  # 8.0 is 8
             partition_by=stage.get("partitionBy") or [],
             context=context,
             name=stage.get("name"),
@@ -69,12 +87,17 @@ def run_job(
         if stage["type"] == rules.EXTRACT:
             result = extract(spark, stage["input"], stage["outputView"], persist=bool(stage.get("persist", False)), **common)
         else:
+            keyed = {}
+            if context.streaming and store.is_file_format(fmt):
+                keyed = dict(key=[k.strip() for k in params.pop("keyColumns", "").split(",") if k.strip()],
+                             version_column=params.pop("versionColumn", None))
             result = load(
                 spark,
                 stage["inputView"],
                 stage["output"],
                 save_mode=stage.get("saveMode", rules.DEFAULT_SAVE_MODE),
                 output_mode=stage.get("outputMode", rules.DEFAULT_OUTPUT_MODE),
+                **keyed,
                 **common,
             )
         result.detail["stagePos"] = pos

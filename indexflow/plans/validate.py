@@ -190,7 +190,8 @@ def with_checks(configs: DataFrame, text_column: str = "config_text") -> DataFra
 def validate_configs(configs: DataFrame, id_column: str = "config_id", text_column: str = "config_text") -> DataFrame:
     """One row per argument error of every config: id, stage position, stage name, error."""
     checked = with_checks(configs.select(id_column, text_column), text_column)
-    return checked.select(F.col(id_column), F.inline("errors")).select(
+    # The outer form keeps Catalyst from filtering on the errors below the parse, which would parse every text again.
+    return checked.select(F.col(id_column), F.inline_outer("errors")).where("error is not null").select(
         F.col(id_column), "stage_pos", "stage_name", "error"
     )
 
@@ -198,7 +199,9 @@ def validate_configs(configs: DataFrame, id_column: str = "config_id", text_colu
 def valid_configs(configs: DataFrame, text_column: str = "config_text") -> DataFrame:
     """Configs with no argument error, with their ``stages`` (pos, type, name, key map)."""
     checked = with_checks(configs, text_column)
-    return checked.where(F.size("errors") == 0).drop("errors")
+    # A filter on a generated column stays above the parse, so every text is parsed once.
+    kept = F.array(F.struct("stages", (F.size("errors") == 0).alias("_valid")))
+    return checked.select(*configs.columns, F.inline_outer(kept)).where("_valid").drop("_valid")
 
 
 def error_summary(errors: DataFrame, id_column: str = "config_id") -> DataFrame:

@@ -21,10 +21,12 @@ from pyspark.sql.types import LongType, NullType, StringType, StructField, Struc
 from indexflow.context import JobContext, StageFailure, mask_options
 from indexflow.functions.documents import quoted
 from indexflow.functions.temporal import from_epoch_millis, stored_schema
-from indexflow.operators.distribute import distribute
+from indexflow.operators.distribute import distribute, partition_count
 from indexflow.sources import store
 
 BATCH_COLUMN = "batch_id"
+# Spark keeps rows with an empty partition key in the folder of null, so an empty key is stored as this character.
+EMPTY_KEY = "\x01"
 
 
 @dataclass
@@ -67,6 +69,22 @@ def without_void(schema: StructType) -> StructType:
     )
 
 
+def _text_keys(df: DataFrame, keys: Sequence[str]) -> list[str]:
+    return [k for k in keys if isinstance(df.schema[k].dataType, StringType)]
+
+
+def mark_empty_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Text partition keys as they are stored: empty ones, and those made of the mark alone, get one mark more."""
+    marked = lambda c: F.when(F.replace(c, F.lit(EMPTY_KEY), F.lit("")) == "", F.concat(c, F.lit(EMPTY_KEY))).otherwise(c)
+    return df.withColumns({k: marked(quoted(k)) for k in _text_keys(df, keys)})
+
+
+def unmark_empty_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Text partition keys as they were before :func:`mark_empty_keys`."""
+    plain = lambda c: F.when(F.replace(c, F.lit(EMPTY_KEY), F.lit("")) == "", F.substr(c, F.lit(2))).otherwise(c)
+    return df.withColumns({k: plain(quoted(k)) for k in _text_keys(df, keys)})
+
+
 def read_index(
     spark: SparkSession,
     location: str,
@@ -104,7 +122,7 @@ def read_index(
         with_batch = StructType(storage.fields + [StructField(BATCH_COLUMN, LongType(), True)])
         df = reader.schema(with_batch).load(location)
     else:
-        df = reader.schema(storage).load(location)
+        df = unmark_empty_keys(reader.schema(storage).load(location), meta.partition_by)
     if meta.format == "json":
         df = from_epoch_millis(df, schema)
     columns = [f.name for f in schema.fields]
@@ -148,8 +166,9 @@ def extract(
     the result is an empty table with no columns.
 
     The detail holds ``input``, ``outputView``, masked ``params`` and the
-    metrics ``inputFiles``, ``outputColumns``, ``numPartitions`` and, when
-    persisted, ``records``.  Any failure is raised as :class:`StageFailure`
+    metrics ``inputFiles``, ``outputColumns``, ``numPartitions`` (None where a
+    shuffle decides and the result is not persisted) and, when persisted,
+    ``records``.  Any failure is raised as :class:`StageFailure`
     carrying that detail, and then nothing is published.
     """
     detail: dict[str, Any] = {
@@ -168,20 +187,18 @@ def extract(
         else:
             df = read_index(spark, input, format, params)
             df = distribute(df, num_partitions, partition_by)
-        if output_view:
-            publish_view(df, output_view, context.immutable_views)
-        detail["inputFiles"] = len(df.inputFiles()) if not context.streaming else 0
+        detail["inputFiles"] = len(df._jdf.inputFiles()) if not context.streaming else 0
         detail["outputColumns"] = len(df.columns)
         detail["numPartitions"] = num_partitions
         if persist:
             df.persist(context.storage_level)
-            pids = df.select(F.spark_partition_id().alias("pid"))
-            stats = pids.agg(F.count(F.lit(1)).alias("n"), F.max("pid").alias("p")).first()
-            detail["records"] = int(stats["n"])
+            detail["records"] = df.count()
             if num_partitions is None:
-                detail["numPartitions"] = 0 if stats["p"] is None else int(stats["p"]) + 1
-        elif num_partitions is None and not partition_by:
-            detail["numPartitions"] = df.rdd.getNumPartitions()
+                detail["numPartitions"] = df.select("*").rdd.getNumPartitions()
+        elif num_partitions is None:
+            detail["numPartitions"] = partition_count(df)
+        if output_view:
+            publish_view(df, output_view, context.immutable_views)
     except StageFailure:
         raise
     except Exception as exc:  # rethrown with the stage detail

@@ -29,6 +29,7 @@ from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from indexflow.context import StageFailure
@@ -38,6 +39,8 @@ from indexflow.sources.index import BATCH_COLUMN, option_map
 
 # How long a replaced Complete-mode result stays for readers that still use it.
 RESULT_SECONDS = 3600
+# The name under which each micro-batch reports the rows it wrote.
+WRITTEN = "written"
 
 
 def default_checkpoint(spark: SparkSession, output: str) -> str:
@@ -101,7 +104,7 @@ def start_stream_load(
     place = store.qualify(spark, checkpoint)
     if meta is not None and meta.checkpoint not in (None, place):
         raise StageFailure(f"refusing to stream into {output!r} from checkpoint {place!r}: its load keeps {meta.checkpoint!r}")
-    stored = to_epoch_millis(df) if fmt == "json" else df
+    stored = (to_epoch_millis(df) if fmt == "json" else df).observe(WRITTEN, F.count(F.lit(1)).alias("rows"))
     new_meta = store.IndexMeta(
         format=fmt,
         schema_json=df.schema.json(),
@@ -158,15 +161,16 @@ def _start(spark: SparkSession, writer, output: str | None, state_partitions: in
 
 
 def rows_per_batch(query: StreamingQuery) -> list[dict[str, int]]:
-    """Rows read and written by each recent micro-batch of a load (-1 when the sink does not say)."""
+    """Rows read and written by each recent micro-batch of a load (-1 when a connector does not say)."""
     out = []
     for p in query.recentProgress:
-        sink_rows = getattr(getattr(p, "sink", None), "numOutputRows", None)
+        written = p.observedMetrics.get(WRITTEN)
+        rows = p.sink.numOutputRows if written is None else written["rows"]
         out.append(
             {
                 "batchId": int(p.batchId),
                 "numInputRows": int(p.numInputRows),
-                "numOutputRows": -1 if sink_rows is None else int(sink_rows),
+                "numOutputRows": -1 if rows is None else int(rows),
             }
         )
     return out

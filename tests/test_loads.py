@@ -262,14 +262,6 @@ def test_only_hot_keys_are_spread(spark, workdir):
     assert profile["hot"] > 1 and all(n == 1 for k, n in profile.items() if k != "hot")
 
 
-def test_empty_text_partition_key_reads_back_as_null(spark, workdir):
-    # Spark writes an empty-string key and a null key to the same folder; this is the documented limit.
-    spark.createDataFrame([(1, ""), (2, None), (3, "007")], "id int, k string").createOrReplaceTempView("blank_keys")
-    load(spark, "blank_keys", f"{workdir}/t", partition_by=["k"])
-    assert sorted(os.listdir(f"{workdir}/t")).count("k=__HIVE_DEFAULT_PARTITION__") == 1
-    assert _rows(read_index(spark, f"{workdir}/t")) == [(1, None), (2, None), (3, "007")]
-
-
 def test_odd_column_names_round_trip(spark, workdir):
     # Made-up column names with a space, a dot and a back-tick.
     df = spark.createDataFrame([(1, dt.date(2020, 1, 2), "x")], "`my id` int, `day.of` date, `we``ird` string")
@@ -286,3 +278,41 @@ def test_key_names_resolve_like_spark(spark, view, workdir):
     assert read_index(spark, f"{workdir}/t").columns == ["id", "key", "ts", "day", "nested"]
     with pytest.raises(StageFailure):
         load(spark, view, f"{workdir}/u", partition_by=["no_such_key"])
+
+
+def test_empty_and_null_text_keys_stay_apart(spark, workdir):
+    # Made-up keys; control characters are rare in real ones but must survive too.
+    keys = ["", None, "a", " ", "\x01", "\x01\x01", "b\x01", "a"]
+    spark.createDataFrame(list(enumerate(keys)), "id int, key string").createOrReplaceTempView("odd_keys")
+    for format in ("parquet", "json"):
+        target = f"{workdir}/{format}"
+        load(spark, "odd_keys", target, format=format, partition_by=["key"])
+        load(spark, "odd_keys", target, format=format, save_mode="Append")
+        back = read_index(spark, target, format)
+        assert sorted((r.id, r.key) for r in back.collect()) == sorted(list(enumerate(keys)) * 2)
+        assert [r.id for r in back.where("key = ''").distinct().collect()] == [0]
+
+
+def test_partition_counts_are_true(spark, workdir):
+    spark.range(0, 800, numPartitions=8).where("id < 10").createOrReplaceTempView("few_rows")
+    assert load(spark, "few_rows", f"{workdir}/t").detail["numPartitions"] == 8
+    assert load(spark, "few_rows", f"{workdir}/u", num_partitions=5).detail["numPartitions"] == 5
+    kept = extract(spark, f"{workdir}/t", "kept_rows", persist=True)
+    assert kept.detail["records"] == 10
+    assert kept.detail["numPartitions"] == spark.table("kept_rows").rdd.getNumPartitions()
+    kept.df.unpersist()
+
+
+def test_a_large_key_is_written_by_several_tasks(spark, workdir):
+    rows = spark.range(0, 400_000, numPartitions=8).select(
+        "id", F.sha2(F.col("id").cast("string"), 256).alias("payload"), F.when(F.col("id") % 100 == 0, "rare").otherwise("hot").alias("key"))
+    rows.createOrReplaceTempView("hot_rows")
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "4m")
+    try:
+        load(spark, "hot_rows", f"{workdir}/t", partition_by=["key"])
+    finally:
+        spark.conf.set(setting, before)
+    assert sum(f.startswith("part-") for f in os.listdir(f"{workdir}/t/key=hot")) > 1
+    assert read_index(spark, f"{workdir}/t").count() == 400_000

@@ -3,7 +3,7 @@
 import re
 
 from indexflow import extract, load, read_index
-from indexflow.jobs import reconcile, search
+from indexflow.jobs import configs, reconcile, search
 
 
 def _plan(df) -> str:
@@ -46,6 +46,14 @@ def test_search_bodies_are_parsed_once(spark, data_root):
     assert plan.count("parseJson") == 1
 
 
+def test_texts_are_parsed_once(spark, data_root):
+    tables = f"{data_root}/sf0.01"
+    for query in (search.search_response_summary, configs.validate_stage_configs, configs.stage_detail_report,
+                  configs.stage_view_lineage):
+        plan = query(spark, tables)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("parseJson") == 1, query.__name__
+
+
 def test_no_python_in_the_hot_path(spark, data_root):
     tables = f"{data_root}/sf0.01"
     for df in (reconcile.keyed_reconcile(spark, tables), search.search_hits_per_index(spark, tables)):

@@ -135,3 +135,10 @@ def test_stage_catalog_check(spark, tables):
                          partition_by != list(entry.partition_by or [])))
     got = sorted((tuple(r) for r in configs.stage_catalog_check(spark, tables).collect()), key=repr)
     assert got == sorted(want, key=repr)
+
+
+def test_whole_number_written_as_a_decimal_is_a_count(spark, workdir):
+    spark.range(20).createOrReplaceTempView("plan_rows")
+    run = run_job(spark, {"stages": [{"type": "Load", "name": "w", "environments": ["test"], "inputView": "plan_rows",
+                                      "output": f"{workdir}/t", "numPartitions": 8.0}]})
+    assert run.last.detail["numPartitions"] == 8

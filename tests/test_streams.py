@@ -6,7 +6,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from indexflow import JobContext, StageFailure, compact_index, load, read_index
+from indexflow import ConfigErrors, JobContext, StageFailure, compact_index, load, read_index, run_job
 from indexflow.jobs.streams import (
     change_counts,
     changes_per_index,
@@ -147,8 +147,6 @@ def test_aggregating_loads_survive_a_restart(spark, feed, workdir, mode):
 
 
 def test_streaming_job_from_a_stage_list(spark, workdir):
-    from indexflow import run_job
-
     rate_stream(spark, 50, micro_batch=True).createOrReplaceTempView("job_rate")
     config = {"stages": [{"type": "Load", "name": "stream rate", "environments": ["test"],
                           "inputView": "job_rate", "output": f"{workdir}/t",
@@ -203,3 +201,33 @@ def test_feed_may_be_a_folder_of_files(spark, feed, workdir):
     feed[1].repartition(4).write.parquet(f"{workdir}/doc_changes.parquet")
     assert _same(index_stream_load_job(spark, workdir), feed[1])
     assert stream_complete_job(spark, workdir).agg(F.sum("n_rows")).first()[0] == feed[1].count()
+
+
+def test_update_stage_of_a_stage_list(spark, feed, workdir):
+    folder, changes = feed
+    change_counts(_stream(spark, folder)).createOrReplaceTempView("job_counts")
+    stages = [
+        {"type": "Load", "name": "first", "environments": ["test"], "inputView": "job_counts", "output": f"{workdir}/a",
+         "outputMode": "Complete"},
+        {"type": "Load", "name": "counts", "environments": ["test"], "inputView": "job_counts",
+         "output": f"{workdir}/b", "outputMode": "Update"},
+    ]
+    with pytest.raises(ConfigErrors) as info:
+        run_job(spark, {"stages": stages}, STREAMING)
+    assert info.value.errors == [(1, "counts", "missing:params.keyColumns")]
+    assert not store.exists(spark, f"{workdir}/a")
+    stages[1]["params"] = {"keyColumns": "doc_key"}
+    query = run_job(spark, {"stages": stages[1:]}, STREAMING).last.query
+    query.processAllAvailable()
+    query.stop()
+    assert _same(read_index(spark, f"{workdir}/b"), change_counts(changes))
+
+
+def test_rows_written_are_reported_per_batch(spark, feed, workdir):
+    folder, changes = feed
+    appended = _run(spark, _stream(spark, folder), f"{workdir}/t")
+    written = [b["numOutputRows"] for b in sink.rows_per_batch(appended.query) if b["numInputRows"]]
+    assert len(written) == 3 and sum(written) == changes.count()
+    updated = _run(spark, change_counts(_stream(spark, folder)), f"{workdir}/u", "Update", key=["doc_key"])
+    written = sum(b["numOutputRows"] for b in sink.rows_per_batch(updated.query))
+    assert written == read_index(spark, f"{workdir}/u", history=True).count()
