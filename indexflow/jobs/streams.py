@@ -65,6 +65,13 @@ def latest_change(feed: DataFrame) -> DataFrame:
     return feed.groupBy("doc_key").agg(best.alias("c")).select("doc_key", *[F.col("c")[f].alias(f) for f in UPSERT_FIELDS])
 
 
+def counted_latest_change(feed: DataFrame) -> DataFrame:
+    """Per document, its number of changes and the one with the highest version, of equal versions the highest id."""
+    latest = F.max(F.struct(*UPSERT_FIELDS))
+    return feed.groupBy("doc_key").agg(F.count(F.lit(1)).alias("n_changes"), latest.alias("c")).select(
+        "doc_key", "n_changes", *[F.col("c")[f].alias(f) for f in UPSERT_FIELDS])
+
+
 def changes_per_index(feed: DataFrame) -> DataFrame:
     """Per target index: rows, deletes (op trimmed, any case), amount total and latest event time."""
     is_delete = F.lower(F.trim(F.col("op"), F.lit(" \t\n\r"))) == "delete"
@@ -166,3 +173,11 @@ SELECT target_index, count(*)::BIGINT AS n_rows,
        sum(amount) AS amount_sum, max(event_time) AS last_event_time
 FROM doc_changes GROUP BY target_index
 """
+
+COUNTED_LATEST_CHANGE_SQL = """
+SELECT doc_key, n_changes, seq, change_id, op, target_index, event_time, status, amount FROM (
+  SELECT *, count(*) OVER (PARTITION BY doc_key) AS n_changes,
+         row_number() OVER (PARTITION BY doc_key ORDER BY seq DESC NULLS LAST, change_id DESC NULLS LAST) AS rn
+  FROM doc_changes
+) WHERE rn = 1
+"""
