@@ -69,7 +69,8 @@ def fingerprints(text: Column, fields: tuple = FIELDS) -> Column:
              pa.array([hashlib.sha256(t).hexdigest() for t in clean], pa.string())],
             names=["n_bytes", "print", "sha"])
 
-    return measure(text)
+    # Otherwise a join on the fingerprint filters on it first, and that measures every text a second time.
+    return measure.asNondeterministic()(text)
 
 
 def _collisions(pieces: DataFrame) -> DataFrame | None:
