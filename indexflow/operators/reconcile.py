@@ -196,35 +196,23 @@ def sampled_mismatch_rate(expected: DataFrame, actual: DataFrame, sample_rows: i
     """Estimate the share of expected rows (repeats counted) with no identical actual row.
 
     A uniform sample of at least ``sample_rows`` expected rows (all rows when
-    there are fewer) is checked against the whole copy.  With all rows the
-    rate is exact and comes from the one aggregation of :func:`copy_counts`.
-    Otherwise the sample's fingerprints, bounded by ``sample_rows`` whatever
-    the table size, are broadcast and the copy is only scanned, never
-    shuffled.
+    there are fewer) is checked against the whole copy. The sample's distinct
+    fingerprints are cached first, so Spark knows their size when it plans the
+    join: while they are small enough to broadcast, the copy is only scanned,
+    never shuffled.
     """
-    total = expected.count()
-    if total <= sample_rows:
-        counts = copy_counts(expected, actual.select(*expected.columns), expected.columns[0])
-        return counts.agg(
-            F.sum("n_e").cast("bigint").alias("sample_rows"),
-            (F.coalesce(F.sum(F.when(F.col("n_a") == 0, F.col("n_e"))), F.lit(0)) / F.sum("n_e")).alias(
-                "mismatch_rate"
-            ),
-        ).select(F.col("sample_rows"), F.coalesce(F.col("mismatch_rate"), F.lit(0.0)).alias("mismatch_rate"))
     # Bernoulli sampling with a six-sigma margin, so the sample holds at
     # least sample_rows rows except with negligible probability.
-    fraction = min(1.0, (sample_rows + 6 * sample_rows**0.5 + 100) / total)
-    sample = expected.select(_binary_fingerprint(expected).alias("fp")).sample(fraction=fraction, seed=seed)
-    sample = sample.persist()
-    checked = sample.count()
-    act_fp = actual.select(_binary_fingerprint(actual, expected.columns).alias("fp"))
-    distinct_sample = sample.distinct()
-    if checked <= 4 * sample_rows:
-        distinct_sample = F.broadcast(distinct_sample)
-    matched_fps = act_fp.join(distinct_sample, "fp", "left_semi").distinct()
-    matched = sample.join(matched_fps, "fp", "left_semi").count()
+    wanted = sample_rows + 6 * sample_rows**0.5 + 100
+    fraction = min(1.0, wanted / max(expected.count(), 1))
+    drawn = expected.select(_binary_fingerprint(expected).alias("fp")).sample(fraction=fraction, seed=seed)
+    sample = drawn.groupBy("fp").agg(F.count(F.lit(1)).alias("n")).persist()
+    rows = F.coalesce(F.sum("n"), F.lit(0))
+    checked = sample.agg(rows).first()[0]
+    copies = actual.select(_binary_fingerprint(actual, expected.columns).alias("fp"))
+    found = copies.join(sample.select("fp"), "fp", "left_semi").distinct()
+    missing = sample.join(found, "fp", "left_anti").agg(rows).first()[0]
     sample.unpersist()
-    rate = 0.0 if checked == 0 else (checked - matched) / checked
     return expected.sparkSession.createDataFrame(
-        [(int(checked), float(rate))], "sample_rows bigint, mismatch_rate double"
+        [(checked, missing / max(checked, 1))], "sample_rows bigint, mismatch_rate double"
     )

@@ -76,11 +76,13 @@ def test_sampled_rate_is_exact_below_sample_size(spark, tables):
 def test_sampled_rate_on_a_sample(spark):
     from indexflow.operators.reconcile import sampled_mismatch_rate
 
-    expected = spark.range(0, 200_000).select(F.col("id").alias("record_id"), (F.col("id") % 7).alias("v"))
+    expected = spark.range(0, 600_000).select(F.col("id").alias("record_id"), (F.col("id") % 7).alias("v"))
     actual = expected.where(F.col("record_id") % 50 != 0)  # 2% of rows have no copy
-    row = sampled_mismatch_rate(expected, actual, sample_rows=20_000).first()
-    assert row.sample_rows >= 20_000
-    assert abs(row.mismatch_rate - 0.02) / 0.02 < 0.25
+    row = sampled_mismatch_rate(expected, actual, sample_rows=200_000).first()
+    assert 200_000 <= row.sample_rows < 220_000
+    assert abs(row.mismatch_rate - 0.02) / 0.02 < 0.1
+    nothing = sampled_mismatch_rate(expected.limit(0), actual, sample_rows=10).first()
+    assert tuple(nothing) == (0, 0.0)
 
 
 def test_repeats_nulls_and_nan(spark):

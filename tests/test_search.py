@@ -2,7 +2,10 @@
 
 import math
 
+from pyspark.sql import functions as F
+
 from brute import flatten_hits, ok_hits, response_summary
+from indexflow.functions.search import parse_body
 from indexflow.jobs import search
 
 
@@ -88,3 +91,15 @@ def test_stale_hits(spark, tables):
                 want.append((rid, pos, h.get("_id"), "stale"))
     got = sorted(tuple(r) for r in search.search_hits_stale(spark, tables).collect())
     assert got == sorted(want)
+
+
+def test_repeated_keys_follow_the_session_setting(spark):
+    # A made-up body whose object repeats a key.
+    bodies = spark.createDataFrame([('{"a": 1, "a": 2}',)], "body string")
+    last = lambda: bodies.select(F.try_variant_get(parse_body(F.col("body")), "$.a", "int")).first()[0]
+    assert last() is None
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    try:
+        assert last() == 2
+    finally:
+        spark.conf.unset("spark.sql.variant.allowDuplicateKeys")
