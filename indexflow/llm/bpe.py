@@ -125,6 +125,19 @@ def token_bytes(content: str) -> dict[int, bytes]:
     return plain | {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
 
 
+def encoded(bpe: ByteBpe, texts: pa.Array) -> pa.ListArray:
+    """The token ids of a batch of texts; null counts as empty."""
+    ids = list(bpe.encode([t or "" for t in texts.to_pylist()]))
+    offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*ids, np.empty(0, np.int32)])))
+
+
+def decoded(known: dict[int, bytes], rows: pa.Array) -> pa.Array:
+    """The texts of a batch of token ids, with the bytes of each token given."""
+    text = lambda row: b"".join([known.get(i, b"") for i in row.values.to_numpy(zero_copy_only=False).tolist()])
+    return pa.array((text(r).decode(errors="replace") if r.is_valid else None for r in rows), pa.string())
+
+
 def encode(text: Column, content: str) -> Column:
     """Token ids of a text column (null: empty) as ``array<int>``; ``content`` is the tokenizer file's."""
 
@@ -132,9 +145,7 @@ def encode(text: Column, content: str) -> Column:
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = ByteBpe(content)
         for texts in batches:
-            ids = list(bpe.encode([t or "" for t in texts.to_pylist()]))
-            offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-            yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*ids, np.empty(0, np.int32)])))
+            yield encoded(bpe, texts)
 
     return run(text)
 
@@ -146,13 +157,25 @@ def decode(ids: Column, content: str) -> Column:
     @F.arrow_udf("string")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = token_bytes(content)
-        text = lambda row: b"".join([known.get(i, b"") for i in row.values.to_numpy(zero_copy_only=False).tolist()])
         for rows in batches:
-            yield pa.array((text(r).decode(errors="replace") if r.is_valid else None for r in rows), pa.string())
+            yield decoded(known, rows)
 
     return run(ids)
 
 
+def round_trip(text: Column, content: str) -> Column:
+    """``ids`` as :func:`encode` gives them and ``decoded`` as :func:`decode` does, in one Python worker per task."""
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        bpe, known = ByteBpe(content), token_bytes(content)
+        for texts in batches:
+            ids = encoded(bpe, texts)
+            yield pa.StructArray.from_arrays([ids, decoded(known, ids)], names=["ids", "decoded"])
+
+    return run(text)
+
+
 def token_digests(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Encode every text and decode it again: one row per document with both digests.
 
@@ -164,8 +187,8 @@ def token_digests(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_
     commas), ``decoded_sha256`` (of the decoded text in UTF-8).
     """
     content = vocabulary_file(tokenizer)
-    ids = docs.select(F.col(id_col).alias("id"), encode(F.col(text_col), content).alias("ids"))
-    return ids.withColumn("decoded", decode(F.col("ids"), content)).select(
+    both = docs.select(F.col(id_col).alias("id"), round_trip(F.col(text_col), content).alias("both"))
+    return both.select("id", "both.*").select(
         F.col("id").alias(id_col), F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

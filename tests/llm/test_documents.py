@@ -120,6 +120,9 @@ def test_tokens_equal_the_library(docs, nothing):
     rows = docs.select("text", bpe.encode(F.col("text"), content).alias("ids")).withColumn("back", bpe.decode(F.col("ids"), content)).collect()
     for r in rows:
         assert r.ids == library.encode(r.text or "", add_special_tokens=False).ids and r.back == (r.text or "")
+    sha = lambda t: hashlib.sha256(t.encode()).hexdigest()
+    want = [(i, len(ids := library.encode(t, add_special_tokens=False).ids), sha(",".join(map(str, ids))), sha(t)) for i, t in pairs(docs)]
+    assert sorted(map(tuple, bpe.token_digests(docs, path).collect()), key=str) == sorted(want, key=str)
     assert bpe.token_digests(nothing, path).count() == 0
     path = os.path.join(folder, "word_bpe_49k.json")
     library = tokenizers.Tokenizer.from_file(path)
