@@ -78,6 +78,20 @@ def test_simhash_groups(docs, nothing):
     assert simhash.near_duplicates(nothing).count() == 0
 
 
+def test_near_copies_under_null_and_repeated_ids(spark, nothing):
+    # Made-up texts: six that differ, each with a near copy (other case) and under ids that are null, repeated or its own.
+    text = lambda k: " ".join(f"t{k}w{i}" for i in range(50))
+    ids = {0: (None, None), 1: (None, None), 2: (None, 7), 3: (7, 7), 4: (7, None), 5: (9, 8)}
+    rows = [(i, t, "a", None, None, None) for k, both in ids.items() for i, t in zip(both, (text(k), text(k).upper()), strict=True)]
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(3)
+    kept = simhash.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    got = sorted(((r.text.lower(), r.doc_id) for r in kept.collect()), key=str)
+    assert got == sorted(((text(k), min((i for i in both if i is not None), default=None)) for k, both in ids.items()), key=str)
+    assert simhash.drop_near_duplicates(docs.where("doc_id > 7")).collect()[0].doc_id == 8
+    assert simhash.drop_near_duplicates(nothing).count() == 0
+
+
 @pytest.mark.parametrize("max_bits", [0, 1, 2])
 @pytest.mark.parametrize("bucket_pairs", [0, 64])
 def test_close_fingerprints_are_all_linked(spark, max_bits, bucket_pairs):
