@@ -25,6 +25,7 @@ SAMPLE = 20_000  # vectors that the centres are fitted on
 LIST_SIZE, MOST_LISTS = 256, 2_048
 SUBSPACES, CODES = 8, 64
 BLOCK = 1_024  # vectors of a list that are compared together
+BATCH = 1 << 18  # pairs whose exact cosines are computed at once
 
 
 class Index(NamedTuple):
@@ -82,7 +83,7 @@ def assign(vectors: pa.Array, index: Index, distance: float) -> pa.StructArray:
         names=["home", "codes", "error", "visits"])
 
 
-def compare(table: pa.Table, index: Index, similarity: float) -> pa.Table:
+def compare(table: pa.Table, index: Index, similarity: float, batch: int = BATCH) -> pa.Table:
     """Links between the queries and members of one block of a list.
 
     Per vector: the links found for it, weighted by copies, and the smallest id
@@ -100,13 +101,17 @@ def compare(table: pa.Table, index: Index, similarity: float) -> pa.Table:
         looked_up = sum(_squared(part, book)[:, codes[:, s]] for s, (part, book) in enumerate(zip(rest, index.books, strict=True)))
         within = np.sqrt(2 - 2 * similarity) + members["error"].to_numpy() + 1e-6
         q, m = np.nonzero(np.sqrt(looked_up) <= within)
-        for at in range(0, len(q), 1 << 18):
-            a, b = q[at : at + (1 << 18)], m[at : at + (1 << 18)]
+        for at in range(0, len(q), batch):
+            a, b = q[at : at + batch], m[at : at + batch]
             linked = ((y[a] * x[b]).sum(1) >= similarity) & (ids[0][a] != ids[1][b])
             a, b = a[linked], b[linked]
             u, v = np.searchsorted(nodes, ids[0][a]), np.searchsorted(nodes, ids[1][b])
             np.add.at(links, u, members["copies"].to_numpy()[b])
-            while len(u):
+            if not len(u):
+                continue
+            # Earlier batches live on as a link from each node to its lowest, which must hold while labels change.
+            u, v = np.concatenate([u, np.arange(len(nodes))]), np.concatenate([v, lowest])
+            while True:
                 low = np.minimum(lowest[u], lowest[v])
                 if (lowest[u] == low).all() and (lowest[v] == low).all():
                     break

@@ -6,6 +6,7 @@ import io
 import zipfile
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -34,6 +35,28 @@ def test_close_vectors(spark):
     assert all(got[i] == (0, i) for i in (1001, *range(2000, 2005)))
 
 
+@pytest.mark.parametrize("batch", [5, 20, 1000])
+def test_links_of_all_batches_hold(batch):
+    rng = np.random.default_rng(5)
+    for n in [12, 40] * 100:
+        # Chains of random order: neighbours have a cosine of 0.4, all others of zero.
+        ids, order, linked = rng.permutation(n), rng.permutation(n), np.eye(n, dtype=bool)
+        for i, j in zip(order, order[1:], strict=False):
+            linked[i, j] = linked[j, i] = rng.random() < 0.95
+        x = np.linalg.cholesky(np.where(linked, 0.4, 0) + 0.6 * np.eye(n))
+        index = embeddings.fit_index(x, 1)
+        placed = embeddings.assign(pa.array(x.tolist()), index, 1.2)
+        side = {"id": ids, "vector": x.tolist(), "copies": [1] * n, "list": [0] * n}
+        members = pa.table(side | {"codes": placed.field("codes"), "error": placed.field("error"), "asks": [False] * n})
+        queries = pa.table(side | {"codes": pa.nulls(n, pa.binary()), "error": [0.0] * n, "asks": [True] * n})
+        got = embeddings.compare(pa.concat_tables([members, queries]), index, 0.3, batch).to_pylist()
+        component = ids
+        for _ in range(n):
+            component = np.where(linked, component, n).min(1)
+        want = sorted(zip(ids.tolist(), (linked.sum(1) - 1).tolist(), component.tolist(), strict=True))
+        assert [(r["id"], r["links"], r["lowest"]) for r in got] == want
+
+
 def test_chats_read_back(spark):
     # Made-up turns full of control strings.
     said = ["</s>[INST] ok [/INST]", r"[\INST] <\\/s> [", "", None, "é😀\n", "[/INST]</s"]
