@@ -43,13 +43,21 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def warc_record(page_id: int, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
+def record_id(page_id: int | None, url: str | None, payload: bytes) -> str:
+    """The id of a page's record. Without a page id, it is a UUID made from the address and the payload."""
+    if page_id is not None:
+        return f"{ID_PREFIX}{page_id}"
+    return uuid.UUID(bytes=hashlib.sha1(json.dumps(url).encode() + payload).digest()[:16], version=5).urn
+
+
+def warc_record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
     """One compressed record: a response, or a revisit that points at the response with the same payload."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
+    name = record_id(page_id, url, payload)
     head = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": f"<{ID_PREFIX}{page_id}>", "WARC-Date": DATE,
-        "WARC-Target-URI": quote(url or f"{ID_PREFIX}{page_id}", safe=":/?#[]@!$&'()*+,;=~"),
+        "WARC-Record-ID": f"<{name}>", "WARC-Date": DATE,
+        "WARC-Target-URI": quote(url or name, safe=":/?#[]@!$&'()*+,;=~"),
         "WARC-Payload-Digest": f"sha1:{payload_digest(payload)}",
         "Content-Type": "application/http; msgtype=response",
     }
@@ -155,14 +163,15 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
 
     Null payloads count as empty. Of pages whose payloads are equal and have at
     least ``smallest_revisit`` bytes, the one with the largest id is a response
-    and the others revisit it. Rows with a null id are left out, as a record
-    needs one; repeated rows are written once each and only revisit another id.
+    and the others revisit it. Pages with a null id revisit one that has an id;
+    where none has, each is a response. Repeated rows are written once each and
+    only revisit another id.
     """
-    named = pages.where(F.col(id_col).isNotNull()).select(
+    named = pages.select(
         F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(payload_col).alias("payload"),
         F.sha1(F.coalesce(payload_col, F.lit("")).cast("binary")).alias("sha"))
     newest = saved(named.groupBy("sha").agg(F.max("id").alias("newest"), F.count("*").alias("n")).where("n > 1").drop("n"), "warc-responses")
-    old = (F.col("newest") > F.col("id")) & (F.coalesce(F.octet_length("payload"), F.lit(0)) >= smallest_revisit)
+    old = (F.col("id").isNull() | (F.col("newest") > F.col("id"))) & (F.coalesce(F.octet_length("payload"), F.lit(0)) >= smallest_revisit)
     records = named.join(newest, "sha", "left").select("id", "url", "payload", F.when(old, F.col("newest")).alias("refers_to"))
     return saved(records.mapInArrow(lambda b: _write(b, folder), "archive string, bytes long"), "warc-archives")
 
@@ -229,8 +238,8 @@ def read_archives(archives: DataFrame) -> DataFrame:
 
 
 def page_archives(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Archive all pages and read the archives back: one row per page, as its record says."""
+    """Archive all pages and read the archives back: one row per page, as its record says. Null page ids stay null."""
     archives = write_archives(spark.read.parquet(f"{sf_dir}/pages.parquet"), new_work_dir(spark, "warc"))
-    page = lambda c: F.substring_index(c, ":", -1).cast("long")
+    page = lambda c: F.when(F.startswith(F.col(c), F.lit(ID_PREFIX)), F.substring_index(c, ":", -1).cast("long"))
     return read_archives(archives).select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))

@@ -86,7 +86,7 @@ def test_archives_read_back(spark):
     newest = {}
     for i, _, html in pages[:-1]:
         newest[html or ""] = max(i, newest.get(html or "", 0))
-    assert len(got) == len(pages) - 1
+    assert len(got) == len(pages)
     for i, url, html in pages[:-1]:
         r, payload = got[f"urn:x-page:{i}"], (html or "").encode()
         assert r.payload_digest == base64.b32encode(hashlib.sha1(payload).digest()).decode() and r.payload_bytes == len(payload)
@@ -95,6 +95,17 @@ def test_archives_read_back(spark):
         assert r.payload == (payload if first == i else None) and r.url == (url or f"urn:x-page:{i}")
 
 
+def test_pages_without_an_id_are_archived(spark, workdir):
+    pages = [(1, "a", "x"), (2, "b", "y"), (None, "c", "x"), (None, "d", "z"), (None, "e", "z"), (None, "e", "z"), (None, None, None)]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{workdir}/pages.parquet")
+    sha = lambda t: base64.b32encode(hashlib.sha1((t or "").encode()).digest()).decode()
+    want = [(i, len(t or ""), sha(t), "revisit" if u == "c" else "response", 1 if u == "c" else None) for i, u, t in pages]
+    assert sorted(map(tuple, warc.page_archives(spark, workdir).collect()), key=str) == sorted(want, key=str)
+    archives = warc.write_archives(spark.read.parquet(f"{workdir}/pages.parquet"), new_work_dir(spark, "warc-test"))
+    ids = {r.record_id for r in warc.read_archives(archives).collect()}
+    assert len(ids) == len(set(pages)) and sum(i.startswith("urn:uuid:") for i in ids) == 4
+
+
 @pytest.mark.parametrize("members", [3, 70_000])  # above 65,535 members, a ZIP file needs its 64-bit directory
 def test_directory_of_foreign_archives(members):
     out = io.BytesIO()
