@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +21,7 @@ from indexflow.llm.tables import WORD, saved
 MAX_REPEATS = 3
 NEWTON_STEPS = 40
 ROUNDED_TOGETHER = 5_000  # documents of one source among which a rounding error is carried
+ROUNDED = ["id", "source", "text", "size", "rows", "source_size", "target", "copies"]
 
 
 def capped_targets(sources: DataFrame, max_repeats: float = MAX_REPEATS) -> DataFrame:
@@ -51,16 +52,45 @@ def multiplier(size: Column, target: Column, steps: int = NEWTON_STEPS) -> Colum
     return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), F.lit(0.0), step)
 
 
-def round_to_copies(rows: pd.DataFrame) -> pd.DataFrame:
-    """Whole copies for documents of one source: from the longest on, each repays the error so far."""
-    rows = rows.sort_values(["size", "id"], ascending=[False, True], kind="stable")
+def round_to_copies(docs: pa.Table) -> pa.Table:
+    """Whole copies for documents of one source: from the longest on, each repays the error so far.
+
+    A row stands for ``rows`` equal documents and gets the copies of all of them.
+    """
+    docs = docs.sort_by([("size", "descending"), ("id", "ascending"), ("text", "ascending")])
     copies, owed, most = [], 0.0, MAX_REPEATS
-    for size, rate in zip(rows["size"].tolist(), rows["rate"].tolist(), strict=True):
-        owed += size * rate
-        n = min(most, max(0, int(owed / size + 0.5))) if size else 0
+    for size, rate, rows in zip(*(docs[c].to_pylist() for c in ("size", "rate", "rows")), strict=True):
+        owed += size * rate * rows
+        n = min(most * rows, max(0, int(owed / size + 0.5))) if size else 0
         owed -= n * size
         copies.append(n)
-    return rows.assign(copies=copies)[["id", "source", "size", "source_size", "target", "copies"]]
+    return docs.select(ROUNDED[:-1]).append_column("copies", pa.array(copies, pa.int64()))
+
+
+def _rounded(docs: DataFrame, weights: Sequence[float], id_col: str, text_col: str, source_col: str) -> DataFrame:
+    """The columns ``ROUNDED``: one row per id, source and hash of the text, with the copies of all its ``rows`` together."""
+    words = F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long")
+    sizes = saved(
+        docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), F.xxhash64(text_col).alias("text"), words.alias("size"))
+        .groupBy("id", "source", "text").agg(F.max("size").alias("size"), F.count("*").alias("rows")), "mix-sizes")
+    sources = sizes.groupBy("source").agg(F.sum(F.col("size") * F.col("rows")).alias("source_size"), F.sum("rows").alias("n"))
+    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
+    cycle = F.array(*(F.lit(float(w)) for w in weights))
+    sources = saved(sources.withColumn("weight", F.get(cycle, place % len(weights))), "mix-sources")
+    rated = saved(capped_targets(sources).withColumn("rate", F.when(
+        F.col("target") > 0, F.exp(multiplier(F.col("source_size"), F.col("target")))).otherwise(0.0)), "mix-rates")
+    part = F.pmod(F.xxhash64("id", "text"), F.ceil(F.col("n") / ROUNDED_TOGETHER))
+    types = (sizes.schema[c].dataType.simpleString() for c in ("id", "source"))
+    return (
+        sizes.withColumnRenamed("source", "of").join(rated, F.col("of").eqNullSafe(F.col("source"))).drop("of")
+        .groupBy("source", part.alias("part"))
+        .applyInArrow(lambda rows: round_to_copies(rows),
+                      "id {}, source {}, text long, size long, rows long, source_size long, target double, copies long".format(*types)))
+
+
+def _share(copies: str, rows: str, number: str) -> Column:
+    """The copies that one of several equal rows gets, by its number from one on."""
+    return F.expr(f"cast({copies} div {rows} + if({number} <= {copies} % {rows}, 1, 0) as int)")
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), id_col: str = "doc_id", text_col: str = "text",
@@ -76,33 +106,26 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), id_col: s
     Columns: the id, ``source``, ``size`` (words), ``source_size``, ``target``,
     ``copies``, ``taken`` (words).
     """
-    words = F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long")
-    sizes = saved(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), words.alias("size")), "mix-sizes")
-    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
-    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-    cycle = F.array(*(F.lit(float(w)) for w in weights))
-    sources = saved(sources.withColumn("weight", F.get(cycle, place % len(weights))), "mix-sources")
-    rated = saved(capped_targets(sources).withColumn("rate", F.when(
-        F.col("target") > 0, F.exp(multiplier(F.col("source_size"), F.col("target")))).otherwise(0.0)), "mix-rates")
-    part = F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / ROUNDED_TOGETHER))
-    copies = (
-        sizes.withColumnRenamed("source", "of").join(rated, F.col("of").eqNullSafe(F.col("source"))).drop("of")
-        .groupBy("source", part.alias("part"))
-        .applyInPandas(lambda rows: round_to_copies(rows),
-                       "id {}, source {}, size long, source_size long, target double, copies int".format(
-                           *(sizes.schema[c].dataType.simpleString() for c in ("id", "source")))))
-    return copies.withColumnRenamed("id", id_col).withColumn("taken", F.col("size") * F.col("copies"))
+    rounded = _rounded(docs, weights, id_col, text_col, source_col).withColumn("number", F.explode(F.sequence(F.lit(1).cast("long"), "rows")))
+    return rounded.select(F.col("id").alias(id_col), "source", "size", "source_size", "target", _share("copies", "rows", "number").alias("copies")
+                          ).withColumn("taken", F.col("size") * F.col("copies"))
 
 
 def take_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), id_col: str = "doc_id", text_col: str = "text",
              source_col: str = "source") -> DataFrame:
     """The mixed documents: each row repeated as often as the mix takes it, all columns unchanged."""
-    mix = mix_sources(docs, weights, id_col, text_col, source_col).where("copies > 0")
-    copies = saved(mix.groupBy(F.col(id_col).alias("_id"), F.col("source").alias("_source")).agg(
-        F.max("copies").alias("_copies")), "mix-copies")
-    same = F.col(id_col).eqNullSafe(F.col("_id")) & F.col(source_col).eqNullSafe(F.col("_source"))
+    rounded = _rounded(docs, weights, id_col, text_col, source_col).where("copies > 0")
+    copies = saved(rounded.select(*(F.col(c).alias(f"_{c}") for c in ("id", "source", "text", "rows", "copies"))), "mix-copies")
+    same = F.col(id_col).eqNullSafe(F.col("_id")) & F.col(source_col).eqNullSafe(F.col("_source")) & (F.col("_hash") == F.col("_text"))
+    hashed = docs.withColumn("_hash", F.xxhash64(text_col))
     # The ids grow with the documents, so they are merged, not broadcast, at every size.
-    return docs.join(copies.hint("merge"), same).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
+    taken = hashed.join(copies.where("_rows = 1").hint("merge"), same).withColumn("_times", F.col("_copies").cast("int"))
+    repeated = copies.where("_rows > 1")
+    if not repeated.isEmpty():
+        number = F.row_number().over(Window.partitionBy("_id", "_source", "_text").orderBy(F.lit(1)))
+        again = hashed.join(repeated.hint("merge"), same).withColumn("_number", number)
+        taken = taken.unionByName(again.withColumn("_times", _share("_copies", "_rows", "_number")).drop("_number")).where("_times > 0")
+    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(docs.columns)
 
 
 def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -157,6 +157,21 @@ def test_mix_meets_its_targets(spark, docs, nothing):
     assert mixing.mix_sources(docs).count() == docs.count() and mixing.mix_sources(nothing).count() == 0
 
 
+def test_mix_takes_rows_without_an_id_by_their_text(spark):
+    # Made-up texts under no id, one repeated id and ids beyond 2^53, some of the rows repeated.
+    rows = [((None, 7, 2**60 + i)[i % 3], f"t{i % 2500} " * (i % 40), f"s{i % 2}", str(i), None, None) for i in range(6000)]
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(3)
+    mix = mixing.mix_sources(docs).groupBy("source", "doc_id").agg(F.sum("taken").alias("taken"), F.max("target").alias("target")).toArrow().to_pylist()
+    assert sum(r["taken"] > 0 for r in mix) > 1500
+    words, times = {}, {}
+    for r in mixing.take_mix(docs).select("doc_id", "text", "source", "kept").collect():
+        words[r.source, r.doc_id] = words.get((r.source, r.doc_id), 0) + len(r.text.split())
+        times[r.kept] = times.get(r.kept, 0) + 1
+    assert words == {(r["source"], r["doc_id"]): r["taken"] for r in mix if r["taken"]} and max(times.values()) <= 3
+    for source, target in {r["source"]: r["target"] for r in mix}.items():
+        assert abs(sum(n for (s, _), n in words.items() if s == source) / target - 1) < 0.01
+
+
 def test_quality_is_learnt_from_other_documents(spark, nothing):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     labels = spark.read.parquet(f"{tables}/labels.parquet")
