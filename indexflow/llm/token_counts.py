@@ -9,8 +9,8 @@ them and then shared by all words that lead there.
 White space always returns the transducer to its start. So a chunk of text acts
 on the state before it only through the piece up to its first white space: its
 map is that piece, the tokens counted inside, and the piece after the last white
-space. Such maps compose associatively, and chunks can be counted in parallel
-and combined by a scan.
+space. Such maps compose associatively, so the chunks of a long text are counted
+in tasks of their own and then combined in order.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indexflow.llm.bpe import byte_characters, vocabulary_file
-from indexflow.llm.tables import utf8
+from indexflow.llm.tables import saved, utf8
 
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 SPACE = regex.compile(r"\s")
@@ -192,7 +192,11 @@ def count_text(transducer: Transducer, text: str, chunk_chars: int = CHUNK_CHARS
     """The number of tokens of a text, from its chunks' maps combined pair by pair."""
     if len(text) <= chunk_chars:
         return transducer.count(text)
-    maps = [chunk_map(transducer, text[i : i + chunk_chars]) for i in range(0, len(text), chunk_chars)]
+    return combined(transducer, [chunk_map(transducer, text[i : i + chunk_chars]) for i in range(0, len(text), chunk_chars)])
+
+
+def combined(transducer: Transducer, maps: list[ChunkMap]) -> int:
+    """The number of tokens of a text, from the maps of all its chunks in order."""
     while len(maps) > 1:
         maps = [reduce(lambda a, b: compose(transducer, a, b), maps[i : i + 2]) for i in range(0, len(maps), 2)]
     return transducer.count(maps[0].head) + (maps[0].inside or 0) + transducer.count(maps[0].tail)
@@ -210,7 +214,32 @@ def token_count(text: Column, content: str) -> Column:
     return run(text)
 
 
-def count_tokens(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text", limit: int = LIMIT) -> DataFrame:
+def _count_chunks(texts: DataFrame, content: str, chunk_chars: int) -> DataFrame:
+    """Columns ``row``, ``n_tokens`` for long texts, whose chunks are dealt out to all tasks."""
+
+    @F.arrow_udf("head string, inside long, tail string")
+    def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        transducer = Transducer(content)
+        for chunks in batches:
+            columns = zip(*(chunk_map(transducer, t.decode()) for t in utf8(chunks)), strict=True) if len(chunks) else ([], [], [])
+            yield pa.StructArray.from_arrays(
+                [pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.string()), strict=True)], names=ChunkMap._fields)
+
+    @F.arrow_udf("long")
+    def combine(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        transducer = Transducer(content)
+        for lists in batches:
+            yield pa.array([combined(transducer, [ChunkMap(*(m[f] for f in ChunkMap._fields)) for m in maps]) for maps in lists.to_pylist()], pa.int64())
+
+    starts = F.sequence(F.lit(0), F.floor((F.length("text") - 1) / chunk_chars).cast("int"))
+    chunks = F.transform(starts, lambda i: F.substring(F.col("text"), i * chunk_chars + 1, F.lit(chunk_chars)))
+    dealt = texts.select("row", F.posexplode(chunks).alias("no", "chunk")).repartition("row", "no")
+    maps = saved(dealt.select("row", "no", measure("chunk").alias("map")), "tokens-chunks").select("row", F.struct("no", "map.*").alias("map"))
+    return maps.groupBy("row").agg(F.sort_array(F.collect_list("map")).alias("maps")).select("row", combine("maps").alias("n_tokens"))
+
+
+def count_tokens(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text", limit: int = LIMIT,
+                 chunk_chars: int = CHUNK_CHARS) -> DataFrame:
     """One row per document with its length in bytes and tokens, and whether it exceeds a context of ``limit`` tokens.
 
     Whole texts are counted; null and empty texts have no tokens. Rows are
@@ -219,10 +248,14 @@ def count_tokens(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
 
     Columns: the id, ``n_bytes``, ``n_tokens``, ``over_limit``.
     """
-    size = F.coalesce(F.octet_length(F.col(text_col)), F.lit(0)).cast("long")
-    return docs.select(F.col(id_col), size.alias("n_bytes"),
-                       token_count(F.col(text_col), vocabulary_file(tokenizer)).alias("n_tokens")).withColumn(
-        "over_limit", F.col("n_tokens") > limit)
+    content, size = vocabulary_file(tokenizer), F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
+    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    is_long = F.coalesce(F.length("text"), F.lit(0)) > chunk_chars
+    long = saved(source.where(is_long).withColumn("row", F.monotonically_increasing_id()), "tokens-long-texts")
+    counts = source.where(~is_long).select("id", size, token_count(F.col("text"), content).alias("n_tokens"))
+    if not long.isEmpty():
+        counts = counts.union(long.select("id", size, "row").join(_count_chunks(long, content, chunk_chars), "row").select("id", "n_bytes", "n_tokens"))
+    return counts.withColumnRenamed("id", id_col).withColumn("over_limit", F.col("n_tokens") > limit)
 
 
 def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -147,6 +147,16 @@ def test_tokens_equal_the_library(docs, nothing):
         assert len({token_counts.count_text(transducer, text, n) for n in (3, 50, 10**6)}) == 1
 
 
+def test_long_texts_are_counted_chunk_by_chunk(docs, monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    want = sorted(map(tuple, token_counts.count_tokens(docs, path).collect()), key=str)
+    dealt, count = [], token_counts._count_chunks
+    monkeypatch.setattr(token_counts, "_count_chunks", lambda texts, *a: dealt.append(texts.count()) or count(texts, *a))
+    for chunk_chars in (7, 1000):
+        assert sorted(map(tuple, token_counts.count_tokens(docs, path, chunk_chars=chunk_chars).collect()), key=str) == want
+    assert dealt == [docs.where(f"length(text) > {n}").count() for n in (7, 1000)]
+
+
 def test_mix_meets_its_targets(spark, docs, nothing):
     rows = [(i, "w " * (i % 90 + 1), f"s{i % 4}" if i % 7 else None, None, None, None) for i in range(4000)]
     got = mixing.mix_sources(spark.createDataFrame(rows, SCHEMA)).toPandas()
