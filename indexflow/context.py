@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark import StorageLevel
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Option keys whose values must never appear in a detail or a report:
 # any key containing one of these words, in any letter case.
@@ -103,3 +103,10 @@ def work_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the work root for one run of a job."""
     return f"{work_root(spark)}/indexflow/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialised(df: DataFrame, name: str) -> DataFrame:
+    """Write a frame to the work folder and read it back, which cuts its lineage and survives lost executors."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

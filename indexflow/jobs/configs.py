@@ -8,8 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from indexflow.functions.fields import field_types
+from indexflow.operators.impact import shortest_paths
 from indexflow.plans import rules
-from indexflow.plans.stages import catalog_problems, environment_plan, stage_details, view_lineage
+from indexflow.plans.stages import catalog_problems, environment_plan, index_links, stage_details, view_lineage
 from indexflow.plans.validate import error_summary, validate_configs
 from indexflow.sources.files import read_table
 
@@ -39,6 +41,16 @@ def stage_view_lineage(spark: SparkSession, tables: str) -> DataFrame:
     return view_lineage(read_table(spark, tables, "stage_configs"))
 
 
+def index_reload_impact(spark: SparkSession, tables: str) -> DataFrame:
+    """Every index to reload when an index changes, over the stage lists of all jobs, and how many loads away it is."""
+    return shortest_paths(index_links(read_table(spark, tables, "stage_configs")), "index_name", "affected_index")
+
+
+def document_field_types(spark: SparkSession, tables: str) -> DataFrame:
+    """The value types of every field in the submitted stage lists, taken as raw documents; several types are a conflict."""
+    return field_types(read_table(spark, tables, "stage_configs"), "config_text")
+
+
 def catalog_config_check(spark: SparkSession, tables: str) -> DataFrame:
     """Catalog entries whose stored load settings a load stage would reject or mishandle."""
     return catalog_problems(read_table(spark, tables, "doc_indexes"))

@@ -7,6 +7,9 @@ behind.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from threading import Barrier
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -168,19 +171,53 @@ def index_partitioned_load_job(spark: SparkSession, tables: str) -> DataFrame:
 def index_partition_layout(spark: SparkSession, tables: str) -> DataFrame:
     """After a partitioned load of the records by ``flag``: per key folder, its files and rows.
 
-    Reads the written files' own paths (the ``_metadata`` column), so it
+    Reads the names of the written files, so it
     shows the layout the load really left: one folder per key value, null
     included.
     """
     target = f"{new_work_dir(spark, 'index_partition_layout')}/t"
     load(spark, _extracted(spark, tables, "records"), target, partition_by=["flag"])
-    written = spark.read.schema(read_index(spark, target).schema).parquet(target)
-    folder = F.regexp_extract(F.col("_metadata.file_path"), r"/(flag=[^/]*)/[^/]*$", 1)
-    return written.select(folder.alias("folder"), F.col("_metadata.file_path").alias("file")).groupBy("folder").agg(
+    file = F.input_file_name()
+    folder = F.regexp_extract(file, r"/(flag=[^/]*)/[^/]*$", 1)
+    return read_index(spark, target).select(folder.alias("folder"), file.alias("file")).groupBy("folder").agg(
         F.count_distinct("file").alias("n_files"), F.count(F.lit(1)).alias("n_rows")
     )
 
 
+def stage_partition_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """The partitions and rows that loads and persisted extracts report, for each way of asking for partitions."""
+    work = new_work_dir(spark, "stage_partition_counts")
+    source = _view(read_table(spark, tables, "records").repartition(8).where(F.col("qty").isNotNull()), "spread")
+    asked = {"": {}, "_count": {"num_partitions": 4}, "_count_keys": {"num_partitions": 4, "partition_by": ["flag"]}}
+    rows = []
+    for name, arguments in asked.items():
+        detail = load(spark, source, f"{work}/load{name}", **arguments).detail
+        rows.append((f"load{name}", detail["numPartitions"], detail["recordsWritten"]))
+        if arguments:
+            extracted = extract(spark, f"{work}/load", persist=True, **arguments)
+            rows.append((f"extract{name}", extracted.detail["numPartitions"], extracted.detail["records"]))
+            extracted.df.unpersist()
+    return spark.createDataFrame(rows, "run string, num_partitions int, records bigint")
+
+
+def index_parallel_append_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Two loads that append to one index at the same time, each with a column of its own: all rows and columns are there."""
+    target = f"{new_work_dir(spark, 'index_parallel_append_job')}/t"
+    records, common = read_table(spark, tables, "records"), ["record_id", "flag", "day"]
+    load(spark, _view(records.where("flag is null").select(common), "unflagged"), target)
+    views = [_view(records.where("flag").select(*common, "amount"), "flagged"),
+             _view(records.where("not flag").select(*common, "note"), "cleared")]
+    together = Barrier(len(views))
+
+    def append(view: str) -> None:
+        together.wait()
+        load(spark, view, target, save_mode="Append")
+
+    with ThreadPoolExecutor(len(views)) as pool:
+        list(pool.map(append, views))
+    return read_index(spark, target).select(*common, "amount", "note")
+
+
 def empty_view_load(spark: SparkSession, tables: str) -> DataFrame:
     """A view with no rows loaded with and without keys: both indexes read back empty, with their schema."""
     work = new_work_dir(spark, "empty_view_load")
@@ -263,6 +300,13 @@ def configured_job_run(spark: SparkSession, tables: str) -> DataFrame:
     return read_index(spark, f"{work}/t2")
 
 
+STAGE_PARTITION_COUNTS_SQL = """
+SELECT run, n::INTEGER AS num_partitions, (SELECT count(qty) FROM records) AS records
+FROM (VALUES ('load', 8), ('load_count', 4), ('load_count_keys', 4), ('extract_count', 4), ('extract_count_keys', 4)) t(run, n)
+"""
+PARALLEL_APPEND_SQL = """
+SELECT record_id, flag, day, CASE WHEN flag THEN amount END AS amount, CASE WHEN NOT flag THEN note END AS note FROM records
+"""
 RECORDS_WITHOUT_RESERVED_SQL = (
     "SELECT record_id, flag, day, amount, score, qty, seq, note, clock, ts, spare, meta, history FROM records"
 )

@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from indexflow.context import new_work_dir
+from indexflow.jobs.extracts import view_name
+from indexflow.operators.load import load
 from indexflow.operators.reconcile import (
     as_stored,
     except_all_rows,
@@ -18,7 +21,9 @@ from indexflow.operators.reconcile import (
     id_status,
     sampled_mismatch_rate,
 )
+from indexflow.operators.repair import repair_index
 from indexflow.sources.files import read_table
+from indexflow.sources.index import read_index
 
 SAMPLE_ROWS = 200_000
 
@@ -52,12 +57,14 @@ def keyed_reconcile(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def reconcile_summary_by_index(spark: SparkSession, tables: str) -> DataFrame:
-    """Copy drift per source index name: ids, and how many are missing, changed or repeated unevenly."""
-    records = read_table(spark, tables, "records")
-    expected = as_stored(records, drop=("spare",))
-    actual = read_table(spark, tables, "indexed_records")
-    status = id_status(expected, actual, "record_id", expected_extra=["_index"]).where(F.col("n_source") > 0)
-    return status.groupBy(F.col("_index").alias("index_name")).agg(
+    """Copy drift per source index name: ids, and how many are missing, changed or repeated unevenly.
+
+    An id whose rows name several indexes counts once under each of them.
+    """
+    expected, actual = _sides(spark, tables)
+    named = read_table(spark, tables, "records").select("record_id", F.col("_index").alias("index_name")).distinct()
+    status = id_status(expected, actual, "record_id").where(F.col("n_source") > 0)
+    return named.join(status, "record_id").groupBy("index_name").agg(
         F.count(F.lit(1)).alias("n_ids"),
         F.count(F.when(F.col("status") == "missing", 1)).alias("n_missing"),
         F.count(F.when(F.col("status") == "changed", 1)).alias("n_changed"),
@@ -71,6 +78,17 @@ def sampled_reconcile_rate(spark: SparkSession, tables: str) -> DataFrame:
     return sampled_mismatch_rate(expected, actual, SAMPLE_ROWS)
 
 
+def index_repair_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The indexed copy repaired from the records: the index read back, and which documents the repair wrote."""
+    target, copy, source = f"{new_work_dir(spark, 'index_repair_job')}/t", view_name("copy"), view_name("source")
+    expected, actual = _sides(spark, tables)
+    actual.createOrReplaceTempView(copy)
+    expected.createOrReplaceTempView(source)
+    load(spark, copy, target)
+    repaired = repair_index(spark, source, target, "record_id").df.withColumn("repaired", F.lit(True))
+    return read_index(spark, target).join(repaired, "record_id", "left").fillna(False, ["repaired"])
+
+
 # The records as an index stores them, for comparisons written in SQL.
 STORED_RECORDS_SQL = """
 SELECT record_id, amount, clock, (day - DATE '1970-01-01')::BIGINT * 86400000 AS day, flag,

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from indexflow.context import JobContext, StageFailure, new_work_dir
 from indexflow.jobs.extracts import table_index, view_name
 from indexflow.operators.load import load
+from indexflow.plans.job import run_job
 from indexflow.sources.files import DOC_CHANGES_SCHEMA, feed_stream
 from indexflow.sources.index import StageResult, extract, read_index
 from indexflow.streaming.compact import compact_index
@@ -90,6 +91,29 @@ def index_stream_load_job(spark: SparkSession, tables: str) -> DataFrame:
     return read_index(spark, target)
 
 
+def stream_dedup_load_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The change feed streamed into an index that stores every change once, however often and late it is delivered."""
+    target = f"{new_work_dir(spark, 'stream_dedup_load_job')}/t"
+    stream_into(spark, change_feed(spark, tables), target, distinct_by=["change_id"])
+    return read_index(spark, target)
+
+
+def configured_stream_job(spark: SparkSession, tables: str) -> DataFrame:
+    """A stage list run as a streaming job: the feed appended to one index, its totals kept up to date in another."""
+    work, changes, totals = new_work_dir(spark, "configured_stream_job"), view_name("changes"), view_name("totals")
+    feed = change_feed(spark, tables)
+    feed.createOrReplaceTempView(changes)
+    feed.groupBy("target_index", "status").agg(
+        F.count("*").alias("n_changes"), F.max("event_time").alias("last_event_time")).createOrReplaceTempView(totals)
+    stages = [
+        {"type": "Load", "name": "changes", "environments": ["test"], "inputView": changes, "output": f"{work}/t1"},
+        {"type": "Load", "name": "totals", "environments": ["test"], "inputView": totals, "output": f"{work}/t2",
+         "outputMode": "Update", "params": {"keyColumns": "target_index,status"}},
+    ]
+    run_job(spark, {"stages": stages}, STREAMING).finish()
+    return read_index(spark, f"{work}/t2")
+
+
 def stream_update_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Running change counts per document written in Update mode, resolved to the latest on read."""
     target = f"{new_work_dir(spark, 'stream_update_counts')}/t"
@@ -161,6 +185,10 @@ SELECT doc_key, count(*)::BIGINT AS n_changes, max(seq) AS max_seq, max(ingest_t
 FROM doc_changes GROUP BY doc_key
 """
 
+DISTINCT_CHANGES_SQL = "SELECT DISTINCT ON (change_id) * FROM doc_changes"
+TOTALS_SQL = """
+SELECT target_index, status, count(*) AS n_changes, max(event_time) AS last_event_time FROM doc_changes GROUP BY ALL
+"""
 LATEST_CHANGE_SQL = """
 SELECT doc_key, seq, change_id, op, target_index, event_time, status, amount FROM (
   SELECT *, row_number() OVER (PARTITION BY doc_key ORDER BY seq DESC) AS rn FROM doc_changes

@@ -26,9 +26,10 @@ them, so the list that goes into the plan has a size bound.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indexflow.functions.documents import quoted, resolve_columns
@@ -90,11 +91,26 @@ def distribute(
     return df.repartition(num_partitions, *cols)
 
 
-def partition_count(df: DataFrame) -> int | None:
-    """The partitions of a frame; None where a shuffle decides and only running it would tell."""
-    if df._jdf.queryExecution().executedPlan().nodeName() == "AdaptiveSparkPlan":
-        return None
-    return df.rdd.getNumPartitions()
+def partition_count(df: DataFrame) -> int:
+    """The partitions of a frame. Where adaptive execution may still join small ones, the count before that."""
+    plan = df._jdf.queryExecution().executedPlan()
+    planned = plan.initialPlan().outputPartitioning().numPartitions() if plan.nodeName() == "AdaptiveSparkPlan" else 0
+    return planned or df.rdd.getNumPartitions()
+
+
+def tasks_of_last_job(spark: SparkSession, action: Callable[[], object]) -> int | None:
+    """Run an action and return how many tasks its last stage had; None if Spark has forgotten that stage already."""
+    context, tag = spark.sparkContext, f"indexflow-{uuid.uuid4().hex}"
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    tracker = context._jsc.sc().statusTracker()
+    jobs = list(tracker.getJobIdsForTag(tag))
+    job = tracker.getJobInfo(max(jobs)) if jobs else None
+    stage = tracker.getStageInfo(max(job.get().stageIds())) if job is not None and job.isDefined() else None
+    return int(stage.get().numTasks()) if stage is not None and stage.isDefined() else None
 
 
 def partition_profile(df: DataFrame, keys: Sequence[str]) -> DataFrame:

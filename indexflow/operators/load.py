@@ -12,6 +12,12 @@ written the stage checks what could silently lose or hide data:
 * ErrorIfExists fails and Ignore skips when the target exists, and the
   detail records the skip.
 
+Rows go to a new folder of the index, which counts only once it is complete and
+the index's metadata names it. So a load that fails leaves the index as it was,
+readers never see half a load, and loads that append at the same time keep each
+other's rows and columns. An overwrite leaves the folders it replaces in place;
+``sources.store.unused_folders`` lists what may be deleted.
+
 Figures are gathered during the write itself with an observation, so
 reporting them costs no extra job.
 """
@@ -20,16 +26,17 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from indexflow.context import JobContext, StageFailure, mask_options
 from indexflow.functions.documents import drop_reserved, quoted, resolve_columns
 from indexflow.functions.temporal import to_epoch_millis
-from indexflow.operators.distribute import distribute, partition_count
+from indexflow.operators.distribute import distribute, tasks_of_last_job
 from indexflow.sources import store
 from indexflow.sources.index import StageResult, mark_empty_keys, option_map, void_columns
 
@@ -50,7 +57,7 @@ def _same_type(a: DataType, b: DataType) -> bool:
     return strip(json.loads(a.json())) == strip(json.loads(b.json()))
 
 
-def _check_append_schema(existing: StructType, incoming: StructType) -> list:
+def _check_append_schema(existing: StructType, incoming: StructType) -> list[StructField]:
     """Fields of the merged schema; raises ValueError on a changed column type."""
     old = {f.name: f for f in existing.fields}
     changed = [
@@ -95,6 +102,82 @@ def _reads_from(df: DataFrame, target: str) -> bool:
     return False
 
 
+class _Skipped(Exception):
+    """The target exists, and the load was asked to leave it alone then."""
+
+
+def with_part(
+    spark: SparkSession,
+    output: str,
+    meta: store.IndexMeta | None,
+    schema: StructType,
+    format: str,
+    save_mode: str,
+    layout: list[str],
+    folder: str,
+    detail: dict[str, Any],
+) -> store.IndexMeta:
+    """The metadata of an index once ``folder`` holds the rows of a load; raises when the save mode does not allow it."""
+    exists = meta is not None or store.exists(spark, output)
+    if exists and save_mode == "Ignore":
+        raise _Skipped
+    if exists and save_mode == "ErrorIfExists":
+        raise StageFailure(f"index {output!r} already exists (saveMode ErrorIfExists)", detail)
+    if not exists or save_mode == "Overwrite":
+        return store.IndexMeta(format=format, schema_json=schema.json(), partition_by=layout, parts=[folder])
+    refused = f"refusing append into {output!r}:"
+    if meta.kind != "batch" if meta is not None else store.is_stream_owned(spark, output):
+        raise StageFailure(f"refusing batch append into {output!r}: a streaming load owns it", detail)
+    try:
+        fields = _check_append_schema(meta.schema if meta else spark.read.format(format).load(output).schema, schema)
+    except ValueError as exc:
+        raise StageFailure(f"{refused} {exc}", detail) from exc
+    merged = StructType(fields).json()
+    if meta is None:  # files written by something else stay where they are
+        return store.IndexMeta(format=format, schema_json=merged, partition_by=layout, parts=["", folder])
+    if meta.format != format:
+        raise StageFailure(f"{refused} it is stored as {meta.format}, not {format}", detail)
+    if layout and layout != meta.partition_by:
+        raise StageFailure(f"{refused} partitionBy {layout} differs from {meta.partition_by}", detail)
+    missing = [c for c in meta.partition_by if c not in schema.names]
+    if missing:
+        raise StageFailure(f"{refused} the view lacks the partition columns {missing}", detail)
+    return replace(meta, schema_json=merged, parts=[*([""] if meta.parts is None else meta.parts), folder])
+
+
+def stored_form(df: DataFrame, format: str, layout: Sequence[str]) -> DataFrame:
+    """Rows as a file index keeps them: JSON times as numbers, void columns as null text, empty text keys marked."""
+    stored = to_epoch_millis(df) if format.lower() == "json" else df
+    if void := set(void_columns(stored.schema)):
+        stored = stored.select(*[F.lit(None).cast("string").alias(c) if c in void else quoted(c) for c in stored.columns])
+    return mark_empty_keys(stored, layout)
+
+
+def write_part(
+    df: DataFrame,
+    path: str,
+    detail: dict[str, Any],
+    format: str,
+    params: dict[str, Any] | None,
+    save_mode: str,
+    partition_by: Sequence[str],
+) -> None:
+    """Write a frame and record its rows and partitions; a failed write leaves no new folder."""
+    observation = Observation()
+    writer = df.observe(observation, F.count(F.lit(1)).alias("rows")).write.format(format).options(**option_map(params))
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    try:
+        tasks = tasks_of_last_job(df.sparkSession, lambda: writer.mode(save_mode.lower()).save(path))
+    except Exception as exc:
+        if store.is_file_format(format):
+            store.remove_folder(df.sparkSession, path)
+        raise StageFailure(f"load into {detail['output']!r} failed: {exc}", detail) from exc
+    if detail["numPartitions"] is None:
+        detail["numPartitions"] = tasks
+    detail["recordsWritten"] = int(observation.get.get("rows") or 0)
+
+
 def load(
     spark: SparkSession,
     input_view: str,
@@ -114,6 +197,8 @@ def load(
     version_column: str | None = None,
     trigger: dict[str, Any] | None = None,
     state_partitions: int | None = None,
+    distinct_by: Sequence[str] = (),
+    keep_seconds: float = 3600.0,
     name: str | None = None,
     description: str | None = None,
 ) -> StageResult:
@@ -123,7 +208,9 @@ def load(
     batch job the rows are repartitioned on request and written with
     ``save_mode``; in a streaming job a query is started with
     ``output_mode`` and returned in ``StageResult.query`` (``save_mode``,
-    ``num_partitions`` and ``partition_by`` do not apply to streams).
+    ``num_partitions`` and ``partition_by`` do not apply to streams). A stream
+    loads only the first of the rows that agree in the columns ``distinct_by``, and
+    removes results that it replaced (in Complete mode) after ``keep_seconds``.
 
     With ``partition_by`` alone, several tasks write a key value with many
     rows. With ``num_partitions`` too, one task writes all rows of a key value
@@ -133,8 +220,8 @@ def load(
 
     Returns the frame that was written (after the drop and the
     repartition) and the stage detail: ``drop``, ``numPartitions``,
-    ``recordsWritten`` and ``skipped`` for batches. ``numPartitions`` is None
-    where a shuffle without a requested count decides.  Every failure is raised
+    ``recordsWritten`` and ``skipped`` for batches. Without a requested count,
+    ``numPartitions`` is the number of tasks that wrote.  Every failure is raised
     as :class:`StageFailure` with the detail attached.
     """
     detail: dict[str, Any] = {
@@ -181,6 +268,8 @@ def load(
                 trigger=trigger,
                 query_name=name,
                 state_partitions=state_partitions,
+                distinct_by=distinct_by,
+                keep_seconds=keep_seconds,
             )
         except StageFailure as exc:
             exc.detail = {**detail, **exc.detail}
@@ -194,72 +283,33 @@ def load(
         to_write = distribute(df, num_partitions, partition_by, key_spread, hot_key_share, split_large=True)
     except ValueError as exc:
         raise StageFailure(str(exc), detail) from exc
-    detail["numPartitions"] = partition_count(to_write) if num_partitions is None else num_partitions
+    detail["numPartitions"] = num_partitions  # without a count, the write tells
     detail["skipped"] = False
 
-    file_backed = store.is_file_format(format)
-    meta = None
-    if file_backed:
-        target = store.qualify(spark, output)
-        exists = store.exists(spark, output)
-        meta = store.read_meta(spark, output) if exists else None
-        if exists and save_mode == "Ignore":
-            detail["skipped"] = True
-            detail["recordsWritten"] = 0
-            return StageResult(to_write, detail)
-        if exists and save_mode == "ErrorIfExists":
-            raise StageFailure(f"index {output!r} already exists (saveMode ErrorIfExists)", detail)
-        if save_mode == "Overwrite" and exists and _reads_from(df, target):
-            raise StageFailure(f"refusing to overwrite {output!r}: the input reads from it", detail)
-        fields = list(to_write.schema.fields)
+    if not store.is_file_format(format):
+        write_part(to_write, output, detail, format, params, save_mode, partition_by)
+        return StageResult(to_write, detail)
+
+    if save_mode == "Overwrite" and store.exists(spark, output) and _reads_from(df, store.qualify(spark, output)):
+        raise StageFailure(f"refusing to overwrite {output!r}: the input reads from it", detail)
+    try:
         layout = resolve_columns(to_write, list(partition_by or []))
-        if save_mode == "Append" and exists:
-            if store.is_stream_owned(spark, output) or (meta is not None and meta.kind != "batch"):
-                raise StageFailure(f"refusing batch append into {output!r}: a streaming load owns it", detail)
-            existing = meta.schema if meta else spark.read.format(format).load(output).schema
-            try:
-                fields = _check_append_schema(existing, to_write.schema)
-            except ValueError as exc:
-                raise StageFailure(f"refusing append into {output!r}: {exc}", detail) from exc
-            if meta is not None:
-                if meta.format != format.lower():
-                    raise StageFailure(
-                        f"refusing append into {output!r}: it is stored as {meta.format}, not {format.lower()}", detail
-                    )
-                if layout and layout != meta.partition_by:
-                    raise StageFailure(
-                        f"refusing append into {output!r}: partitionBy {layout} differs from {meta.partition_by}", detail
-                    )
-                layout = layout or list(meta.partition_by)
-        try:
-            layout = resolve_columns(to_write, layout)
-        except ValueError as exc:
-            raise StageFailure(f"partitionBy: {exc}", detail) from exc
+    except ValueError as exc:
+        raise StageFailure(f"partitionBy: {exc}", detail) from exc
+    folder = store.new_folder()
+
+    def changed(meta: store.IndexMeta | None) -> store.IndexMeta:
+        return with_part(spark, output, meta, to_write.schema, format.lower(), save_mode, layout, folder, detail)
 
-    observation = Observation()
-    stored = to_epoch_millis(to_write) if format.lower() == "json" else to_write
-    if file_backed and void_columns(stored.schema):
-        # File formats cannot store the void type; such columns are stored as null text.
-        void = set(void_columns(stored.schema))
-        stored = stored.select(*[F.lit(None).cast("string").alias(c) if c in void else quoted(c)
-                                 for c in stored.columns])
-    if file_backed:
-        stored = mark_empty_keys(stored, layout)
-    observed = stored.observe(observation, F.count(F.lit(1)).alias("rows"))
-    writer = observed.write.format(format).options(**option_map(params)).mode(save_mode.lower())
-    if file_backed and layout:
-        writer = writer.partitionBy(*layout)
-    elif partition_by:
-        writer = writer.partitionBy(*partition_by)
     try:
-        writer.save(output)
-    except Exception as exc:
-        raise StageFailure(f"load into {output!r} failed: {exc}", detail) from exc
-    detail["recordsWritten"] = int(observation.get.get("rows") or 0)
-    if file_backed:
-        store.write_meta(
-            spark,
-            output,
-            store.IndexMeta(format=format.lower(), schema_json=StructType(fields).json(), partition_by=layout),
-        )
+        planned = changed(store.read_meta(spark, output))
+        stored = stored_form(to_write, format, planned.partition_by)
+        write_part(stored, f"{output.rstrip('/')}/{folder}", detail, format, params, "Append", planned.partition_by)
+        try:
+            store.commit(spark, output, changed)
+        except Exception:
+            store.remove_folder(spark, f"{output.rstrip('/')}/{folder}")
+            raise
+    except _Skipped:
+        detail["skipped"], detail["recordsWritten"] = True, 0
     return StageResult(to_write, detail)

@@ -18,6 +18,7 @@ from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from indexflow.context import ConfigErrors, JobContext
 from indexflow.operators.load import load
@@ -38,21 +39,47 @@ class JobRun:
     def last(self) -> StageResult | None:
         return self.results[-1][1] if self.results else None
 
-
-def _stages(config: Any) -> list[dict]:
-    return config["stages"] if isinstance(config, dict) else list(config)
-
-
-def _unkeyed_updates(stages: list[dict], context: JobContext, format: str) -> list[tuple[int, str, str]]:
-    """Update-mode loads of a streaming job that do not name the key of their result."""
-    return [
-        (pos, stage["name"], "missing:params.keyColumns")
-        for pos, stage in enumerate(stages)
-        if context.streaming and stage["type"] == rules.LOAD and stage.get("outputMode") == "Update"
-        and context.environment in (stage.get("environments") or [])
-        and store.is_file_format((stage.get("params") or {}).get("format", format))
-        and not (stage.get("params") or {}).get("keyColumns")
-    ]
+    @property
+    def queries(self) -> list[StreamingQuery]:
+        """The streaming queries that the job started."""
+        return [result.query for _, result in self.results if result.query is not None]
+
+    def stop(self) -> None:
+        """Stop all streaming queries of the job."""
+        for query in self.queries:
+            query.stop()
+
+    def finish(self) -> None:
+        """Wait until all queries have processed the input that is there, then stop them; any failure stops them all."""
+        try:
+            for query in self.queries:
+                query.processAllAvailable()
+        finally:
+            self.stop()
+
+
+def _unkeyed_updates(text: str, context: JobContext, format: str) -> list[tuple[int, str, str]]:
+    """Update-mode loads of a streaming job that do not name the key of their result.
+
+    The text may have any other error too; a part that is not what it should be
+    is reported elsewhere and passed over here.
+    """
+    try:
+        config = json.loads(text)
+    except ValueError:
+        return []
+    stages = config.get("stages") if isinstance(config, dict) else None
+    errors = []
+    for pos, stage in enumerate(stages if context.streaming and isinstance(stages, list) else []):
+        if not isinstance(stage, dict) or stage.get("type") != rules.LOAD or stage.get("outputMode") != "Update":
+            continue
+        params = stage["params"] if isinstance(stage.get("params"), dict) else {}
+        runs = isinstance(stage.get("environments"), list) and context.environment in stage["environments"]
+        keys = str(params.get("keyColumns") or "").replace(",", " ").split()
+        if runs and store.is_file_format(str(params.get("format", format))) and not keys:
+            name = stage.get("name")
+            errors.append((pos, name if isinstance(name, str) else rules.UNNAMED, "missing:params.keyColumns"))
+    return errors
 
 
 def run_job(
@@ -61,14 +88,26 @@ def run_job(
     context: JobContext = JobContext(),
     format: str = "parquet",
 ) -> JobRun:
-    """Validate and run a stage list; indexes use ``format`` unless a stage's params name another."""
-    errors = config_errors(spark, config if isinstance(config, (dict, str)) else {"stages": list(config)})
+    """Validate and run a stage list; indexes use ``format`` unless a stage's params name another.
+
+    In a streaming job every load starts a query; ``JobRun.finish`` or ``stop`` ends
+    them all. When a stage fails, the queries started before it are stopped.
+    """
+    text = config if isinstance(config, str) else json.dumps(config if isinstance(config, dict) else {"stages": list(config)})
+    errors = config_errors(spark, text) + _unkeyed_updates(text, context, format)
     if errors:
-        raise ConfigErrors(errors)
-    stages = _stages(json.loads(config) if isinstance(config, str) else config)
-    if errors := _unkeyed_updates(stages, context, format):
-        raise ConfigErrors(errors)
+        raise ConfigErrors(sorted(errors, key=lambda e: -1 if e[0] is None else e[0]))
     run = JobRun()
+    try:
+        _run_stages(spark, json.loads(text)["stages"], context, format, run)
+    except Exception:
+        run.stop()
+        raise
+    return run
+
+
+def _run_stages(spark: SparkSession, stages: list[dict], context: JobContext, format: str, run: JobRun) -> None:
+    """Run the stages of a checked list in order, adding their results to ``run``."""
     for pos, stage in enumerate(stages):
         if context.environment not in (stage.get("environments") or []):
             run.skipped.append(pos)
@@ -102,4 +141,3 @@ def run_job(
             )
         result.detail["stagePos"] = pos
         run.results.append((pos, result))
-    return run

@@ -135,6 +135,33 @@ def view_lineage(configs: DataFrame, id_column: str = "config_id", text_column:
     return with_stages.select(F.col(id_column), F.inline(linked))
 
 
+def index_links(configs: DataFrame, id_column: str = "config_id", text_column: str = "config_text") -> DataFrame:
+    """Per load stage of every valid list that an earlier extract feeds: the index read and the index written.
+
+    The latest earlier extract that publishes the load's input view counts.
+    """
+    valid = valid_configs(configs.select(id_column, text_column), text_column)
+    described = F.transform(
+        F.col("stages"),
+        lambda s: F.struct(
+            s["pos"].alias("pos"),
+            s["type"].alias("type"),
+            F.coalesce(text_value(_entry(s["m"], "outputView")), text_value(_entry(s["m"], "inputView"))).alias("view"),
+            F.coalesce(text_value(_entry(s["m"], "input")), text_value(_entry(s["m"], "output"))).alias("index"),
+        ),
+    )
+    linked = F.transform(
+        F.filter(F.col("d"), lambda x: x["type"] == rules.LOAD),
+        lambda ld: F.struct(
+            F.array_max(
+                F.filter(F.col("d"), lambda x: (x["type"] == rules.EXTRACT) & (x["pos"] < ld["pos"]) & (x["view"] == ld["view"]))
+            )["index"].alias("index_name"),
+            ld["index"].alias("affected_index"),
+        ),
+    )
+    return valid.select(described.alias("d")).select(F.inline(linked)).where("index_name is not null")
+
+
 def catalog_problems(catalog: DataFrame) -> DataFrame:
     """Every stored load setting of the index catalog that a load stage would reject or mishandle."""
     keys = F.json_object_keys(F.col("params_json"))

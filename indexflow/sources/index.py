@@ -9,11 +9,13 @@ the result in a stage detail.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, NullType, StringType, StructField, StructType
@@ -85,6 +87,44 @@ def unmark_empty_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.withColumns({k: plain(quoted(k)) for k in _text_keys(df, keys)})
 
 
+def _batch_rows(
+    spark: SparkSession, location: str, meta: store.IndexMeta, storage: StructType, options: dict[str, str]
+) -> DataFrame:
+    """The rows of all parts of a batch-written index, without the documents removed from a part later."""
+    root = location.rstrip("/")
+    if meta.parts is None:
+        return spark.read.format(meta.format).options(**options).schema(storage).load(location)
+    columns = [quoted(c) for c in storage.names]
+    scan = spark.read.format(meta.format).options(**options).option("basePath", f"{root}/{store.DATA_FOLDER}").schema(StructType([*storage.fields, StructField(store.PART_COLUMN, StringType())]))
+
+    def load(parts: list[str]) -> DataFrame:
+        """One scan of the folders of loads, beside one of files that were there before (the part without a name)."""
+        named = [f"{root}/{part}" for part in parts if part]
+        scans = [scan.load(named)] if named else []
+        if "" in parts:
+            scans.append(spark.read.format(meta.format).options(**options).schema(storage).load(location))
+        return reduce(DataFrame.union, [s.select(columns) for s in scans])
+
+    if not meta.removed:
+        return load(meta.parts)
+    # Removal k takes its keys from the parts before its bound, so each part is subject to all removals from one on.
+    bounds = [bound for _, bound in meta.removed]
+    first = [next((k for k, bound in enumerate(bounds) if bound > i), len(bounds)) for i in range(len(meta.parts))]
+    groups = {k: [p for p, f in zip(meta.parts, first, strict=True) if f == k] for k in sorted(set(first))}
+    keys = StructType([storage[c] for c in meta.key])
+    tag = uuid.uuid4().hex  # keeps the helper columns apart from any column of the index
+    names = [f"{c}_{tag}" for c in (*map(str, range(len(meta.key))), "removal")]
+    removals = reduce(DataFrame.union, (
+        spark.read.schema(keys).parquet(f"{root}/{folder}").withColumn(names[-1], F.lit(k)) for k, (folder, _) in enumerate(meta.removed)))
+    removed = removals.toDF(*names).groupBy(*names[:-1]).agg(F.max(names[-1]).alias(names[-1]))
+    same = reduce(Column.__and__, (quoted(c).eqNullSafe(F.col(n)) for c, n in zip(meta.key, names, strict=False)))
+    kept = []
+    for k, parts in groups.items():
+        rows = load(parts)
+        kept.append(rows if k == len(bounds) else rows.join(removed, same & (F.col(names[-1]) >= k), "left_anti"))
+    return reduce(DataFrame.union, kept)
+
+
 def read_index(
     spark: SparkSession,
     location: str,
@@ -111,9 +151,9 @@ def read_index(
 
     schema = meta.schema
     storage = without_void(stored_schema(schema) if meta.format == "json" else schema)
-    reader = spark.read.format(meta.format).options(**options)
     if meta.format == "json":
-        reader = reader.option("mode", "FAILFAST")  # a damaged document is an error, not a row of nulls
+        options["mode"] = "FAILFAST"  # a damaged document is an error, not a row of nulls
+    reader = spark.read.format(meta.format).options(**options)
     if meta.kind == "complete":
         if meta.committed_result is None:
             return spark.createDataFrame([], schema)
@@ -122,7 +162,8 @@ def read_index(
         with_batch = StructType(storage.fields + [StructField(BATCH_COLUMN, LongType(), True)])
         df = reader.schema(with_batch).load(location)
     else:
-        df = unmark_empty_keys(reader.schema(storage).load(location), meta.partition_by)
+        df = reader.schema(storage).load(location) if meta.kind == "append" else _batch_rows(spark, location, meta, storage, options)
+        df = unmark_empty_keys(df, meta.partition_by)
     if meta.format == "json":
         df = from_epoch_millis(df, schema)
     columns = [f.name for f in schema.fields]
@@ -135,6 +176,35 @@ def read_index(
     return df.select(*[F.lit(None).alias(c) if c in void else quoted(c) for c in columns])
 
 
+def read_matching(
+    spark: SparkSession,
+    pattern: str,
+    format: str = "parquet",
+    params: dict[str, Any] | None = None,
+    index_column: str | None = None,
+) -> DataFrame:
+    """All indexes whose names match, as one frame: ``*`` in the last part of ``pattern`` stands for any text.
+
+    A column that an index lacks is null in its rows; one that several have must
+    have one type. ``index_column`` adds the name of the index that holds each row.
+    """
+    found = store.matching(spark, pattern)
+    if not found:
+        raise ValueError(f"no index matches {pattern!r}")
+    frames = [read_index(spark, location, format, params) for location in found]
+    types: dict[str, tuple[str, str]] = {}
+    for location, frame in zip(found, frames, strict=True):
+        for name, type_name in frame.dtypes:
+            other, seen = types.setdefault(name, (location, type_name))
+            if seen != type_name:
+                raise ValueError(f"column {name!r} is {seen} in {other!r} but {type_name} in {location!r}")
+    if index_column:
+        if index_column in types:
+            raise ValueError(f"the indexes have a column {index_column!r} of their own")
+        frames = [f.withColumn(index_column, F.lit(location.rsplit("/", 1)[1])) for f, location in zip(frames, found, strict=True)]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
 def publish_view(df: DataFrame, view: str, immutable: bool) -> None:
     """Publish ``df`` as a temporary view; with ``immutable`` a taken name is an error."""
     if immutable:
@@ -153,6 +223,7 @@ def extract(
     num_partitions: int | None = None,
     partition_by: Sequence[str] = (),
     persist: bool = False,
+    index_column: str | None = None,
     context: JobContext = JobContext(),
     name: str | None = None,
     description: str | None = None,
@@ -162,13 +233,14 @@ def extract(
     Reads the whole index lazily with its own schema (nothing is dropped,
     ``_index`` included), repartitions on request, publishes the result as
     ``output_view``, and with ``persist`` caches it at the job's storage
-    level and counts it at once.  In a streaming job the store is not read:
+    level and counts it at once.  ``*`` in the name of the index extracts all that
+    match (see :func:`read_matching`).  In a streaming job the store is not read:
     the result is an empty table with no columns.
 
     The detail holds ``input``, ``outputView``, masked ``params`` and the
-    metrics ``inputFiles``, ``outputColumns``, ``numPartitions`` (None where a
-    shuffle decides and the result is not persisted) and, when persisted,
-    ``records``.  Any failure is raised as :class:`StageFailure`
+    metrics ``inputFiles``, ``outputColumns``, ``numPartitions`` and, when persisted,
+    ``records``.  Where adaptive execution may still join partitions and the result is not
+    persisted, ``numPartitions`` is the planned count.  Any failure is raised as :class:`StageFailure`
     carrying that detail, and then nothing is published.
     """
     detail: dict[str, Any] = {
@@ -185,7 +257,8 @@ def extract(
         if context.streaming:
             df = spark.range(0).select()
         else:
-            df = read_index(spark, input, format, params)
+            several = store.is_file_format(format) and "*" in input.rstrip("/").rsplit("/", 1)[-1]
+            df = read_matching(spark, input, format, params, index_column) if several else read_index(spark, input, format, params)
             df = distribute(df, num_partitions, partition_by)
         detail["inputFiles"] = len(df._jdf.inputFiles()) if not context.streaming else 0
         detail["outputColumns"] = len(df.columns)
@@ -199,8 +272,8 @@ def extract(
             detail["numPartitions"] = partition_count(df)
         if output_view:
             publish_view(df, output_view, context.immutable_views)
-    except StageFailure:
-        raise
     except Exception as exc:  # rethrown with the stage detail
+        if persist and "records" in detail:
+            df.unpersist()
         raise StageFailure(f"extract of {input!r} failed: {exc}", detail) from exc
     return StageResult(df, detail)

@@ -6,7 +6,10 @@ cluster connector, for instance) is handed to Spark as is.
 
 For the built-in formats small metadata files, ``_index_meta.N.json``, are kept
 inside the index folder; each change adds a file with the next number, and the highest holds.  Spark's file readers skip names starting with an
-underscore, so the file never shows up as data.  It records what file
+underscore, so the file never shows up as data.  A batch load writes its rows to
+a new folder under ``_data``, and the metadata file it then adds names the folders
+that make up the index: readers see the index as it was before or after a load,
+and a load that fails changes nothing.  The metadata also records what file
 layouts lose:
 
 * the schema and column order (partition columns move to the end, text keys
@@ -25,7 +28,9 @@ from __future__ import annotations
 
 import json
 import re
+import threading
 import uuid
+from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import SparkSession
@@ -33,6 +38,9 @@ from pyspark.sql.types import StructType
 
 META_FILE = re.compile(r"_index_meta\.(\d+)\.json")
 STREAM_LOG = "_spark_metadata"
+DATA_FOLDER = "_data"
+REMOVED_FOLDER = "_removed"
+PART_COLUMN = "indexflow_part"  # folders of one load look like a partition, so that Spark reads several in one scan
 FILE_FORMATS = ("parquet", "json", "orc", "csv", "text", "avro")
 
 
@@ -49,6 +57,9 @@ class IndexMeta:
     committed_batch: int | None = None
     committed_result: str | None = None  # folder of the result that holds, in complete mode
     checkpoint: str | None = None  # where the streaming load that owns the index keeps its progress
+    parts: list[str] | None = None  # folders with the rows of a batch index; None is the index folder itself
+    # Removed documents: a folder with their keys, and of how many of the first parts they are removed.
+    removed: list[tuple[str, int]] = field(default_factory=list)
 
     @property
     def schema(self) -> StructType:
@@ -80,9 +91,63 @@ def qualify(spark: SparkSession, location: str) -> str:
 
 
 def exists(spark: SparkSession, location: str) -> bool:
-    """True when the index location exists, even if it holds no rows."""
+    """True when the index location exists, even if it holds no rows; not when only unfinished loads left folders there."""
     fs, path, _ = _hadoop(spark, location)
-    return bool(fs.exists(path))
+    if not fs.exists(path):
+        return False
+    entries = fs.listStatusIterator(path)
+    empty = True
+    while entries.hasNext():
+        empty = False
+        if entries.next().getPath().getName() not in (DATA_FOLDER, REMOVED_FOLDER):
+            return True
+    return empty
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders whose whole name matches the last part of ``pattern``, in name order; ``*`` stands for any text."""
+    parent, name = pattern.rstrip("/").rsplit("/", 1)
+    wanted = re.compile(".*".join(map(re.escape, name.split("*"))), re.DOTALL)
+    fs, path, _ = _hadoop(spark, parent)
+    if not fs.exists(path):
+        return []
+    entries, found = fs.listStatusIterator(path), []
+    while entries.hasNext():
+        entry = entries.next()
+        if entry.isDirectory() and wanted.fullmatch(entry.getPath().getName()):
+            found.append(f"{parent}/{entry.getPath().getName()}")
+    return sorted(found)
+
+
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder.  Callers pass only folders they wrote themselves."""
+    fs, path, jvm = _hadoop(spark, source)
+    new = jvm.org.apache.hadoop.fs.Path(target)
+    fs.mkdirs(new.getParent())
+    if not fs.rename(path, new):
+        raise OSError(f"could not move {source!r} to {target!r}")
+
+
+def new_folder(kind: str = DATA_FOLDER) -> str:
+    """A new folder name inside an index, for the rows or the removed keys of one load."""
+    return f"{kind}/{PART_COLUMN}={uuid.uuid4().hex}"
+
+
+def unused_folders(spark: SparkSession, location: str) -> list[str]:
+    """Folders that the index no longer names: replaced by an overwrite or a later result, or of loads that never finished.
+
+    Nothing removes them, because a reader may still use them and a running load
+    has not been named yet. Delete those that are older than any running job.
+    """
+    meta = read_meta(spark, location)
+    used = {*(meta.parts or []), *(folder for folder, _ in meta.removed), meta.committed_result} if meta is not None else set()
+    fs, _, jvm = _hadoop(spark, location)
+    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{location.rstrip('/')}/{{{DATA_FOLDER},{REMOVED_FOLDER}}}/*")) or []
+    names = [f"{f.getPath().getParent().getName()}/{f.getPath().getName()}" for f in found]
+    if meta is not None and meta.kind == "complete":
+        results = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{location.rstrip('/')}/batch_id=*")) or []
+        names += [f.getPath().getName() for f in results]
+    return [f"{location.rstrip('/')}/{name}" for name in names if name not in used]
 
 
 def is_stream_owned(spark: SparkSession, location: str) -> bool:
@@ -146,29 +211,49 @@ def read_meta(spark: SparkSession, location: str) -> IndexMeta | None:
     whole version, whatever is written meanwhile.
     """
     files = _meta_files(spark, location)
-    if not files:
-        return None
-    fs, path, jvm = _hadoop(spark, f"{location.rstrip('/')}/{files[max(files)]}")
+    return _read_number(spark, location, max(files)) if files else None
+
+
+def _read_number(spark: SparkSession, location: str, number: int) -> IndexMeta:
+    fs, path, jvm = _hadoop(spark, f"{location.rstrip('/')}/_index_meta.{number}.json")
     return IndexMeta.from_text(_read_text(fs, path, jvm))
 
 
-def write_meta(spark: SparkSession, location: str, meta: IndexMeta) -> None:
-    """Add a metadata file that holds from now on.
+# Local file systems replace an existing file on rename; this keeps the loads of one process apart.
+_COMMITS = threading.Lock()
 
-    The content goes to a hidden temporary file, which is then renamed to the
-    next number. If another writer took that number, the one after it is tried.
-    """
+
+def _add_meta(spark: SparkSession, location: str, number: int, meta: IndexMeta) -> bool:
+    """Write a metadata file under a number; False if another writer took it."""
     fs, _, jvm = _hadoop(spark, location)
     path = jvm.org.apache.hadoop.fs.Path
     root = location.rstrip("/")
-    temporary = path(f"{root}/_{uuid.uuid4().hex}.tmp")
+    temporary, target = path(f"{root}/_{uuid.uuid4().hex}.tmp"), path(f"{root}/_index_meta.{number}.json")
     out = fs.create(temporary, True)
     try:
         out.write(bytearray(meta.to_text().encode("utf-8")))
     finally:
         out.close()
-    number = max(_meta_files(spark, location), default=0) + 1
-    while fs.exists(path(f"{root}/_index_meta.{number}.json")) or not fs.rename(
-        temporary, path(f"{root}/_index_meta.{number}.json")
-    ):
-        number += 1
+    with _COMMITS:
+        if not fs.exists(target) and fs.rename(temporary, target):
+            return True
+    fs.delete(temporary, False)
+    return False
+
+
+def commit(spark: SparkSession, location: str, change: Callable[[IndexMeta | None], IndexMeta]) -> str:
+    """Add the metadata that ``change`` makes of the latest, and return the name of its file.
+
+    If another writer adds a file in between, ``change`` is asked again with that
+    one, so loads that run at the same time build on each other. The file system
+    must refuse to rename onto an existing file, as HDFS does.
+    """
+    while True:
+        number = max(_meta_files(spark, location), default=0)
+        if _add_meta(spark, location, number + 1, change(_read_number(spark, location, number) if number else None)):
+            return f"_index_meta.{number + 1}.json"
+
+
+def write_meta(spark: SparkSession, location: str, meta: IndexMeta) -> str:
+    """Add a metadata file that holds from now on, whatever held before."""
+    return commit(spark, location, lambda _: meta)

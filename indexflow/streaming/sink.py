@@ -12,8 +12,8 @@
 * **Complete** writes the whole result of each micro-batch into a folder of
   its own, also when a batch is replayed, and only then points the index at it,
   so a reader always sees one full result, never a mix of an older and a newer
-  one. A running query removes the results it wrote itself once they have been
-  replaced for ``RESULT_SECONDS``, so a reader still on one can finish.
+  one. A running query removes the results it wrote itself, and their metadata, once
+  they have been replaced for ``keep_seconds``, so a reader still on one can finish.
 
 Aggregate state lives in the checkpoint, by default in a hidden folder of the
 index, so a restart finds it again. The index remembers its checkpoint: from
@@ -37,8 +37,8 @@ from indexflow.functions.temporal import to_epoch_millis
 from indexflow.sources import store
 from indexflow.sources.index import BATCH_COLUMN, option_map
 
-# How long a replaced Complete-mode result stays for readers that still use it.
-RESULT_SECONDS = 3600
+# How long a replaced Complete-mode result stays for readers that still use it, unless a load says otherwise.
+KEEP_SECONDS = 3600.0
 # The name under which each micro-batch reports the rows it wrote.
 WRITTEN = "written"
 
@@ -80,9 +80,16 @@ def start_stream_load(
     trigger: dict[str, Any] | None = None,
     query_name: str | None = None,
     state_partitions: int | None = None,
+    distinct_by: Sequence[str] = (),
+    keep_seconds: float = KEEP_SECONDS,
 ) -> StreamingQuery:
     """Start a streaming load of ``df`` into ``output`` and return the running query.
 
+    With ``distinct_by``, of all rows that agree in these columns only the first to
+    arrive is loaded, however late the others come. The checkpoint keeps every
+    value seen, so copies are recognised after a restart too, and its size grows
+    with the number of distinct values.
+
     ``state_partitions`` sets how many partitions hold the aggregate state of
     an Update or Complete load.  A query fixes that number when it first
     starts (the checkpoint keeps it for restarts), so it is set on the
@@ -100,6 +107,8 @@ def start_stream_load(
             writer = writer.queryName(query_name)
         return _apply_trigger(writer, trigger).start(output)
 
+    if distinct_by:
+        df = df.dropDuplicates(list(distinct_by))
     meta = _guard_target(spark, output, kind)
     place = store.qualify(spark, checkpoint)
     if meta is not None and meta.checkpoint not in (None, place):
@@ -123,8 +132,8 @@ def start_stream_load(
         writer = stored.writeStream.format(fmt).options(**options).outputMode("append")
     else:
         root = output.rstrip("/")
-        replaced: list[tuple[float, str]] = []  # results this query wrote, and since when another one holds
-        mine: list[str] = []  # the result it wrote last
+        replaced: list[tuple[float, str]] = []  # what this query wrote, and since when something else holds
+        mine: list[str] = []  # the result it wrote last, and its metadata file
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
             folder = f"{BATCH_COLUMN}={batch_id}"
@@ -133,12 +142,11 @@ def start_stream_load(
             batch.write.format(fmt).options(**options).mode("overwrite").save(f"{root}/{folder}")
             if kind == "complete":
                 new_meta.committed_batch, new_meta.committed_result = int(batch_id), folder
-                store.write_meta(batch.sparkSession, output, new_meta)
-                while replaced and replaced[0][0] < time.monotonic() - RESULT_SECONDS:
+                name = store.write_meta(batch.sparkSession, output, new_meta)
+                while replaced and replaced[0][0] < time.monotonic() - keep_seconds:
                     store.remove_folder(batch.sparkSession, replaced.pop(0)[1])
-                if mine:
-                    replaced.append((time.monotonic(), mine.pop()))
-                mine.append(f"{root}/{folder}")
+                replaced.extend((time.monotonic(), path) for path in mine)
+                mine[:] = [f"{root}/{folder}", f"{root}/{name}"]
 
         writer = stored.writeStream.outputMode(kind).foreachBatch(write_batch)
     writer = writer.option("checkpointLocation", checkpoint)

@@ -2,11 +2,15 @@
 
 import datetime as dt
 import os
+import threading
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 import pytest
 from pyspark.sql import functions as F
 
 from indexflow import JobContext, StageFailure, extract, load, read_index
+from indexflow.sources import store
 
 UTC = dt.timezone.utc
 SCHEMA = "id int, _index string, key string, ts timestamp, day date, nested struct<_index:int, at:timestamp>"
@@ -32,6 +36,11 @@ def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
+def _files(df):
+    """The files a frame reads, as local paths."""
+    return ["/" + f.removeprefix("file:").lstrip("/") for f in df.inputFiles()]
+
+
 def _without_reserved(spark, view):
     return spark.table(view).drop("_index")
 
@@ -47,9 +56,9 @@ def test_overwrite_default_and_readback(spark, view, workdir):
 
 def test_partitioned_text_keys_keep_type_and_order(spark, view, workdir):
     load(spark, view, f"{workdir}/t", partition_by=["key"], num_partitions=3)
-    folders = sorted(os.listdir(f"{workdir}/t"))
-    assert "key=007" in folders and "key= 12" in folders and "key=__HIVE_DEFAULT_PARTITION__" in folders
     back = read_index(spark, f"{workdir}/t")
+    folders = {unquote(f).split("/")[-2] for f in _files(back)}
+    assert {"key=007", "key= 12", "key=__HIVE_DEFAULT_PARTITION__"} <= folders
     assert back.columns == ["id", "key", "ts", "day", "nested"]
     assert _rows(back) == _rows(_without_reserved(spark, view))
 
@@ -101,7 +110,7 @@ def test_append_schema_drift(spark, view, workdir):
 
 def test_json_index_stores_millis(spark, view, workdir):
     load(spark, view, f"{workdir}/t", format="json")
-    raw = spark.read.text(f"{workdir}/t").collect()
+    raw = spark.read.text(_files(read_index(spark, f"{workdir}/t"))).collect()
     assert any('"ts":-631151999999' in r.value for r in raw)  # 1950-01-01 00:00:00.0015 floored
     back = read_index(spark, f"{workdir}/t")
     expected = _without_reserved(spark, view).select(
@@ -154,6 +163,11 @@ def test_extract_views_and_metrics(spark, view, workdir):
     with pytest.raises(StageFailure):
         extract(spark, f"{workdir}/missing", "ext_missing")
     assert not spark.catalog.tableExists("ext_missing")
+    # A persisted extract that cannot be published is not left in the cache.
+    cached = spark.sparkContext._jsc.getPersistentRDDs().size()
+    with pytest.raises(StageFailure):
+        extract(spark, f"{workdir}/t", "ext_v", persist=True, partition_by=["id"], context=JobContext(immutable_views=True))
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == cached
 
 
 def test_streaming_extract_is_empty(spark, workdir):
@@ -166,7 +180,7 @@ def test_secret_options_masked(spark, view, workdir):
     # The credential value is made up for the test.
     r = load(spark, view, f"{workdir}/t", params={"compression": "gzip", "net.http.auth.pass": "made-up"})
     assert r.detail["params"] == {"compression": "gzip", "net.http.auth.pass": "***"}
-    assert all(f.endswith(".gz.parquet") for f in os.listdir(f"{workdir}/t") if f.startswith("part-"))
+    assert all(f.endswith(".gz.parquet") for f in _files(read_index(spark, f"{workdir}/t")))
 
 
 def test_key_spread_splits_a_hot_key(spark, workdir):
@@ -179,7 +193,7 @@ def test_key_spread_splits_a_hot_key(spark, workdir):
     spread = partition_profile(distribute(spark.table("hot_rows"), 16, ["k"], key_spread=4), ["k"])
     assert 2 <= spread.where("k = 'hot'").first().n_partitions <= 4
     load(spark, "hot_rows", f"{workdir}/t", partition_by=["k"], num_partitions=16, key_spread=4)
-    files = [f for f in os.listdir(f"{workdir}/t/k=hot") if f.startswith("part-")]
+    files = [f for f in _files(read_index(spark, f"{workdir}/t")) if "/k=hot/" in f]
     assert 2 <= len(files) <= 4
     assert _rows(read_index(spark, f"{workdir}/t")) == _rows(spark.table("hot_rows"))
 
@@ -191,25 +205,79 @@ def test_append_in_another_format_refused(spark, view, workdir):
     assert read_index(spark, f"{workdir}/t").count() == 5
 
 
-def test_every_type_round_trips(spark, workdir):
-    # Made-up parcels, with a column of each type a loader meets and one that is all null and has no type.
-    from decimal import Decimal
-
+@pytest.mark.parametrize("format", ["parquet", "json"])
+def test_nested_and_small_types_round_trip(spark, workdir, format):
+    # Made-up sensor messages.
+    schema = ("raw binary, level tinyint, port smallint, gain float, labels map<string,string>, "
+              "readings array<struct<at:timestamp, values:array<double>>>, span map<string,array<date>>")
+    moment = dt.datetime(2024, 2, 29, 23, 59, 59, 123000, tzinfo=UTC)
     rows = [
-        (1, False, dt.date(1999, 2, 3), Decimal("0.000000000000000001"), -0.5, 2**40, "a\tb \"c\"", "07:00:00",
-         dt.datetime(2021, 6, 1, 0, 0, 1, tzinfo=UTC)),
-        (2, True, dt.date(2024, 2, 29), Decimal("-99.75"), 1e300, -7, "", None, dt.datetime(1970, 1, 1, tzinfo=UTC)),
+        (bytearray(range(256)), -128, 32767, 0.1, {"b": "", "a": None}, [(moment, [1.5, None]), (None, []), None], {"x": [dt.date(1900, 1, 1), None]}),
+        (bytearray(), 127, -32768, float("inf"), {}, [], {}),
+        (None,) * 7,
     ]
-    df = spark.createDataFrame(rows, "parcel int, sent boolean, posted date, price decimal(38,18), weight double, "
-                                     "code bigint, remark string, pickup string, seen timestamp").withColumn("gone", F.lit(None))
-    df.createOrReplaceTempView("parcels")
-    for fmt in ("parquet", "json"):
-        load(spark, "parcels", f"{workdir}/{fmt}", format=fmt)
-        back = read_index(spark, f"{workdir}/{fmt}")
-        assert back.schema.simpleString() == df.schema.simpleString()
-        assert _rows(back) == _rows(df)
-    raw = spark.read.text(f"{workdir}/json").collect()
-    assert any('"posted":918000000000' in r.value and '"seen":1622505601000' in r.value for r in raw)
+    df = spark.createDataFrame(rows, schema)
+    df.createOrReplaceTempView("messages")
+    load(spark, "messages", f"{workdir}/t", format=format)
+    back = read_index(spark, f"{workdir}/t")
+    assert back.schema.simpleString() == df.schema.simpleString() and _rows(back) == _rows(df)
+
+
+def test_failed_overwrite_changes_nothing(spark, view, workdir):
+    target = f"{workdir}/t"
+    load(spark, view, target)
+    before = store.unused_folders(spark, target)
+    broken = spark.range(0, 1000, numPartitions=8).select(F.when(F.col("id") < 990, F.col("id")).otherwise(F.raise_error(F.lit("made-up fault"))).cast("int").alias("id"))
+    broken.createOrReplaceTempView("broken_rows")
+    for mode in ("Overwrite", "Append"):
+        with pytest.raises(StageFailure, match="made-up fault") as info:
+            load(spark, "broken_rows", target, save_mode=mode)
+        assert info.value.detail["output"] == target
+    assert read_index(spark, target).count() == 5 and store.unused_folders(spark, target) == before == []
+    # A first load that fails leaves no index behind.
+    with pytest.raises(StageFailure):
+        load(spark, "broken_rows", f"{workdir}/new")
+    assert not store.exists(spark, f"{workdir}/new")
+    assert load(spark, view, f"{workdir}/new", save_mode="ErrorIfExists").detail["recordsWritten"] == 5
+
+
+def test_a_reader_keeps_its_snapshot(spark, view, workdir):
+    load(spark, view, f"{workdir}/t")
+    opened = read_index(spark, f"{workdir}/t")
+    spark.range(3).createOrReplaceTempView("three_rows")
+    load(spark, "three_rows", f"{workdir}/t")
+    assert opened.count() == 5 and read_index(spark, f"{workdir}/t").columns == ["id"]
+    [replaced] = store.unused_folders(spark, f"{workdir}/t")
+    assert {os.path.dirname(f) for f in _files(opened)} == {replaced}
+
+
+def test_loads_at_the_same_time_keep_each_other(spark, workdir):
+    target, n = f"{workdir}/t", 6
+    spark.range(10).createOrReplaceTempView("start_rows")
+    load(spark, "start_rows", target)
+    together = threading.Barrier(n)
+
+    def append(i):
+        spark.range(i * 100, i * 100 + 5).withColumn(f"extra{i}", F.lit(i)).createOrReplaceTempView(f"rows_{i}")
+        together.wait()
+        load(spark, f"rows_{i}", target, save_mode="Append")
+
+    with ThreadPoolExecutor(n) as pool:
+        list(pool.map(append, range(n)))
+    back = read_index(spark, target)
+    assert back.count() == 10 + 5 * n and set(back.columns) == {"id", *(f"extra{i}" for i in range(n))}
+    assert all(back.where(f"extra{i} = {i}").count() == 5 for i in range(n))
+    # Of several first loads that must not find an index, one wins.
+    with ThreadPoolExecutor(n) as pool:
+        done = list(pool.map(lambda _: load(spark, "start_rows", f"{workdir}/u", save_mode="Ignore").detail["skipped"], range(n)))
+    assert done.count(False) == 1 and read_index(spark, f"{workdir}/u").count() == 10
+
+
+def test_append_to_files_written_by_something_else(spark, workdir):
+    spark.range(4).withColumn("key", F.lit("a")).write.partitionBy("key").parquet(f"{workdir}/t")
+    spark.range(4, 6).withColumn("key", F.lit("b")).createOrReplaceTempView("more_rows")
+    load(spark, "more_rows", f"{workdir}/t", save_mode="Append", partition_by=["key"])
+    assert _rows(read_index(spark, f"{workdir}/t").select("id", "key")) == [(i, "a" if i < 4 else "b") for i in range(6)]
 
 
 def test_no_overwrite_of_what_a_cached_view_or_a_subquery_reads(spark, view, workdir):
@@ -235,7 +303,8 @@ def test_appends_that_would_hide_rows_are_refused(spark, view, workdir):
 
 def test_damaged_json_is_an_error(spark, view, workdir):
     load(spark, view, f"{workdir}/t", format="json")
-    with open(f"{workdir}/t/part-damaged.json", "w") as f:
+    [folder] = {os.path.dirname(f) for f in _files(read_index(spark, f"{workdir}/t"))}
+    with open(f"{folder}/part-damaged.json", "w") as f:
         f.write('{"id": 1, "key"')  # a made-up document cut off in the middle
     with pytest.raises(Exception, match="(?i)malformed"):
         read_index(spark, f"{workdir}/t", format="json").collect()
@@ -274,7 +343,7 @@ def test_odd_column_names_round_trip(spark, workdir):
 
 def test_key_names_resolve_like_spark(spark, view, workdir):
     load(spark, view, f"{workdir}/t", partition_by=["KEY"], num_partitions=2)
-    assert any(f.startswith("key=") for f in os.listdir(f"{workdir}/t"))
+    assert any("/key=" in f for f in _files(read_index(spark, f"{workdir}/t")))
     assert read_index(spark, f"{workdir}/t").columns == ["id", "key", "ts", "day", "nested"]
     with pytest.raises(StageFailure):
         load(spark, view, f"{workdir}/u", partition_by=["no_such_key"])
@@ -297,6 +366,12 @@ def test_partition_counts_are_true(spark, workdir):
     spark.range(0, 800, numPartitions=8).where("id < 10").createOrReplaceTempView("few_rows")
     assert load(spark, "few_rows", f"{workdir}/t").detail["numPartitions"] == 8
     assert load(spark, "few_rows", f"{workdir}/u", num_partitions=5).detail["numPartitions"] == 5
+    spark.range(0, 800).withColumn("n", F.lit(1)).repartition(8).where("id < 10").createOrReplaceTempView("shuffled_rows")
+    assert load(spark, "shuffled_rows", f"{workdir}/v").detail["numPartitions"] == 8
+    written = load(spark, "shuffled_rows", f"{workdir}/w", partition_by=["id"]).detail["numPartitions"]
+    assert 1 <= written <= 8
+    planned = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert extract(spark, f"{workdir}/t", partition_by=["id"]).detail["numPartitions"] == planned
     kept = extract(spark, f"{workdir}/t", "kept_rows", persist=True)
     assert kept.detail["records"] == 10
     assert kept.detail["numPartitions"] == spark.table("kept_rows").rdd.getNumPartitions()
@@ -314,5 +389,5 @@ def test_a_large_key_is_written_by_several_tasks(spark, workdir):
         load(spark, "hot_rows", f"{workdir}/t", partition_by=["key"])
     finally:
         spark.conf.set(setting, before)
-    assert sum(f.startswith("part-") for f in os.listdir(f"{workdir}/t/key=hot")) > 1
+    assert sum("/key=hot/" in f for f in _files(read_index(spark, f"{workdir}/t"))) > 1
     assert read_index(spark, f"{workdir}/t").count() == 400_000

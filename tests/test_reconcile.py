@@ -45,20 +45,20 @@ def test_keyed_and_summary(spark, tables):
     got = {r.record_id: (r.status, r.n_source, r.n_copy) for r in reconcile.keyed_reconcile(spark, tables).collect()}
     assert got == {rid: s for rid, s in status.items() if s[0] is not None}
 
-    # An id whose rows disagree on _index counts under the largest non-null value.
+    # An id whose rows name several indexes counts under each of them.
     names = defaultdict(set)
     for r in records:
         names[r["record_id"]].add(r["_index"])
-    index_of = {rid: max((n for n in ns if n is not None), default=None) for rid, ns in names.items()}
     want = defaultdict(lambda: [0, 0, 0, 0])
     for rid, (st, ns, _nc) in status.items():
         if ns == 0:
             continue
-        w = want[index_of[rid]]
-        w[0] += 1
-        w[1] += st == "missing"
-        w[2] += st == "changed"
-        w[3] += st == "count_differs"
+        for name in names[rid]:
+            w = want[name]
+            w[0] += 1
+            w[1] += st == "missing"
+            w[2] += st == "changed"
+            w[3] += st == "count_differs"
     got = {r.index_name: [r.n_ids, r.n_missing, r.n_changed, r.n_count_differs]
            for r in reconcile.reconcile_summary_by_index(spark, tables).collect()}
     assert got == dict(want)

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from indexflow.jobs import configs, encoding, extracts, feeds, loads, profiles, reconcile, search, streams
+from indexflow.jobs import configs, documents, encoding, extracts, feeds, loads, profiles, reconcile, search, streams
 
 CASES = [
     (configs.catalog_config_check, configs.CATALOG_CONFIG_CHECK_SQL),
@@ -51,6 +51,15 @@ CASES = [
     (streams.index_compact_job, streams.LATEST_CHANGE_SQL),
     (streams.batch_stream_mix_guard, streams.DOC_CHANGES_SQL),
     (feeds.redelivered_changes, feeds.REDELIVERED_CHANGES_SQL),
+    (loads.stage_partition_counts, loads.STAGE_PARTITION_COUNTS_SQL),
+    (loads.index_parallel_append_job, loads.PARALLEL_APPEND_SQL),
+    (streams.stream_dedup_load_job, streams.DISTINCT_CHANGES_SQL),
+    (streams.configured_stream_job, streams.TOTALS_SQL),
+    (documents.order_documents_job, documents.ORDER_DOCUMENTS_SQL),
+    (documents.index_point_in_time_job, documents.POINT_IN_TIME_SQL),
+    (documents.index_partial_update_job, documents.PARTIAL_UPDATE_SQL),
+    (documents.index_routing_job, documents.ROUTING_SQL),
+    (documents.index_pattern_extract_job, documents.PATTERN_EXTRACT_SQL),
 ]
 
 

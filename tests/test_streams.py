@@ -76,14 +76,18 @@ def test_update_counts_and_upserts(spark, feed, workdir):
     assert read_index(spark, f"{workdir}/u", history=True).count() == history.count()
 
 
-def test_complete_rewrites_whole_result(spark, feed, workdir, monkeypatch):
-    monkeypatch.setattr(sink, "RESULT_SECONDS", 0)  # results go as soon as the one after them is replaced
+def test_complete_rewrites_whole_result(spark, feed, workdir):
     folder, changes = feed
-    _run(spark, changes_per_index(_stream(spark, folder)), f"{workdir}/t", "Complete")
+    # Results go as soon as the one after them is replaced.
+    _run(spark, changes_per_index(_stream(spark, folder)), f"{workdir}/t", "Complete", keep_seconds=0)
     assert store.read_meta(spark, f"{workdir}/t").committed_batch == 2
     import os
 
     assert sorted(f.split("-")[0] for f in os.listdir(f"{workdir}/t") if f.startswith("batch_id=")) == ["batch_id=1", "batch_id=2"]
+    # Of four metadata files (one from the start of the load), that of the removed result went with it.
+    assert sum(f.startswith("_index_meta") for f in os.listdir(f"{workdir}/t")) == 3
+    [replaced] = store.unused_folders(spark, f"{workdir}/t")
+    assert os.path.basename(replaced).startswith("batch_id=1")
     # Sums of doubles depend on the order of addition; compare them rounded.
     def rounded(df):
         return df.withColumn("amount_sum", F.round("amount_sum", 6))
@@ -215,7 +219,16 @@ def test_update_stage_of_a_stage_list(spark, feed, workdir):
     with pytest.raises(ConfigErrors) as info:
         run_job(spark, {"stages": stages}, STREAMING)
     assert info.value.errors == [(1, "counts", "missing:params.keyColumns")]
+    # One report holds the errors of all stages.
+    faulty = [stages[0] | {"saveMode": "Upsert"}, stages[1]]
+    with pytest.raises(ConfigErrors) as info:
+        run_job(spark, {"stages": faulty}, STREAMING)
+    assert info.value.errors == [(0, "first", "invalid:saveMode"), (1, "counts", "missing:params.keyColumns")]
     assert not store.exists(spark, f"{workdir}/a")
+    # When a stage cannot start, the queries of the stages before it are stopped.
+    with pytest.raises(StageFailure):
+        run_job(spark, {"stages": [stages[0], stages[0] | {"inputView": "no_such_view"}]}, STREAMING)
+    assert not [q for q in spark.streams.active if q.name == "first"]
     stages[1]["params"] = {"keyColumns": "doc_key"}
     query = run_job(spark, {"stages": stages[1:]}, STREAMING).last.query
     query.processAllAvailable()
@@ -223,6 +236,17 @@ def test_update_stage_of_a_stage_list(spark, feed, workdir):
     assert _same(read_index(spark, f"{workdir}/b"), change_counts(changes))
 
 
+def test_copies_are_dropped_across_batches_and_restarts(spark, feed, workdir):
+    changes = feed[1].dropDuplicates(["change_id"]).persist()
+    staged, target = f"{workdir}/arriving", f"{workdir}/t"
+    changes.union(changes.where("change_id % 3 = 0")).coalesce(1).write.parquet(f"{staged}/file-0")  # copies in one batch
+    changes.where("change_id % 5 = 0").write.parquet(f"{staged}/file-1")
+    _run(spark, _stream(spark, staged), target, distinct_by=["change_id"])
+    changes.where("change_id % 2 = 0").write.parquet(f"{staged}/file-2")
+    _run(spark, _stream(spark, staged), target, distinct_by=["change_id"])
+    assert _same(read_index(spark, target), changes)
+
+
 def test_rows_written_are_reported_per_batch(spark, feed, workdir):
     folder, changes = feed
     appended = _run(spark, _stream(spark, folder), f"{workdir}/t")
