@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from indexflow.llm.tables import BLANKS, saved, utf8
+from indexflow.llm.tables import BLANKS, packed, saved, utf8
 
 CHUNK_BYTES = 1 << 16
 # A prime modulus below 2^31 and a base for each half of the fingerprint.
@@ -132,20 +132,26 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents without exact copies: one row of each group, all columns unchanged."""
-    found = saved(exact_duplicates(docs, id_col, text_col).select(F.col(id_col).alias("_id"), "kept", F.col("text_sha256").alias("_sha")), "dedup-found")
+    """The documents without exact copies: one row of each group, all columns unchanged, whatever their names.
+
+    Of equal texts the row with the smallest id stays. Where ids are null or repeat, the
+    text decides too: each text keeps one row. Null texts count as empty.
+    """
+    docs = packed(docs)
+    id_of, text_of = F.col("row")[id_col], F.col("row")[text_col]
+    found = saved(exact_duplicates(docs.select(id_of.alias("id"), text_of.alias("text")), "id", "text").select(F.col("id").alias("_id"), "kept", F.col("text_sha256").alias("_sha")), "dedup-found")
     times = saved(found.groupBy("_id").agg(F.count("*").alias("n"), F.bool_or("kept").alias("kept")), "dedup-ids")
     alone = F.col("_id").isNotNull() & (F.col("n") == 1)
-    same = F.col(id_col).eqNullSafe(F.col("_id"))
+    same = id_of.eqNullSafe(F.col("_id"))
     # The ids grow with the documents, so they are merged, not broadcast, at every size.
     rows = docs.join(times.where(alone & F.col("kept")).hint("merge"), same, "left_semi")
     if times.where(~alone).isEmpty():
-        return rows
+        return rows.select("row.*")
     # Where an id is null or repeats, the text decides which of its rows stay.
     unclear = found.where("kept").join(times.where(~alone).select(F.col("_id").alias("_of")), F.col("_id").eqNullSafe(F.col("_of")))
-    text = F.sha2(F.regexp_replace(F.coalesce(text_col, F.lit("")), BLANKS, " "), 256)
+    text = F.sha2(F.regexp_replace(F.coalesce(text_of, F.lit("")), BLANKS, " "), 256)
     again = docs.withColumn("_text", text).join(unclear, same & (F.col("_text") == F.col("_sha")), "left_semi")
-    return rows.unionByName(again.dropDuplicates(["_text"]).drop("_text"))
+    return rows.union(again.dropDuplicates(["_text"]).drop("_text")).select("row.*")
 
 
 def document_copies(spark, sf_dir: str) -> DataFrame:

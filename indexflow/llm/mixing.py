@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from indexflow.llm.tables import WORD, saved
+from indexflow.llm.tables import WORD, packed, saved
 
 MAX_REPEATS = 3
 NEWTON_STEPS = 40
@@ -113,11 +113,15 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), id_col: s
 
 def take_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), id_col: str = "doc_id", text_col: str = "text",
              source_col: str = "source") -> DataFrame:
-    """The mixed documents: each row repeated as often as the mix takes it, all columns unchanged."""
+    """The mixed documents: each row repeated as often as the mix takes it, all columns unchanged.
+
+    Documents without words (null, empty or blank) are not taken; an empty table gives an empty mix.
+    """
     rounded = _rounded(docs, weights, id_col, text_col, source_col).where("copies > 0")
     copies = saved(rounded.select(*(F.col(c).alias(f"_{c}") for c in ("id", "source", "text", "rows", "copies"))), "mix-copies")
-    same = F.col(id_col).eqNullSafe(F.col("_id")) & F.col(source_col).eqNullSafe(F.col("_source")) & (F.col("_hash") == F.col("_text"))
-    hashed = docs.withColumn("_hash", F.xxhash64(text_col))
+    row = F.col("row")
+    same = row[id_col].eqNullSafe(F.col("_id")) & row[source_col].eqNullSafe(F.col("_source")) & (F.col("_hash") == F.col("_text"))
+    hashed = packed(docs).withColumn("_hash", F.xxhash64(row[text_col]))
     # The ids grow with the documents, so they are merged, not broadcast, at every size.
     taken = hashed.join(copies.where("_rows = 1").hint("merge"), same).withColumn("_times", F.col("_copies").cast("int"))
     repeated = copies.where("_rows > 1")
@@ -125,7 +129,7 @@ def take_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), id_col: str
         number = F.row_number().over(Window.partitionBy("_id", "_source", "_text").orderBy(F.lit(1)))
         again = hashed.join(repeated.hint("merge"), same).withColumn("_number", number)
         taken = taken.unionByName(again.withColumn("_times", _share("_copies", "_rows", "_number")).drop("_number")).where("_times > 0")
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(docs.columns)
+    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).select("row.*")
 
 
 def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

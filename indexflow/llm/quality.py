@@ -143,7 +143,11 @@ def score_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
 
 def keep_good(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
               label_col: str = "quality", threshold: float = THRESHOLD) -> DataFrame:
-    """The documents that score at least ``threshold``, all columns unchanged, without a shuffle of texts."""
+    """The documents that score at least ``threshold``, all columns unchanged, without a shuffle of texts.
+
+    A null text is scored as an empty one, repeated rows share their fate, and
+    without usable labels every document stays (if ``threshold`` is 0.5 or less).
+    """
     measured = saved(docs.select(F.col(id_col).alias("id"), statistics(text_col).alias("stats")), "quality-statistics")
     model = fit(_labelled(measured, labels, id_col, label_col))
     return docs.where(quality_score(model, statistics(text_col)) >= threshold)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from indexflow.llm.components import connected_components
-from indexflow.llm.tables import saved, utf8
+from indexflow.llm.tables import packed, saved, utf8
 
 GOLAY_BITS, GOLAY_CHECKS = 23, 11
 GOLAY_POLYNOMIAL = 0b110001110101
@@ -154,12 +154,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3,
                          max_bits: int = 2) -> DataFrame:
-    """The documents with one row of each group of near duplicates, that of the smallest id.
+    """The documents with one row of each group of near duplicates, that of the smallest id, all columns unchanged.
 
     Rows without an id are grouped by their text like all others; one of them
     stays only where nothing in its group has an id.
     """
-    prints = saved(docs.select(F.col(id_col).alias("_id"), simhashes(F.col(text_col), shingle_words).alias("print")), "simhash-prints")
+    docs = packed(docs)
+    id_of, text_of = F.col("row")[id_col], F.col("row")[text_col]
+    prints = saved(docs.select(id_of.alias("_id"), simhashes(text_of, shingle_words).alias("print")), "simhash-prints")
     classes = saved(prints.groupBy("print").agg(F.min("_id").alias("_id")), "simhash-classes")
     components = connected_components(close_fingerprints(classes.select("print", F.col("print").alias("node")), max_bits))
     first = F.min(F.struct(F.col("_id").isNull(), "_id", "print")).alias("first")
@@ -167,16 +169,16 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
         classes.join(components, F.col("print") == F.col("node"), "left").groupBy(F.coalesce("component", "print")).agg(first)
         .select("first._id", F.col("first.print").alias("_kept")), "simhash-kept")
     unclear = saved(prints.groupBy("_id").count().where("_id is null or count > 1").select("_id"), "simhash-unclear-ids")
-    same = F.col(id_col).eqNullSafe(F.col("_id"))
+    same = id_of.eqNullSafe(F.col("_id"))
     # The ids grow with the documents, so they are merged, not broadcast, at every size.
     if unclear.isEmpty():
-        return docs.join(kept.hint("merge"), same, "left_semi")
+        return docs.join(kept.hint("merge"), same, "left_semi").select("row.*")
     clear = kept.join(unclear.withColumnRenamed("_id", "_of"), F.col("_id").eqNullSafe(F.col("_of")), "left_anti")
     rows = docs.join(clear.hint("merge"), same, "left_semi")
     # Where an id is null or repeats, the fingerprint decides which of its rows stay.
-    again = docs.join(unclear, same, "left_semi").withColumn("_print", simhashes(F.col(text_col), shingle_words))
+    again = docs.join(unclear, same, "left_semi").withColumn("_print", simhashes(text_of, shingle_words))
     again = again.join(kept.hint("merge"), same & F.col("_print").eqNullSafe(F.col("_kept")), "left_semi")
-    return rows.unionByName(again.dropDuplicates(["_print"]).drop("_print"))
+    return rows.union(again.dropDuplicates(["_print"]).drop("_print")).select("row.*")
 
 
 def document_near_duplicates(spark, sf_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from indexflow.context import new_work_dir
 
@@ -24,6 +25,14 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def packed(df: DataFrame) -> DataFrame:
+    """Each row as one struct column ``row``, so that no helper column beside it can meet one of the user's.
+
+    ``select("row.*")`` gives the columns back unchanged.
+    """
+    return df.select(F.struct(*(F.col(f"`{c.replace('`', '``')}`") for c in df.columns)).alias("row"))
+
+
 def utf8(texts: pa.Array) -> list[bytes]:
     """The texts of an Arrow column as UTF-8 bytes; null counts as empty."""
     return [t or b"" for t in texts.cast(pa.binary()).to_pylist()]

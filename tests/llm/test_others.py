@@ -14,14 +14,15 @@ from indexflow.context import new_work_dir
 from indexflow.llm import chats, embeddings, warc
 
 
-def test_close_vectors(spark):
+@pytest.mark.parametrize("lists", [None, 1, 60])
+def test_close_vectors(spark, lists):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(30, 16))
     rows = [(i, (base[i % 30] + rng.normal(scale=0.06, size=16)).astype(np.float32).tolist(), i % 2) for i in range(600)]
     odd = [None, [], [0.0] * 16, [float("nan")] * 16, [None, *[1.0] * 15]]
     rows += [(1000, rows[5][1], 1), (1001, rows[5][1], None), *((2000 + i, v, 1) for i, v in enumerate(odd))]
     got = {r.vec_id: (r.n_links, r.component_id) for r in embeddings.close_vectors(
-        spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()}
+        spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int"), lists=lists).collect()}
     assert len(got) == len(rows)
     for label in (0, 1):
         mine = [r for r in rows if r[2] == label and r[0] < 2000]
@@ -35,6 +36,14 @@ def test_close_vectors(spark):
     assert all(got[i] == (0, i) for i in (1001, *range(2000, 2005)))
 
 
+def test_vectors_of_different_lengths_do_not_link(spark):
+    rows = [(i, [1.0] * n, 1) for i, n in enumerate([15, 16, 17, 16, 1, 15, 16])] + [(9, [1.0] * 15 + [0.0], 1), (10, None, 1)]
+    got = embeddings.close_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {
+        0: (1, 0), 5: (1, 0), 1: (2, 1), 3: (2, 1), 6: (2, 1), 2: (0, 2), 4: (0, 4), 9: (0, 9), 10: (0, 10)}
+    assert embeddings.close_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>, label int")).count() == 0
+
+
 @pytest.mark.parametrize("batch", [5, 20, 1000])
 def test_links_of_all_batches_hold(batch):
     rng = np.random.default_rng(5)
@@ -46,7 +55,7 @@ def test_links_of_all_batches_hold(batch):
         x = np.linalg.cholesky(np.where(linked, 0.4, 0) + 0.6 * np.eye(n))
         index = embeddings.fit_index(x, 1)
         placed = embeddings.assign(pa.array(x.tolist()), index, 1.2)
-        side = {"id": ids, "vector": x.tolist(), "copies": [1] * n, "list": [0] * n}
+        side = {"id": ids, "vector": x.tolist(), "copies": [1] * n, "home": [0] * n, "list": [0] * n}
         members = pa.table(side | {"codes": placed.field("codes"), "error": placed.field("error"), "asks": [False] * n})
         queries = pa.table(side | {"codes": pa.nulls(n, pa.binary()), "error": [0.0] * n, "asks": [True] * n})
         got = embeddings.compare(pa.concat_tables([members, queries]), index, 0.3, batch).to_pylist()
