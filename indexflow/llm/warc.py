@@ -17,9 +17,8 @@ import json
 import struct
 import uuid
 import zipfile
-import zlib
 from collections.abc import Iterator
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
@@ -70,14 +69,20 @@ def warc_record(page_id: int | None, url: str | None, payload: bytes, refers_to:
     return gzip.compress(text.encode() + http + payload + b"\r\n\r\n", 1, mtime=0)
 
 
-def read_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Headers and block of each record in a run of whole gzip-compressed records."""
-    while data:
-        unzip = zlib.decompressobj(31)
-        record, data = unzip.decompress(data), unzip.unused_data
-        head, _, rest = record.partition(b"\r\n\r\n")
-        headers = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-        yield headers, rest[: int(headers["Content-Length"])]
+def read_records(stream: BinaryIO, packed: bool = True) -> Iterator[tuple[dict[str, str], bytes]]:
+    """Headers and block of each record in a stream of whole records, compressed with gzip or not.
+
+    Only one record is held at a time, so a member of any length can be read.
+    """
+    with gzip.GzipFile(fileobj=stream) if packed else io.BufferedReader(stream) as records:
+        while line := records.readline():
+            if not line.strip():  # records end with blank lines
+                continue
+            headers = {}
+            while (line := records.readline()).strip():
+                name, _, value = line.decode("utf-8", "replace").partition(":")
+                headers[name.strip()] = value.strip()
+            yield headers, records.read(int(headers["Content-Length"]))
 
 
 class Member(NamedTuple):
@@ -182,7 +187,7 @@ def _plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, at = fs.FileSystem.from_uri(path)
         with store.open_input_file(at) as file:
             members = {m.name: m for m in read_directory(file, file.size())}
-            starts = {name: member_start(file, m) for name, m in members.items() if name.endswith(".warc.gz")}
+            starts = {name: member_start(file, m) for name, m in members.items() if name.endswith((".warc.gz", ".warc"))}
             ranges, indexed = [], set()
             if INDEX in members:
                 file.seek(member_start(file, members[INDEX]))
@@ -191,12 +196,12 @@ def _plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     if ranges and ranges[-1][0] + ranges[-1][1] == start and ranges[-1][1] < RANGE_BYTES:
                         ranges[-1][1] += entry["length"]
                     else:
-                        ranges.append([start, entry["length"]])
+                        ranges.append([start, entry["length"], entry["member"].endswith(".gz")])
                     indexed.add(entry["member"])
-            ranges += [[start, members[name].size] for name, start in starts.items() if name not in indexed]
+            ranges += [[start, members[name].size, name.endswith(".gz")] for name, start in starts.items() if name not in indexed]
         yield pa.RecordBatch.from_pydict({
             "archive": pa.array([path] * len(ranges), pa.string()), "start": pa.array([r[0] for r in ranges], pa.int64()),
-            "length": pa.array([r[1] for r in ranges], pa.int64())})
+            "length": pa.array([r[1] for r in ranges], pa.int64()), "packed": pa.array([r[2] for r in ranges], pa.bool_())})
 
 
 FIELDS = pa.schema([("record_id", pa.string()), ("record_type", pa.string()), ("url", pa.string()), ("refers_to", pa.string()),
@@ -204,23 +209,25 @@ FIELDS = pa.schema([("record_id", pa.string()), ("record_type", pa.string()), ("
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The records of each byte range."""
+    """The records of each byte range, in batches of bounded size."""
     for part in (r for batch in batches for r in batch.to_pylist()):
         store, at = fs.FileSystem.from_uri(part["archive"])
         with store.open_input_file(at) as file:
-            file.seek(part["start"])
-            data = file.read(part["length"])
-        rows = []
-        for head, block in read_records(data):
-            http, _, payload = block.partition(b"\r\n\r\n")
-            length = next((x.split(b":")[1] for x in http.split(b"\r\n") if x.lower().startswith(b"content-length:")), len(payload))
-            revisit = head["WARC-Type"] == "revisit"
-            rows.append({
-                "record_id": head["WARC-Record-ID"].strip("<>"), "record_type": head["WARC-Type"],
-                "url": unquote(head.get("WARC-Target-URI", "")), "refers_to": head.get("WARC-Refers-To", "").strip("<>") or None,
-                "payload_digest": head["WARC-Payload-Digest"].removeprefix("sha1:") if revisit else payload_digest(payload),
-                "payload_bytes": int(length) if revisit else len(payload), "payload": None if revisit else payload})
-        yield pa.RecordBatch.from_pylist(rows, FIELDS)
+            rows, held = [], 0
+            for head, block in read_records(file.get_stream(part["start"], part["length"]), part["packed"]):
+                http, _, payload = block.partition(b"\r\n\r\n")
+                length = next((x.split(b":")[1] for x in http.split(b"\r\n") if x.lower().startswith(b"content-length:")), len(payload))
+                revisit = head["WARC-Type"] == "revisit"
+                rows.append({
+                    "record_id": head["WARC-Record-ID"].strip("<>"), "record_type": head["WARC-Type"],
+                    "url": unquote(head.get("WARC-Target-URI", "")), "refers_to": head.get("WARC-Refers-To", "").strip("<>") or None,
+                    "payload_digest": head.get("WARC-Payload-Digest", "").removeprefix("sha1:") if revisit else payload_digest(payload),
+                    "payload_bytes": int(length) if revisit else len(payload), "payload": None if revisit else payload})
+                held += len(payload)
+                if held > RANGE_BYTES:
+                    yield pa.RecordBatch.from_pylist(rows, FIELDS)
+                    rows, held = [], 0
+            yield pa.RecordBatch.from_pylist(rows, FIELDS)
 
 
 def read_archives(archives: DataFrame) -> DataFrame:
@@ -229,9 +236,9 @@ def read_archives(archives: DataFrame) -> DataFrame:
     Columns: ``record_id``, ``record_type``, ``url``, ``refers_to`` (a record id),
     ``payload_digest``, ``payload_bytes``, ``payload`` (null for revisits, whose digest
     and length are those of the response they point at). Archives without an
-    index are read member by member. The digest of a response is computed from what was read.
+    index are read member by member, ``.warc.gz`` and ``.warc``. The digest of a response is computed from what was read.
     """
-    ranges = saved(archives.select("archive").mapInArrow(_plan, "archive string, start long, length long"), "warc-ranges")
+    ranges = saved(archives.select("archive").mapInArrow(_plan, "archive string, start long, length long, packed boolean"), "warc-ranges")
     tasks = max(1, min(ranges.count(), 10 * ranges.sparkSession.sparkContext.defaultParallelism))
     return ranges.repartition(tasks).mapInArrow(
         _read, "record_id string, record_type string, url string, refers_to string, payload_digest string, payload_bytes long, payload binary")

@@ -1,8 +1,11 @@
 """Embeddings, chats and web archives against plain Python, on small made-up rows with odd ones among them."""
 
 import base64
+import gzip
 import hashlib
 import io
+import random
+import time
 import zipfile
 
 import numpy as np
@@ -128,3 +131,22 @@ def test_directory_of_foreign_archives(members):
     assert len(found) == members + 1 and found[-1].name == "wide"
     start = warc.member_start(out, found[-1])
     assert out.getvalue()[start : start + found[-1].size] == b"content"
+
+
+def test_long_members_of_foreign_archives(spark, workdir):
+    # Made-up archives without an index: one long compressed member with many records, and a plain one.
+    block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n" + random.Random(2).randbytes(200_000)
+    def record(i):
+        head = f"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:x:{i}>\r\nContent-Length: {len(block)}\r\n\r\n"
+        return head.encode() + block + b"\r\n\r\n"
+
+    with zipfile.ZipFile(f"{workdir}/foreign.zip", "w") as archive:
+        archive.writestr("long.warc.gz", b"".join(gzip.compress(record(i), 1) for i in range(500)))
+        archive.writestr("plain.warc", record(500) + record(501))
+        archive.writestr("notes.txt", "not a record")
+    archives = spark.createDataFrame([(f"file://{workdir}/foreign.zip",)], "archive string")
+    started = time.monotonic()
+    got = warc.read_archives(archives).select("record_id", "payload_bytes", "payload_digest").collect()
+    assert sorted(r.record_id for r in got) == sorted(f"urn:x:{i}" for i in range(502))
+    assert {(r.payload_bytes, r.payload_digest) for r in got} == {(200_000, warc.payload_digest(block[-200_000:]))}
+    assert time.monotonic() - started < 60  # 100 MB; reading it record by record from copies of the rest took many minutes
