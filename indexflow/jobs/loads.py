@@ -249,6 +249,7 @@ def csv_index_roundtrip_job(spark: SparkSession, tables: str) -> DataFrame:
     back = view_name("sheet_back")
     extracted = extract(spark, f"{work}/index", back, persist=True)
     index_rows = extracted.detail["records"]
+    extracted.df.unpersist()  # its rows are counted; the comparison reads the index
     source_rows = sheet.count()
     diff = except_counts(sheet, spark.table(back), "Variety")
     return diff.select(
@@ -297,6 +298,8 @@ def configured_job_run(spark: SparkSession, tables: str) -> DataFrame:
     }
     run = run_job(spark, config, JobContext(environment="test"))
     _check(run.skipped == [4] and not store.exists(spark, f"{work}/t3"), "a production-only stage ran")
+    for _, result in run.results:
+        result.df.unpersist()
     return read_index(spark, f"{work}/t2")
 
 
