@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indexflow.context import JobContext, StageFailure, new_work_dir
+from indexflow.functions.numbers import typed_rows
 from indexflow.jobs.extracts import table_index, view_name
 from indexflow.operators.load import load
 from indexflow.operators.reconcile import except_counts
@@ -24,6 +25,7 @@ from indexflow.sources.index import extract, read_index
 
 HOT_INDEX = "ledger-entries-v2"
 MISSING_INDEX = "no-such-index"
+SHEET_MEASURES = ("height_low_cm", "height_high_cm", "weight_low_g", "weight_high_g")
 
 
 def _view(df: DataFrame, prefix: str) -> str:
@@ -260,6 +262,15 @@ def csv_index_roundtrip_job(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def sheet_typed_load_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The sheet with its measures as exact decimals: good rows in an index, rows with errors in a quarantine, both read back."""
+    work = new_work_dir(spark, "sheet_typed_load_job")
+    typed = typed_rows(read_table(spark, tables, "sheet_rows"), SHEET_MEASURES)
+    for name, rows in (("index", typed.where(F.size("errors") == 0)), ("quarantine", typed.where(F.size("errors") > 0))):
+        load(spark, _view(rows, name), f"{work}/{name}")
+    return read_index(spark, f"{work}/index").unionByName(read_index(spark, f"{work}/quarantine"))
+
+
 def typed_index_roundtrip_job(spark: SparkSession, tables: str) -> DataFrame:
     """The records through a JSON document index with epoch-millisecond times, extracted with their types."""
     target = f"{new_work_dir(spark, 'typed_index_roundtrip_job')}/t"
