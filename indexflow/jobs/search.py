@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indexflow.functions.search import explode_hits, hit_count, response_summary, source_field
+from indexflow.operators.freshness import lag_at
 from indexflow.sources.files import read_table
 
 
@@ -109,6 +110,20 @@ def search_hits_stale(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def search_freshness(spark: SparkSession, tables: str) -> DataFrame:
+    """How far each searched index lagged behind its change feed: its last arrival, and changes that were still under way."""
+    searches = read_table(spark, tables, "search_responses").select("response_id", "index_name", "requested_at")
+    return lag_at(searches, read_table(spark, tables, "doc_changes"))
+
+
+SEARCH_FRESHNESS_SQL = """
+SELECT response_id, index_name, requested_at, max(ingest_time) FILTER (ingest_time <= requested_at) AS last_ingest_time,
+       count(DISTINCT change_id) FILTER (event_time <= requested_at AND ingest_time > requested_at) AS n_pending,
+       min(event_time) FILTER (event_time <= requested_at AND ingest_time > requested_at) AS oldest_pending
+FROM search_responses LEFT JOIN doc_changes ON target_index = index_name
+GROUP BY response_id, index_name, requested_at
+"""
+
 SEARCH_HITS_COUNT_SQL = """
 SELECT response_id,
        CASE WHEN json_valid(trim(body, ' \t\n\r'))

@@ -15,6 +15,7 @@ CASES = [
     (encoding.temporal_to_epoch_millis, encoding.TEMPORAL_TO_EPOCH_MILLIS_SQL),
     (encoding.align_columns, encoding.ALIGN_COLUMNS_SQL),
     (search.search_hits_count, search.SEARCH_HITS_COUNT_SQL),
+    (search.search_freshness, search.SEARCH_FRESHNESS_SQL),
     (extracts.view_replace, extracts.CATALOG_SQL),
     (extracts.view_immutable, extracts.CATALOG_SQL),
     (extracts.repartition_count, extracts.REPARTITION_COUNT_SQL),
