@@ -8,6 +8,7 @@ Each job runs its query until all available input is processed
 from __future__ import annotations
 
 import uuid
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from indexflow.plans.job import run_job
 from indexflow.sources.files import DOC_CHANGES_SCHEMA, feed_stream
 from indexflow.sources.index import StageResult, extract, read_index
 from indexflow.streaming.compact import compact_index
+from indexflow.streaming.sessions import start_session_load
 from indexflow.streaming.sink import rows_per_batch
 
 STREAMING = JobContext(streaming=True)
@@ -114,6 +116,15 @@ def configured_stream_job(spark: SparkSession, tables: str) -> DataFrame:
     return read_index(spark, f"{work}/t2")
 
 
+def stream_session_load_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Editing sessions per document, kept in an index while the change feed streams in: at most a day between changes."""
+    target = f"{new_work_dir(spark, 'stream_session_load_job')}/t"
+    run_to_end(start_session_load(
+        spark, change_feed(spark, tables), target, key="doc_key", time="event_time", gap=timedelta(hours=24), distinct_by="change_id",
+        trigger={"availableNow": True}, state_partitions=spark.sparkContext.defaultParallelism))
+    return read_index(spark, target)
+
+
 def stream_update_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Running change counts per document written in Update mode, resolved to the latest on read."""
     target = f"{new_work_dir(spark, 'stream_update_counts')}/t"
@@ -186,6 +197,17 @@ FROM doc_changes GROUP BY doc_key
 """
 
 DISTINCT_CHANGES_SQL = "SELECT DISTINCT ON (change_id) * FROM doc_changes"
+SESSIONS_SQL = """
+WITH changes AS (SELECT DISTINCT ON (change_id) doc_key, event_time FROM doc_changes),
+marked AS (
+  SELECT *, coalesce(event_time > lag(event_time) OVER (PARTITION BY doc_key ORDER BY event_time) + INTERVAL 24 HOURS, true) AS begins
+  FROM changes
+), numbered AS (
+  SELECT *, count(*) FILTER (begins) OVER (PARTITION BY doc_key ORDER BY event_time) AS run FROM marked
+)
+SELECT doc_key, min(event_time) AS started_at, max(event_time) AS ended_at, count(*) AS n_changes
+FROM numbered GROUP BY doc_key, run
+"""
 TOTALS_SQL = """
 SELECT target_index, status, count(*) AS n_changes, max(event_time) AS last_event_time FROM doc_changes GROUP BY ALL
 """

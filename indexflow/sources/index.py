@@ -59,6 +59,14 @@ def latest_versions(df: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     )
 
 
+def current_rows(history: DataFrame, meta: store.IndexMeta) -> DataFrame:
+    """The rows that hold in an index written in Update mode, from all its stored versions."""
+    rows = latest_versions(history, meta.key, [*([meta.version_column] if meta.version_column else []), BATCH_COLUMN])
+    if meta.removed_column:
+        rows = rows.where(~quoted(meta.removed_column))
+    return rows.select(*[quoted(f.name) for f in meta.schema.fields if f.name != meta.removed_column])
+
+
 def void_columns(schema: StructType) -> list[str]:
     """Top-level columns of type void (all null, no type); file formats store them as null text."""
     return [f.name for f in schema.fields if isinstance(f.dataType, NullType)]
@@ -171,8 +179,8 @@ def read_index(
     if meta.kind == "update":
         if history:
             return df.select(*[quoted(c) for c in columns], F.col(BATCH_COLUMN))
-        order = ([meta.version_column] if meta.version_column else []) + [BATCH_COLUMN]
-        df = latest_versions(df, meta.key, order)
+        df = current_rows(df, meta)
+        columns = df.columns
     return df.select(*[F.lit(None).alias(c) if c in void else quoted(c) for c in columns])
 
 

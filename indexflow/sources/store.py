@@ -54,6 +54,7 @@ class IndexMeta:
     kind: str = "batch"  # batch | append | update | complete
     key: list[str] = field(default_factory=list)
     version_column: str | None = None
+    removed_column: str | None = None  # true in the last stored version of a row that is gone; readers don't see the column
     committed_batch: int | None = None
     committed_result: str | None = None  # folder of the result that holds, in complete mode
     checkpoint: str | None = None  # where the streaming load that owns the index keeps its progress

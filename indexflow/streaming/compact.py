@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 from indexflow.context import JobContext, StageFailure
 from indexflow.operators.load import load
 from indexflow.sources import store
-from indexflow.sources.index import BATCH_COLUMN, StageResult, latest_versions, read_index
+from indexflow.sources.index import StageResult, read_index
 
 
 def compact_index(
@@ -32,12 +32,8 @@ def compact_index(
     meta = store.read_meta(spark, source)
     if meta is None or meta.kind != "update":
         raise StageFailure(f"{source!r} is not an index written in Update mode", {"input": source})
-    history = read_index(spark, source, history=True)
-    order = ([meta.version_column] if meta.version_column else []) + [BATCH_COLUMN]
-    latest = latest_versions(history, meta.key, order).drop(BATCH_COLUMN)
-    latest = latest.select(*[c for c in history.columns if c != BATCH_COLUMN])
     view = f"compacted_{uuid.uuid4().hex[:10]}"
-    latest.createOrReplaceTempView(view)
+    read_index(spark, source).createOrReplaceTempView(view)
     return load(
         spark,
         view,

@@ -56,13 +56,15 @@ def _apply_trigger(writer, trigger: dict[str, Any] | None):
     return writer.trigger(**trigger) if trigger else writer
 
 
-def _guard_target(spark: SparkSession, output: str, kind: str) -> store.IndexMeta | None:
-    """Refuse to start a stream into an index written by a batch load or another kind of stream."""
+def guard_target(spark: SparkSession, output: str, kind: str, checkpoint: str) -> store.IndexMeta | None:
+    """Refuse to start a stream into an index that a batch load, another kind of stream or another checkpoint writes."""
     meta = store.read_meta(spark, output)
     if meta is not None and meta.kind != kind:
         raise StageFailure(f"refusing to stream into {output!r}: it is written as {meta.kind!r}, not {kind!r}")
     if meta is None and store.has_data(spark, output):
         raise StageFailure(f"refusing to stream into {output!r}: it already holds batch-written data")
+    if meta is not None and meta.checkpoint not in (None, checkpoint):
+        raise StageFailure(f"refusing to stream into {output!r} from checkpoint {checkpoint!r}: its load keeps {meta.checkpoint!r}")
     return meta
 
 
@@ -109,10 +111,8 @@ def start_stream_load(
 
     if distinct_by:
         df = df.dropDuplicates(list(distinct_by))
-    meta = _guard_target(spark, output, kind)
     place = store.qualify(spark, checkpoint)
-    if meta is not None and meta.checkpoint not in (None, place):
-        raise StageFailure(f"refusing to stream into {output!r} from checkpoint {place!r}: its load keeps {meta.checkpoint!r}")
+    meta = guard_target(spark, output, kind, place)
     stored = (to_epoch_millis(df) if fmt == "json" else df).observe(WRITTEN, F.count(F.lit(1)).alias("rows"))
     new_meta = store.IndexMeta(
         format=fmt,
@@ -153,10 +153,11 @@ def start_stream_load(
     if query_name:
         writer = writer.queryName(query_name)
     writer = _apply_trigger(writer, trigger)
-    return _start(spark, writer, output if kind == "append" else None, state_partitions)
+    return start_query(spark, writer, output if kind == "append" else None, state_partitions)
 
 
-def _start(spark: SparkSession, writer, output: str | None, state_partitions: int | None) -> StreamingQuery:
+def start_query(spark: SparkSession, writer, output: str | None, state_partitions: int | None) -> StreamingQuery:
+    """Start a query whose state is spread over ``state_partitions``, leaving the session's setting as it was."""
     if not state_partitions:
         return writer.start(output) if output else writer.start()
     key = "spark.sql.shuffle.partitions"

@@ -55,6 +55,7 @@ CASES = [
     (loads.stage_partition_counts, loads.STAGE_PARTITION_COUNTS_SQL),
     (loads.index_parallel_append_job, loads.PARALLEL_APPEND_SQL),
     (streams.stream_dedup_load_job, streams.DISTINCT_CHANGES_SQL),
+    (streams.stream_session_load_job, streams.SESSIONS_SQL),
     (streams.configured_stream_job, streams.TOTALS_SQL),
     (documents.order_documents_job, documents.ORDER_DOCUMENTS_SQL),
     (documents.index_point_in_time_job, documents.POINT_IN_TIME_SQL),
