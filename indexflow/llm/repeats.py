@@ -27,6 +27,8 @@ TRIGGER = 32  # bytes under the rolling hash, a power of two below the sought le
 PIECE = 1 << 19  # bytes parsed at once; positions must fit the low bits of the keys below
 SORTED_TOGETHER = 8_000  # phrases whose suffixes one task sorts
 HOT_TRIGGER = 20_000  # distinct phrases from which a trigger's suffixes are sorted by Spark
+SAMPLED = 64  # one document in so many shows which triggers are common
+COMMON_TRIGGERS = 10_000  # at most so many are
 _POSITION = np.uint64((1 << 20) - 1)
 
 
@@ -103,6 +105,9 @@ def _phrases(batches: Iterator[pa.RecordBatch], length: int, trigger: int) -> It
                                          names=["mark", "phrase", "doc", "place", "settled"])
 
 
+PHRASES = "mark long, phrase long, doc long, place long, settled boolean"
+
+
 def repeated_suffixes(table: pa.Table, length: int) -> pa.Table:
     """Sort the suffixes of phrases, cut to ``length``, and return the stretches that start earlier elsewhere too."""
     table = table.sort_by([("doc", "ascending"), ("start", "ascending")])
@@ -142,6 +147,19 @@ def _numbered(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return docs, docs.select("doc", "text").dropDuplicates(["doc"])
 
 
+def common_triggers(texts: DataFrame, length: int = LENGTH, trigger: int = TRIGGER, sampled: int = SAMPLED) -> DataFrame:
+    """Triggers that hold a large part of all phrases, as the column ``common``: fewer than ``COMMON_TRIGGERS`` rows.
+
+    One line in ever different surroundings makes such a trigger. Which are found
+    decides only how phrases spread over tasks, never what is removed.
+    """
+    some = texts.where(F.pmod(F.xxhash64("doc"), F.lit(sampled)) == 0)
+    marks = some.mapInArrow(lambda b: _phrases(b, length, trigger), PHRASES).where("not settled").groupBy("mark").count()
+    marks = saved(marks, "repeats-sample")
+    total = marks.agg(F.sum("count")).first()[0] or 0
+    return marks.where(F.col("count") > max(total / COMMON_TRIGGERS, 16)).select(F.col("mark").alias("common"))
+
+
 def _kept(text: Column, ranges: Column) -> Column:
     """Cut ranges out of a text: ``n_removed``, ``n_spans`` and the bytes ``kept``."""
 
@@ -164,23 +182,26 @@ def _kept(text: Column, ranges: Column) -> Column:
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH,
-                   trigger: int = TRIGGER, hot_trigger: int = HOT_TRIGGER) -> DataFrame:
+                   trigger: int = TRIGGER, hot_trigger: int = HOT_TRIGGER, sampled: int = SAMPLED) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that also starts earlier in the corpus.
 
     Earlier means in a document with a smaller id, or further up in the same
     one. Texts are taken as UTF-8 bytes, null as empty; matches stay within a
     document and are judged on the texts as given. Rows without an id come
-    last; rows equal in id and text count as one document.
+    last; rows equal in id and text count as one document. Ids are numbers.
 
     Columns: the id, ``n_bytes``, ``n_removed``, ``n_spans`` (runs removed), ``kept`` (bytes).
     """
     docs, texts = _numbered(docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text")))
 
-    parsed = texts.mapInArrow(lambda b: _phrases(b, length, trigger), "mark long, phrase long, doc long, place long, settled boolean")
-    same = Window.partitionBy("mark").orderBy("phrase", "doc", "place")
-    copy = F.col("settled") | F.lag("phrase").over(same).eqNullSafe(F.col("phrase"))
+    parsed = texts.mapInArrow(lambda b: _phrases(b, length, trigger), PHRASES)
+    # The phrases of a common trigger are spread by phrase; it certainly has several.
+    common = F.broadcast(common_triggers(texts, length, trigger, sampled))
+    parsed = parsed.join(common, F.col("mark") == F.col("common"), "left").withColumn("part", F.when(F.col("common").isNotNull(), F.col("phrase")))
+    together = Window.partitionBy("mark", "part")
+    copy = F.col("settled") | F.lag("phrase").over(together.orderBy("phrase", "doc", "place")).eqNullSafe(F.col("phrase"))
     marked = parsed.withColumn("copy", copy).withColumn(
-        "several", F.min("phrase").over(Window.partitionBy("mark")) != F.max("phrase").over(Window.partitionBy("mark")))
+        "several", F.col("common").isNotNull() | (F.min("phrase").over(together) != F.max("phrase").over(together)))
     start, n = F.floor(F.col("place") / length), F.col("place") % length
     found = saved(marked.where("copy or several").select("mark", "doc", start.alias("start"), n.alias("n"), "copy"), "repeats-phrases")
     copies = found.where("copy").select("doc", "start", (F.col("start") + F.col("n") + length - 1).alias("end"))
@@ -198,8 +219,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     at = F.explode(F.sequence(F.lit(0), F.col("n").cast("int") - 1)).alias("at")
     suffixes = dictionary.where("hot").select("doc", "start", "phrase", at).select(
         "doc", (F.col("start") + F.col("at")).alias("start"), F.substring("phrase", F.col("at") + 1, F.lit(length)).alias("suffix"))
-    later = F.lag("doc").over(Window.partitionBy("suffix").orderBy("doc", "start")).isNotNull()
-    spread = suffixes.withColumn("later", later).where("later").select("doc", "start", (F.col("start") + length).alias("end"))
+    first = suffixes.groupBy(F.col("suffix").alias("of")).agg(F.min(F.struct("doc", "start")).alias("first"))
+    later = suffixes.join(first, F.col("suffix") == F.col("of")).where(F.struct("doc", "start") != F.col("first"))
+    spread = later.select("doc", "start", (F.col("start") + length).alias("end"))
 
     ranges = saved(copies.union(sorted_).union(spread).groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("ranges")), "repeats-ranges")
     return docs.join(ranges, "doc", "left").withColumn("cut", _kept(F.col("text"), F.col("ranges"))).select(

@@ -110,21 +110,41 @@ def test_close_fingerprints_are_all_linked(spark, max_bits, bucket_pairs):
     assert [found.get(i, i) for i in range(len(values))] == parent
 
 
-@pytest.mark.parametrize("hot", [0, repeats.HOT_TRIGGER])
-def test_repeated_passages(docs, nothing, hot):
-    seen, want = set(), []
-    for i, text in sorted(set(pairs(docs)), key=lambda p: (p[0] is None, p[0] or 0, 0)):
+def without_repeats(rows):
+    """Of each text: id, bytes, bytes and runs removed, and what is left, found string by string."""
+    seen, want = set(), set()
+    for i, text in sorted(set(rows), key=lambda p: (p[0] is None, p[0] or 0, 0)):
         b = text.encode()
         gone = np.zeros(len(b), bool)
         for at in range(len(b) - 99):
             gone[at : at + 100] |= b[at : at + 100] in seen
             seen.add(b[at : at + 100])
-        want.append((i, len(b), int(gone.sum()), bytes(np.frombuffer(b, np.uint8)[~gone])))
-    got = {(r.doc_id, r.n_bytes, r.n_removed, bytes(r.kept)) for r in repeats.remove_repeats(docs, hot_trigger=hot).collect()}
-    assert got == set(want)
+        runs = int((gone & ~np.append(False, gone[:-1])[: len(gone)]).sum())
+        want.add((i, len(b), int(gone.sum()), runs, bytes(np.frombuffer(b, np.uint8)[~gone])))
+    return want
+
+
+def kept_texts(frame):
+    return {(r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in frame.collect()}
+
+
+@pytest.mark.parametrize("hot", [0, repeats.HOT_TRIGGER])
+def test_repeated_passages(docs, nothing, hot):
+    assert kept_texts(repeats.remove_repeats(docs, hot_trigger=hot)) == without_repeats(pairs(docs))
     assert repeats.remove_repeats(nothing).count() == 0
 
 
+@pytest.mark.parametrize("hot", [10, repeats.HOT_TRIGGER])
+def test_a_line_in_ever_different_surroundings(spark, hot):
+    line = "This line stands in every document of the made-up corpus, and what is around it is never the same twice. Never."
+    around = lambda i, side: " ".join(hashlib.md5(f"{side}{i}{n}".encode()).hexdigest() for n in range(3))
+    rows = [(i, f"{around(i, 'a')} {line} {around(i, 'b')}") for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    found = repeats.common_triggers(docs.withColumnRenamed("doc_id", "doc"), sampled=1)
+    assert 0 < found.count() < repeats.COMMON_TRIGGERS  # their phrases do not meet in one task
+    assert kept_texts(repeats.remove_repeats(docs, hot_trigger=hot, sampled=1)) == without_repeats(rows)
+
+
 def test_tokens_equal_the_library(docs, nothing):
     tokenizers = pytest.importorskip("tokenizers")
     folder = os.environ["TOKENIZER_DIR"]
