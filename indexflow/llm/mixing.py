@@ -1,11 +1,14 @@
 """Mixing sources to target weights by entropy balancing.
 
-Each source has a token target. Among all rates at which its documents could be
-repeated, entropy balancing picks those closest to one (in relative entropy,
-counted per token) that meet the targets. The solution tilts every document of a
-source by the exponential of its multiplier, and Newton's method on the convex
-dual finds the multipliers. Rates are then rounded to whole copies so that the
-error is carried from one document to the next.
+Each source has a token target, and the mix shall have documents as long as the
+corpus has, though its sources differ in that. Among all rates at which documents
+could be repeated, entropy balancing picks those closest to one (in relative entropy,
+counted per token) that meet these constraints. The solution tilts every document by
+the exponential of its source's multiplier and of its length times another, up to
+the largest rate allowed, and Newton's method on the convex dual finds the
+multipliers. The dual needs only the words of each source by length class, which Spark
+sums over all documents. Rates are then rounded to whole copies so that the error is
+carried from one document to the next.
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ from indexflow.llm.tables import WORD, packed, saved
 
 MAX_REPEATS = 3
 NEWTON_STEPS = 40
+MOST_TILT = 1.0  # documents e times as long are taken at most e times as often, or as rarely
 ROUNDED_TOGETHER = 5_000  # documents of one source among which a rounding error is carried
 ROUNDED = ["id", "source", "text", "size", "rows", "source_size", "target", "copies"]
 
@@ -42,14 +46,66 @@ def capped_targets(sources: DataFrame, max_repeats: float = MAX_REPEATS) -> Data
     return sources.withColumn("target", F.least(F.col("weight") * F.lit(level), limit) if row[1] else limit)
 
 
-def multiplier(size: Column, target: Column, steps: int = NEWTON_STEPS) -> Column:
-    """The dual solution: Newton steps on ``size * exp(x) - target * x``, from zero.
+def length_class(size: Column) -> Column:
+    """The logarithm of a number of words, to a quarter."""
+    return F.round(F.log(F.greatest(size, F.lit(1))) * 4) / 4
 
-    A document has one source, so the dual separates by source and each row
-    solves its own part. Steps down are at most one, since the function is flat there.
+
+def _totals(lengths: Column, scale: Column, tilt: Column, mean: Column, most: float) -> Column:
+    """Words that a source gives at a scale, and of those below the limit: their sum, and with the length once and twice."""
+    def add(sums: Column, part: Column) -> Column:
+        far = part["length"] - mean
+        rate = scale * F.exp(tilt * far)
+        taken = part["words"] * F.least(rate, F.lit(most))
+        free = F.when(rate < most, taken).otherwise(0.0)
+        return F.struct(*(value.alias(name) for name, value in (
+            ("taken", sums["taken"] + taken), ("moment", sums["moment"] + taken * far), ("free", sums["free"] + free),
+            ("once", sums["once"] + free * far), ("twice", sums["twice"] + free * far * far))))
+
+    return F.aggregate(lengths, F.struct(*(F.lit(0.0).alias(n) for n in ("taken", "moment", "free", "once", "twice"))), add)
+
+
+def scale_to_target(lengths: Column, target: Column, tilt: Column, mean: Column, most: float = MAX_REPEATS) -> Column:
+    """The exponential of a source's multiplier, given the tilt by length.
+
+    What a source gives grows with the scale along a bent line that only flattens,
+    so Newton's steps from below never pass the target, and each one that does not
+    reach it passes a bend: there is one for each length class.
+    """
+    def step(scale: Column, _: Column) -> Column:
+        # At zero, where nothing is taken yet, the slope is that of a tiny scale.
+        at = F.greatest(scale, F.lit(1e-9))
+        sums = _totals(lengths, at, tilt, mean, most)
+        return F.when(sums["free"] > 0, at + (target - sums["taken"]) * at / sums["free"]).otherwise(at)
+
+    return F.when(target > 0, F.aggregate(F.sequence(F.lit(0), F.size(lengths)), F.lit(0.0), step)).otherwise(0.0)
+
+
+def balance(sources: DataFrame, mean: float, most: float = MAX_REPEATS) -> float:
+    """The tilt by length at which the mix has the documents' mean length, by Newton's method on the dual.
+
+    Each step solves the multipliers of all sources for the tilt, and sums what is
+    left of the gradient and the curvature over them. Sums are exact, so that reruns agree.
+    The tilt stays between minus and plus ``MOST_TILT``; if no such tilt balances the lengths, the nearest is taken.
     """
-    step = lambda x, _: x + F.greatest(F.lit(-1.0), target / (size * F.exp(x)) - 1)
-    return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), F.lit(0.0), step)
+    tilt, low, high = 0.0, -MOST_TILT, MOST_TILT
+    for _ in range(NEWTON_STEPS):
+        at, middle = F.lit(tilt), F.lit(mean)
+        solved = sources.select("lengths", "target", scale_to_target(F.col("lengths"), F.col("target"), at, middle, most).alias("scale"))
+        sums = solved.select(_totals(F.col("lengths"), F.col("scale"), at, middle, most).alias("s"))
+        exact = lambda c: F.sum(c.cast("decimal(38,3)"))
+        bend = F.col("s.twice") - F.when(F.col("s.free") > 0, F.col("s.once") * F.col("s.once") / F.col("s.free")).otherwise(0.0)
+        taken, moment, curve = (float(x or 0) for x in sums.agg(
+            exact(F.col("s.taken")), exact(F.col("s.moment")), exact(bend)).first())
+        if abs(moment) <= 1e-6 * taken:
+            break
+        low, high = (tilt, high) if moment < 0 else (low, tilt)
+        following = tilt - moment / curve if curve > 0 else low - 1
+        following = following if low < following < high else (low + high) / 2
+        if abs(following - tilt) < 1e-6:
+            break
+        tilt = following
+    return tilt
 
 
 def round_to_copies(docs: pa.Table) -> pa.Table:
@@ -73,16 +129,23 @@ def _rounded(docs: DataFrame, weights: Sequence[float], id_col: str, text_col: s
     sizes = saved(
         docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), F.xxhash64(text_col).alias("text"), words.alias("size"))
         .groupBy("id", "source", "text").agg(F.max("size").alias("size"), F.count("*").alias("rows")), "mix-sizes")
-    sources = sizes.groupBy("source").agg(F.sum(F.col("size") * F.col("rows")).alias("source_size"), F.sum("rows").alias("n"))
+    classes = sizes.groupBy("source", length_class(F.col("size")).alias("length")).agg(
+        F.sum(F.col("size") * F.col("rows")).alias("words"), F.sum("rows").alias("n"))
+    sources = classes.groupBy("source").agg(
+        F.sum("words").alias("source_size"), F.sum("n").alias("n"), F.sort_array(F.collect_list(F.struct("length", "words"))).alias("lengths"))
     place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
     cycle = F.array(*(F.lit(float(w)) for w in weights))
     sources = saved(sources.withColumn("weight", F.get(cycle, place % len(weights))), "mix-sources")
-    rated = saved(capped_targets(sources).withColumn("rate", F.when(
-        F.col("target") > 0, F.exp(multiplier(F.col("source_size"), F.col("target")))).otherwise(0.0)), "mix-rates")
+    targets = saved(capped_targets(sources), "mix-targets")
+    mean = targets.select("source_size", F.inline("lengths")).agg(F.sum(F.col("length") * F.col("words")) / F.sum("words")).first()[0] or 0.0
+    tilt = balance(targets, mean)
+    scale = scale_to_target(F.col("lengths"), F.col("target"), F.lit(tilt), F.lit(mean))
+    rated = saved(targets.withColumn("scale", scale).drop("lengths"), "mix-rates")
+    rate = F.least(F.lit(float(MAX_REPEATS)), F.col("scale") * F.exp(F.lit(tilt) * (length_class(F.col("size")) - F.lit(mean))))
     part = F.pmod(F.xxhash64("id", "text"), F.ceil(F.col("n") / ROUNDED_TOGETHER))
     types = (sizes.schema[c].dataType.simpleString() for c in ("id", "source"))
     return (
-        sizes.withColumnRenamed("source", "of").join(rated, F.col("of").eqNullSafe(F.col("source"))).drop("of")
+        sizes.withColumnRenamed("source", "of").join(rated, F.col("of").eqNullSafe(F.col("source"))).drop("of").withColumn("rate", rate)
         .groupBy("source", part.alias("part"))
         .applyInArrow(lambda rows: round_to_copies(rows),
                       "id {}, source {}, text long, size long, rows long, source_size long, target double, copies long".format(*types)))
@@ -99,7 +162,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), id_col: s
 
     ``weights`` are given to the sources in the order of their names (null last)
     and repeat. The mix has as many words as the documents have, and no document
-    is taken more than three times. Null texts have no words; documents without
+    is taken more than three times. Of each source, long or short documents are preferred
+    so that the mean (logarithmic) length of the corpus is kept, as far as the limits allow. Null texts have no words; documents without
     words are not taken. Repeated rows count one by one. The same input gives the
     same mix.
 

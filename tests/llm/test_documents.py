@@ -187,6 +187,35 @@ def test_mix_meets_its_targets(spark, docs, nothing):
     assert mixing.mix_sources(docs).count() == docs.count() and mixing.mix_sources(nothing).count() == 0
 
 
+def shared_by_weight(sizes, weights=(5, 2, 1), most=3):
+    """Each source's words in the mix: what one cannot take goes to the others by weight."""
+    of = dict(zip(sorted(sizes), [weights[i % len(weights)] for i in range(len(sizes))], strict=True))
+    full, left = set(), sum(sizes.values())
+    while True:
+        level = left / sum(w for s, w in of.items() if s not in full)
+        over = {s for s, w in of.items() if s not in full and w * level > most * sizes[s]}
+        if not over:
+            return {s: most * sizes[s] if s in full else w * level for s, w in of.items()}
+        full |= over
+        left -= sum(most * sizes[s] for s in over)
+
+
+@pytest.mark.parametrize("repeats_of_d", [1, 40])  # with one, source "d" can't give its share
+def test_mix_keeps_weights_and_length(spark, repeats_of_d):
+    # Source "a" has short documents, "b" long ones, and the others both.
+    lengths = {"a": range(5, 60), "b": range(200, 2000, 37), "c": range(5, 2000, 41), "d": range(5, 2000, 83)}
+    rows = [(f"{s}{k}-{n}", "w " * n, s) for s, many in lengths.items() for k in range(repeats_of_d if s == "d" else 30) for n in many]
+    mix = mixing.mix_sources(spark.createDataFrame(rows, "doc_id string, text string, source string")).toPandas()
+    by_source = mix.groupby("source").agg(size=("size", "sum"), target=("target", "first"), taken=("taken", "sum"))
+    want = shared_by_weight(by_source["size"].to_dict())
+    for source, row in by_source.iterrows():
+        assert row.target == pytest.approx(want[source]) and row.taken == pytest.approx(want[source], rel=0.01)
+    log, plain = np.log(mix["size"]), by_source.taken / by_source["size"]
+    before, after = np.average(log, weights=mix["size"]), np.average(log, weights=mix.taken)
+    alike = np.average(log, weights=mix["size"] * mix.source.map(plain))  # one rate for all documents of a source
+    assert abs(after - before) < 0.05 < abs(alike - before)
+
+
 def test_mix_takes_rows_without_an_id_by_their_text(spark):
     # Made-up texts under no id, one repeated id and ids beyond 2^53, some of the rows repeated.
     rows = [((None, 7, 2**60 + i)[i % 3], f"t{i % 2500} " * (i % 40), f"s{i % 2}", str(i), None, None) for i in range(6000)]
