@@ -190,7 +190,7 @@ def stage_partition_counts(spark: SparkSession, tables: str) -> DataFrame:
     """The partitions and rows that loads and persisted extracts report, for each way of asking for partitions."""
     work = new_work_dir(spark, "stage_partition_counts")
     source = _view(read_table(spark, tables, "records").repartition(8).where(F.col("qty").isNotNull()), "spread")
-    asked = {"": {}, "_count": {"num_partitions": 4}, "_count_keys": {"num_partitions": 4, "partition_by": ["flag"]}}
+    asked = {"": {}, "_count": {"num_partitions": 4}, "_count_keys": {"num_partitions": 4, "partition_by": ["flag"], "key_spread": 4}}
     rows = []
     for name, arguments in asked.items():
         detail = load(spark, source, f"{work}/load{name}", **arguments).detail

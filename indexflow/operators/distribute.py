@@ -14,10 +14,9 @@ size, and joins small ones.
 
 Otherwise, with keys, all rows of one key land in one partition.  A hot key therefore
 makes one large partition, written by one task.  ``key_spread=k`` lifts that:
-rows are hashed by the keys plus a salt, the input partition number modulo
-``k``, so a key's rows go to up to ``k`` partitions.  The salt depends only on
-where a row was read, so a recomputed task sends every row where it went
-before.  A partitioned write still puts each key value in its own folder;
+a salt below ``k`` is added to the hash of the keys, so a key's rows go evenly to
+``k`` partitions.  The salt depends only on a row's values and on where it was
+read, so a recomputed task sends every row where it went before.  A partitioned write still puts each key value in its own folder;
 the folder just gets up to ``k`` files.  With ``hot_key_share`` only the key
 values holding more than that share of the rows are spread; they are found
 by one aggregation first, and there are at most ``1 / hot_key_share`` of
@@ -57,6 +56,13 @@ def _is_one_of(keys: Sequence[str], values: list[tuple]) -> Column:
     return match
 
 
+def _salt(df: DataFrame, spread: int) -> Column:
+    """A number below ``spread`` for each row, evenly dealt; copies of a row get others in other input partitions."""
+    unhashable = ("map<", "variant")
+    values = [quoted(f.name) for f in df.schema.fields if not any(t in f.dataType.simpleString() for t in unhashable)]
+    return F.pmod(F.pmod(F.xxhash64(*values), F.lit(spread)) + F.spark_partition_id(), F.lit(spread))
+
+
 def distribute(
     df: DataFrame,
     num_partitions: int | None = None,
@@ -77,10 +83,12 @@ def distribute(
     keys = resolve_columns(df, list(partition_by or []))
     cols = [quoted(k) for k in keys]
     if key_spread is not None and key_spread > 1 and cols:
-        salt = F.pmod(F.spark_partition_id(), F.lit(key_spread))
+        salt = _salt(df, min(key_spread, num_partitions or key_spread))
         if hot_key_share is not None:
             hot = hot_keys(df, keys, hot_key_share)
             salt = F.when(_is_one_of(keys, hot), salt).otherwise(F.lit(0))
+        if num_partitions is not None:
+            return df.repartitionById(num_partitions, F.pmod(F.xxhash64(*cols), F.lit(num_partitions)).cast("int") + salt.cast("int"))
         cols.append(salt)
     if num_partitions is None and not cols:
         return df

@@ -230,6 +230,7 @@ def extract(
     params: dict[str, Any] | None = None,
     num_partitions: int | None = None,
     partition_by: Sequence[str] = (),
+    key_spread: int | None = None,
     persist: bool = False,
     index_column: str | None = None,
     context: JobContext = JobContext(),
@@ -245,6 +246,9 @@ def extract(
     match (see :func:`read_matching`).  In a streaming job the store is not read:
     the result is an empty table with no columns.
 
+    With ``partition_by``, all rows of a key value share a partition, unless
+    ``key_spread`` lets each value use up to that many.
+
     The detail holds ``input``, ``outputView``, masked ``params`` and the
     metrics ``inputFiles``, ``outputColumns``, ``numPartitions`` and, when persisted,
     ``records``.  Where adaptive execution may still join partitions and the result is not
@@ -267,7 +271,7 @@ def extract(
         else:
             several = store.is_file_format(format) and "*" in input.rstrip("/").rsplit("/", 1)[-1]
             df = read_matching(spark, input, format, params, index_column) if several else read_index(spark, input, format, params)
-            df = distribute(df, num_partitions, partition_by)
+            df = distribute(df, num_partitions, partition_by, key_spread)
         detail["inputFiles"] = len(df._jdf.inputFiles()) if not context.streaming else 0
         detail["outputColumns"] = len(df.columns)
         detail["numPartitions"] = num_partitions

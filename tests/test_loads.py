@@ -391,3 +391,21 @@ def test_a_large_key_is_written_by_several_tasks(spark, workdir):
         spark.conf.set(setting, before)
     assert sum("/key=hot/" in f for f in _files(read_index(spark, f"{workdir}/t"))) > 1
     assert read_index(spark, f"{workdir}/t").count() == 400_000
+
+
+def test_key_values_spread_evenly(spark, workdir):
+    # Made-up rows: two values of a flag hold nearly all of them, and one input partition holds everything.
+    rows = spark.range(0, 8000, numPartitions=1).select(
+        "id", F.when(F.col("id") % 50 != 0, F.col("id") % 2 == 0).alias("flag"),
+        F.create_map(F.lit("k"), "id").alias("map"), F.parse_json(F.col("id").cast("string")).alias("value"))
+    from indexflow.operators.distribute import distribute
+
+    dealt = distribute(rows, 4, ["flag"], key_spread=4)
+    sizes = dealt.groupBy(F.spark_partition_id()).count().select("count").collect()
+    assert len(sizes) == 4 and max(n for n, in sizes) < 2200
+    rows.select("id", "flag").createOrReplaceTempView("flagged_rows")
+    load(spark, "flagged_rows", f"{workdir}/t")
+    kept = extract(spark, f"{workdir}/t", num_partitions=4, partition_by=["flag"], key_spread=4, persist=True)
+    sizes = kept.df.groupBy(F.spark_partition_id()).count().select("count").collect()
+    assert kept.detail["numPartitions"] == 4 and kept.detail["records"] == 8000 and max(n for n, in sizes) < 2200
+    kept.df.unpersist()
