@@ -16,8 +16,8 @@ Otherwise, with keys, all rows of one key land in one partition.  A hot key ther
 makes one large partition, written by one task.  ``key_spread=k`` lifts that:
 a salt below ``k`` is added to the hash of the keys, so a key's rows go evenly to
 ``k`` partitions.  The salt depends only on a row's values and on where it was
-read, so a recomputed task sends every row where it went before.  A partitioned write still puts each key value in its own folder;
-the folder just gets up to ``k`` files.  With ``hot_key_share`` only the key
+read, so a recomputed task sends every row where it went before.  A partitioned
+write still puts each key value in its own folder; the folder just gets up to ``k`` files.  With ``hot_key_share`` only the key
 values holding more than that share of the rows are spread; they are found
 by one aggregation first, and there are at most ``1 / hot_key_share`` of
 them, so the list that goes into the plan has a size bound.
@@ -45,15 +45,10 @@ def hot_keys(df: DataFrame, keys: Sequence[str], min_share: float) -> list[tuple
     return [tuple(r) for r in hot.collect()]
 
 
-def _is_one_of(keys: Sequence[str], values: list[tuple]) -> Column:
-    """True when the key columns equal one of ``values`` (null equals null)."""
-    match = F.lit(False)
-    for value in values:
-        same = F.lit(True)
-        for k, v in zip(keys, value):
-            same = same & quoted(k).eqNullSafe(F.lit(v))
-        match = match | same
-    return match
+def _is_hot(df: DataFrame, keys: Sequence[str], min_share: float) -> Column:
+    """True for rows whose key value holds more than ``min_share`` of the rows; values are told apart by their hash."""
+    key_hash = F.xxhash64(*[quoted(k) for k in keys])
+    return key_hash.isin([h for h, in hot_keys(df.select(key_hash.alias("key_hash")), ["key_hash"], min_share)])
 
 
 def _salt(df: DataFrame, spread: int) -> Column:
@@ -85,8 +80,7 @@ def distribute(
     if key_spread is not None and key_spread > 1 and cols:
         salt = _salt(df, min(key_spread, num_partitions or key_spread))
         if hot_key_share is not None:
-            hot = hot_keys(df, keys, hot_key_share)
-            salt = F.when(_is_one_of(keys, hot), salt).otherwise(F.lit(0))
+            salt = F.when(_is_hot(df, keys, hot_key_share), salt).otherwise(F.lit(0))
         if num_partitions is not None:
             return df.repartitionById(num_partitions, F.pmod(F.xxhash64(*cols), F.lit(num_partitions)).cast("int") + salt.cast("int"))
         cols.append(salt)

@@ -281,7 +281,7 @@ def load(
 
     try:
         to_write = distribute(df, num_partitions, partition_by, key_spread, hot_key_share, split_large=True)
-    except ValueError as exc:
+    except Exception as exc:  # finding large key values reads the view
         raise StageFailure(str(exc), detail) from exc
     detail["numPartitions"] = num_partitions  # without a count, the write tells
     detail["skipped"] = False

@@ -6,6 +6,10 @@ raises :class:`ConfigErrors` with all errors of all stages and writes
 nothing.  A stage runs only when its ``environments`` list contains the
 job's environment.
 
+A batch load with ``partitionBy`` and ``numPartitions`` lets all tasks write the
+key values that hold more than half a task's share of the rows; each other value is
+written by one task. The keys of the view are read first to find them.
+
 An Update-mode load in a streaming job names the key of its result in the
 stage's ``params``: ``keyColumns``, separated by commas, and optionally
 ``versionColumn``, whose highest value holds.
@@ -127,6 +131,9 @@ def _run_stages(spark: SparkSession, stages: list[dict], context: JobContext, fo
             result = extract(spark, stage["input"], stage["outputView"], persist=bool(stage.get("persist", False)), **common)
         else:
             keyed = {}
+            tasks = common["num_partitions"]
+            if tasks and common["partition_by"] and not context.streaming:
+                keyed = dict(key_spread=tasks, hot_key_share=1 / (2 * tasks))
             if context.streaming and store.is_file_format(fmt):
                 keyed = dict(key=[k.strip() for k in params.pop("keyColumns", "").split(",") if k.strip()],
                              version_column=params.pop("versionColumn", None))

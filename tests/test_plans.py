@@ -4,9 +4,10 @@ import json
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from brute import config_errors, stage_details, stage_plan, view_lineage
-from indexflow import ConfigErrors, JobContext, run_job
+from indexflow import ConfigErrors, JobContext, read_index, run_job
 from indexflow.jobs import configs
 from indexflow.plans.validate import config_errors as spark_config_errors
 
@@ -142,3 +143,15 @@ def test_whole_number_written_as_a_decimal_is_a_count(spark, workdir):
     run = run_job(spark, {"stages": [{"type": "Load", "name": "w", "environments": ["test"], "inputView": "plan_rows",
                                       "output": f"{workdir}/t", "numPartitions": 8.0}]})
     assert run.last.detail["numPartitions"] == 8
+
+
+def test_a_job_spreads_large_key_values_over_all_tasks(spark, workdir):
+    # Made-up rows: two values of a flag hold 98% of them, null the rest.
+    spark.range(0, 8000, numPartitions=3).select(
+        "id", F.when(F.col("id") % 50 != 0, F.col("id") % 2 == 0).alias("flag")).createOrReplaceTempView("flagged_rows")
+    run = run_job(spark, {"stages": [{"type": "Load", "name": "w", "environments": ["test"], "inputView": "flagged_rows",
+                                      "output": f"{workdir}/t", "partitionBy": ["flag"], "numPartitions": 4}]}, JobContext(environment="test"))
+    back = read_index(spark, f"{workdir}/t")
+    files = {(r.flag, r.file): r["count"] for r in back.groupBy("flag", F.input_file_name().alias("file")).count().collect()}
+    assert sorted(str(flag) for flag, _ in files) == ["False"] * 4 + ["None"] + ["True"] * 4
+    assert max(files.values()) < 1200 and sum(files.values()) == 8000 and run.last.detail["numPartitions"] == 4
