@@ -409,3 +409,13 @@ def test_key_values_spread_evenly(spark, workdir):
     sizes = kept.df.groupBy(F.spark_partition_id()).count().select("count").collect()
     assert kept.detail["numPartitions"] == 4 and kept.detail["records"] == 8000 and max(n for n, in sizes) < 2200
     kept.df.unpersist()
+
+
+def test_tasks_of_a_spread_load_write_equal_shares(spark, workdir):
+    # Made-up rows: a flag that is true, false or, rarely, null.
+    spark.range(0, 8000, numPartitions=8).select(
+        "id", F.when(F.col("id") % 50 != 0, F.col("id") % 2 == 0).alias("flag")).createOrReplaceTempView("flagged_rows")
+    load(spark, "flagged_rows", f"{workdir}/t", partition_by=["flag"], num_partitions=4, key_spread=4)
+    task = F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)
+    shares = [n for n, in read_index(spark, f"{workdir}/t").groupBy(task).count().select("count").collect()]
+    assert len(shares) == 4 and sum(shares) == 8000 and max(shares) < 2200
