@@ -58,3 +58,18 @@ def test_json_index_keeps_wall_clock_times(spark, data_root, workdir):
     assert dict(back.dtypes)["ts"] == "timestamp_ntz"
     floored = events.withColumn("ts", F.date_trunc("millisecond", F.col("ts")).cast("timestamp_ntz"))
     assert _same(back, floored)
+
+
+def test_the_summarised_index_is_written_in_equal_shares(spark, workdir):
+    # Made-up records in one file: half have a true flag, half a false one, and a few have none.
+    spark.range(0, 8000, numPartitions=1).select(
+        F.col("id").alias("record_id"), F.when(F.col("id") % 50 != 0, F.col("id") % 2 == 0).alias("flag"),
+        F.lit("x").alias("_index"), F.struct(F.concat(F.lit("i"), F.col("id") % 3).alias("_index")).alias("meta"),
+        F.lit(1).cast("decimal(38,18)").alias("amount"), F.timestamp_seconds("id").alias("ts"),
+    ).write.parquet(f"{workdir}/records.parquet")
+    summary = extracts.extracted_view_summary(spark, workdir)
+    assert {r.meta_index: (r.n_rows, r.n_ids) for r in summary.collect()} == {"i0": (2667,) * 2, "i1": (2667,) * 2, "i2": (2666,) * 2}
+    task = F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)
+    written = spark.read.parquet(*summary.inputFiles()).groupBy(task).count()
+    shares = [n for _, n in written.collect()]
+    assert len(shares) == 4 and sum(shares) == 8000 and max(shares) < 2200
